@@ -173,12 +173,15 @@ def ensure_service_item(items: DataFrame, income_account: str | None) -> DataFra
 
 # --- settlement ---------------------------------------------------------------------------
 
-def claim_events(events: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Submit and cancel events of claims, one per seq, with the status they set."""
+def claim_events_of(events: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Submit and cancel events of claims with the status they set.
+
+    Works on a batch or a stream; a repeated event sets the same status, so
+    repeats never change a winner.
+    """
     ev = (events.where((F.col("doctype") == "Sales Invoice")
                        & F.col("action").isin("submit", "cancel"))
-          .select("seq", "event_time", F.col("docname").alias("claim"), "action")
-          .dropDuplicates(["seq"]))
+          .select("seq", "event_time", F.col("docname").alias("claim"), "action"))
     heads = claims(invoices).select(F.col("name").alias("claim"),
                                     F.col("is_return").alias("claim_is_return"))
     ev = ev.join(heads, "claim")
@@ -188,6 +191,11 @@ def claim_events(events: DataFrame, invoices: DataFrame) -> DataFrame:
     return ev.select("seq", "event_time", "claim", status.alias("status"))
 
 
+def claim_events(events: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Claim events, one per seq, with the status they set."""
+    return claim_events_of(events.dropDuplicates(["seq"]), invoices)
+
+
 def reached_entries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Invoice names a claim event reaches: its lines in idx order, each line's
     list in order, stopping at the first empty entry (a NULL list reads as empty)."""

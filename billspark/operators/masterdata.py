@@ -168,9 +168,12 @@ def price_list_removal(events: DataFrame, prices: DataFrame) -> DataFrame:
     return existing_price_lists(prices).join(deleted, "price_list", "left_anti")
 
 
-def sync_price_lists(events: DataFrame, prices: DataFrame) -> DataFrame:
-    """Price lists after applying customer inserts and deletes (latest event wins)."""
-    latest = latest_customer_events(events)
+def price_lists_after(latest: DataFrame, prices: DataFrame) -> DataFrame:
+    """Price lists given the latest event per customer name.
+
+    Existing lists minus names whose latest event is a delete, plus names
+    whose latest event inserts an insurer (``provisioned``).
+    """
     existing = existing_price_lists(prices).withColumn("provisioned", F.lit(False))
     deleted = latest.where(F.col("action") == "delete").select(F.col("name").alias("price_list"))
     inserted = latest.where((F.col("action") == "insert")
@@ -180,6 +183,11 @@ def sync_price_lists(events: DataFrame, prices: DataFrame) -> DataFrame:
     return existing.join(deleted, "price_list", "left_anti").unionByName(added)
 
 
+def sync_price_lists(events: DataFrame, prices: DataFrame) -> DataFrame:
+    """Price lists after applying customer inserts and deletes (latest event wins)."""
+    return price_lists_after(latest_customer_events(events), prices)
+
+
 # --- normalization ------------------------------------------------------------------------
 
 def tax_id_format(customers: DataFrame) -> DataFrame:

@@ -56,16 +56,20 @@ def tariff_import(spark: SparkSession, data_dir: str,
     return rows
 
 
-def invoice_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices as JSON documents; writes them as JSON lines files."""
+def export_invoice_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write every invoice as a JSON document (JSON lines under ``path``)."""
     t = Tables(spark, data_dir)
     docs = documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
-    run = new_run_dir(spark, "invoice_document_export")
-    table = write_version(docs, f"{run}/documents_table")
-    documents.write_documents(table, f"{run}/documents")
+    table = write_version(docs, f"{path}/table")
+    documents.write_documents(table, f"{path}/documents")
     return table
 
 
+def invoice_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices as JSON documents; writes them as JSON lines files."""
+    return export_invoice_documents(spark, data_dir, new_run_dir(spark, "invoice_document_export"))
+
+
 def invoice_document_import(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Parse JSON lines documents at ``path``; writes headers, lines, payments, rejects."""
     parsed = documents.read_documents(spark, path)

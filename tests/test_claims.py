@@ -7,7 +7,7 @@ from billspark.operators import chains
 from billspark.operators import claims as ops
 from billspark.plans import claims as plans
 from billspark.plans import numbering
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 D = decimal.Decimal
 

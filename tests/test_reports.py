@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billspark.operators import reports as ops
 from billspark.plans import reports as plans
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 D = decimal.Decimal
 
