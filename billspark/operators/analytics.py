@@ -34,7 +34,7 @@ def invoice_amount_quantiles(invoices: DataFrame, lines: DataFrame,
     """Median and 90th percentile of line claimed amounts per item group (rank error 1/accuracy)."""
     inv = invoices.where(F.col("docstatus") == 1).select(F.col("name").alias("parent"))
     kept = lines.select("parent", "idx", "item_group", "claimed_amount").where(
-        F.col("claimed_amount").isNotNull()).join(inv, "parent").dropDuplicates(["parent", "idx"])
+        F.col("claimed_amount").isNotNull()).join(inv, "parent").distinct()
     q = F.percentile_approx(F.col("claimed_amount").cast("double"), [0.5, 0.9], accuracy)
     return kept.groupBy("item_group").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
         "item_group", "lines", F.col("q")[0].cast("double").alias("p50"),
@@ -47,7 +47,7 @@ def top_items_per_insurer(invoices: DataFrame, lines: DataFrame, k: int = 10) ->
                          & (F.col("tipo_de_factura") != "Proveedores") & not_empty("ars")) \
         .select(F.col("name").alias("parent"), "ars")
     kept = lines.select("parent", "idx", "item_code", "claimed_amount").join(inv, "parent") \
-        .dropDuplicates(["parent", "idx"])
+        .distinct()
     per_item = kept.groupBy("ars", "item_code").agg(
         F.coalesce(F.sum("claimed_amount"), F.lit(0)).cast("decimal(38,2)").alias("claimed"),
         F.count(F.lit(1)).alias("lines"))
@@ -63,7 +63,7 @@ def unpriced_billed_items(invoices: DataFrame, lines: DataFrame, prices: DataFra
                          & (F.col("tipo_de_factura") == "Clientes Seguros")).select(
         F.col("name").alias("parent"), choose_price_list(F.col("ars")).alias("price_list"))
     kept = lines.select("parent", "idx", "item_code", "claimed_amount").join(inv, "parent") \
-        .dropDuplicates(["parent", "idx"])
+        .distinct()
     priced = prices.select("price_list", "item_code").distinct()
     unpriced = kept.join(priced, ["price_list", "item_code"], "left_anti")
     return unpriced.groupBy("price_list", "item_code").agg(

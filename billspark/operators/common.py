@@ -1,7 +1,10 @@
 """Building blocks shared by the operators.
 
 * ``distinct_lines`` -- child rows are sometimes sent twice; a repeated
-  ``(parent, idx)`` is a whole-row copy, so keeping one row per key is exact.
+  ``(parent, idx)`` is a whole-row copy, so a ``distinct`` over any
+  projection that keeps ``parent`` and ``idx`` leaves one row per key.  It
+  runs as a hash aggregate keyed by the projected columns (a keyed
+  ``dropDuplicates`` would need a sort-based ``first()`` per column).
 * ``small`` -- broadcast a lookup side only after checking its row count;
   above the bound the join is left to the planner (sort-merge, or a runtime
   broadcast chosen by adaptive execution from measured sizes).
@@ -14,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Upper bound, in rows, for a lookup table that is broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
-def distinct_lines(lines: DataFrame, keys=("parent", "idx")) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per child key; repeated keys are identical copies."""
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -94,7 +94,7 @@ def lines_with_invoice(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines of known invoices, carrying the invoice columns as ``inv_*``."""
     heads = invoices.select(F.col("name").alias("parent"),
                             *[F.col(c).alias(a) for c, a in HEADER_COLUMNS.items()])
-    return lines.join(heads, "parent").dropDuplicates(["parent", "idx"])
+    return lines.join(heads, "parent").distinct()
 
 
 def propagate_coverage(priced: DataFrame) -> DataFrame:
@@ -311,6 +311,33 @@ def posting_weekday(invoices: DataFrame) -> DataFrame:
 
 # --- the whole chain ----------------------------------------------------------------------
 
+def draft_patient_invoices(invoices: DataFrame) -> DataFrame:
+    return invoices.where((F.col("docstatus") == 0) & (F.col("tipo_de_factura") != "Proveedores"))
+
+
+def price_lines(heads: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Line steps in order: coverage, referral discount, split, rent, offers, copay."""
+    priced = lines_with_invoice(heads, lines)
+    priced = propagate_coverage(priced)
+    priced = apply_referral_discount(priced, rules)
+    priced = apply_coverage_split(priced)
+    priced = apply_rental_amounts(priced)
+    priced = apply_weekday_offers(priced, rules)
+    return apply_copay(priced)
+
+
+def with_totals(heads: DataFrame, priced: DataFrame) -> DataFrame:
+    """Invoice headers with totals recomputed from their priced lines."""
+    return heads.drop(*[dst for dst, _ in TOTALS]).join(line_totals(priced), "name", "left")
+
+
+def priced_payments(heads: DataFrame, payments: DataFrame) -> DataFrame:
+    """Default payment rows, then amounts allocated from the headers' totals."""
+    own = payments.join(heads.select(F.col("name").alias("parent")), "parent", "left_semi")
+    rows = default_payment_rows(heads, own)
+    return allocate_payments(rows, heads.select("name", *[dst for dst, _ in TOTALS]))
+
+
 def price_invoices(invoices: DataFrame, lines: DataFrame, payments: DataFrame,
                    customers: DataFrame, rules: DataFrame,
                    default_coverage=DEFAULT_COVERAGE):
@@ -320,22 +347,10 @@ def price_invoices(invoices: DataFrame, lines: DataFrame, payments: DataFrame,
     their copay error, the invoice headers with defaults and new totals, and
     the payment rows with allocated amounts.
     """
-    drafts = invoices.where((F.col("docstatus") == 0)
-                            & (F.col("tipo_de_factura") != "Proveedores"))
-    heads = apply_invoice_defaults(drafts, customers, default_coverage)
-    priced = lines_with_invoice(heads, lines)
-    priced = propagate_coverage(priced)
-    priced = apply_referral_discount(priced, rules)
-    priced = apply_coverage_split(priced)
-    priced = apply_rental_amounts(priced)
-    priced = apply_weekday_offers(priced, rules)
-    priced = apply_copay(priced)
-    totals = line_totals(priced)
-    heads = heads.drop(*[dst for dst, _ in TOTALS]).join(totals, "name", "left")
-    pays = default_payment_rows(heads, payments.join(
-        heads.select(F.col("name").alias("parent")), "parent", "left_semi"))
-    pays = allocate_payments(pays, totals)
-    return priced, heads, pays
+    heads = apply_invoice_defaults(draft_patient_invoices(invoices), customers, default_coverage)
+    priced = price_lines(heads, lines, rules)
+    heads = with_totals(heads, priced)
+    return priced, heads, priced_payments(heads, payments)
 
 
 def pricing_output(priced: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ Both reports join invoice lines to their submitted invoices on
 
 * filter invoices (docstatus, dates) and project narrow columns before the
   join, so the predicates reach the Parquet scan;
-* join first and drop repeated ``(parent, idx)`` rows afterwards: the join
-  already clusters lines by ``parent``, so the de-duplication needs no shuffle
-  of its own;
+* join first and drop repeated ``(parent, idx)`` rows afterwards (they are
+  whole-row copies, so a ``distinct`` of the projected columns is exact):
+  a sort-merge join already clusters lines by ``parent``, so the
+  de-duplication then needs no shuffle of its own;
 * aggregate with partial (map-side) aggregation, so a hot item group or
   doctor never concentrates raw rows on one task.
 """
@@ -52,7 +53,7 @@ def _kept_lines(invoices: DataFrame, lines: DataFrame, invoice_cols, line_cols,
     if item_group is not None:
         ln = ln.where(F.col("item_group") == F.lit(item_group))
     ln = ln.select("parent", "idx", *line_cols)
-    return ln.join(inv, "parent").dropDuplicates(["parent", "idx"])
+    return ln.join(inv, "parent").distinct()
 
 
 def revenue_detail(invoices: DataFrame, lines: DataFrame, from_date=None, to_date=None,

@@ -57,12 +57,11 @@ def tariff_import(spark: SparkSession, data_dir: str,
 
 
 def export_invoice_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write every invoice as a JSON document (JSON lines under ``path``)."""
+    """Write every invoice as a JSON document (JSON lines under ``path/documents``)."""
     t = Tables(spark, data_dir)
     docs = documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
-    table = write_version(docs, f"{path}/table")
-    documents.write_documents(table, f"{path}/documents")
-    return table
+    documents.write_documents(docs, f"{path}/documents")
+    return documents.stored_documents(spark, f"{path}/documents")
 
 
 def invoice_document_export(spark: SparkSession, data_dir: str) -> DataFrame:

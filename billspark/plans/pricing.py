@@ -14,17 +14,23 @@ from billspark.sources.tables import Tables
 
 def invoice_pricing(spark: SparkSession, data_dir: str,
                     default_coverage=ops.DEFAULT_COVERAGE) -> DataFrame:
-    """Price every draft patient invoice end to end in the fixed step order."""
+    """Price every draft patient invoice end to end in the fixed step order.
+
+    Each stage is written once and the next stage reads the written version,
+    so no stage is recomputed by the ones after it.
+    """
     t = Tables(spark, data_dir)
-    priced, heads, pays = ops.price_invoices(
-        t.sales_invoice, t.sales_invoice_item, t.invoice_payment, t.billing_customer,
-        t.pricing_rule, default_coverage)
     run = new_run_dir(spark, "invoice_pricing")
-    lines = write_version(priced.drop(*ops.HEADER_COLUMNS.values()), f"{run}/priced_lines")
-    write_version(heads, f"{run}/invoice_headers")
-    write_version(pays, f"{run}/payments")
+    heads = write_version(ops.apply_invoice_defaults(
+        ops.draft_patient_invoices(t.sales_invoice), t.billing_customer, default_coverage),
+        f"{run}/invoice_defaults")
+    priced = write_version(
+        ops.price_lines(heads, t.sales_invoice_item, t.pricing_rule)
+        .drop(*ops.HEADER_COLUMNS.values()), f"{run}/priced_lines")
+    heads = write_version(ops.with_totals(heads, priced), f"{run}/invoice_headers")
+    write_version(ops.priced_payments(heads, t.invoice_payment), f"{run}/payments")
     write_version(invoice_validation(heads), f"{run}/violations")
-    return ops.pricing_output(lines)
+    return ops.pricing_output(priced)
 
 
 def invoice_defaults(spark: SparkSession, data_dir: str,

@@ -48,9 +48,15 @@ def document_schema() -> StructType:
     return StructType(fields)
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
+def write_documents(docs: DataFrame, path: str, compression: str = "none") -> None:
     """Write documents as JSON lines text files."""
-    docs.select("doc").write.mode("errorifexists").option("compression", "gzip").text(path)
+    docs.select("doc").write.mode("errorifexists").option("compression", compression).text(path)
+
+
+def stored_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Written documents as (name, doc) rows, read back from the JSON lines files."""
+    return spark.read.text(path).select(
+        F.get_json_object("value", "$.name").alias("name"), F.col("value").alias("doc"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
