@@ -116,8 +116,11 @@ def _valid_basis(basis_col: str = "amount_based_on"):
 def consolidate_claims(invoices: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Each claim rebuilt as one ``Consultas`` line totalling its selected invoices."""
     sel = claim_selections(invoices, lines)
-    basis = small(payers(customers).select(F.col("payer").alias("customer"),
-                                           "amount_based_on").dropDuplicates(["customer"]))
+    # The basis is read from the claim customer's record, whatever its group;
+    # only the few claim customers are kept before the join.
+    basis = (customers.select(F.col("name").alias("customer"), "amount_based_on")
+             .join(sel.select("customer").distinct(), "customer", "left_semi")
+             .dropDuplicates(["customer"]))
     sel = sel.join(basis, "customer", "left")
     entries = selection_entries(sel.select("name", "selection"))
     priced = entries.join(_invoice_amounts(invoices), "entry", "left")
