@@ -83,7 +83,7 @@ def payment_mode_daily(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 
 def legacy_coverage_estimate(raw: DataFrame) -> DataFrame:
     """Most frequent coverage percent per insurer in the old extracts (ties to the smaller)."""
-    rows = raw.dropDuplicates(["row_no"]).where(
+    rows = raw.distinct().where(
         (F.col("ars") != PRIVATE_PATIENT) & (F.col("reclamado") > 0))
     pct = F.round(F.lit(100.0) * F.col("autorizado") / F.col("reclamado"), 0).cast("int")
     per_pct = rows.groupBy("ars", pct.alias("pct")).agg(F.count(F.lit(1)).alias("n"))

@@ -26,7 +26,7 @@ from billspark.sources.storage import cut_lineage
 
 def resolve_amendment_chains(invoices: DataFrame, max_rounds: int = 64) -> DataFrame:
     """One row per invoice: name, root and depth (NULL for cycles)."""
-    nodes = invoices.select("name", "amended_from").dropDuplicates(["name"])
+    nodes = invoices.select("name", "amended_from")
     names = nodes.select(F.col("name").alias("amended_from"))
     linked = nodes.where(not_empty("amended_from")).join(names, "amended_from", "left_semi")
     # Edges of invoices with a valid link; every other invoice is a root.

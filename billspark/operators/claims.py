@@ -119,8 +119,7 @@ def consolidate_claims(invoices: DataFrame, lines: DataFrame, customers: DataFra
     # The basis is read from the claim customer's record, whatever its group;
     # only the few claim customers are kept before the join.
     basis = (customers.select(F.col("name").alias("customer"), "amount_based_on")
-             .join(sel.select("customer").distinct(), "customer", "left_semi")
-             .dropDuplicates(["customer"]))
+             .join(sel.select("customer").distinct(), "customer", "left_semi"))
     sel = sel.join(basis, "customer", "left")
     entries = selection_entries(sel.select("name", "selection"))
     priced = entries.join(_invoice_amounts(invoices), "entry", "left")
@@ -196,7 +195,7 @@ def claim_events_of(events: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def claim_events(events: DataFrame, invoices: DataFrame) -> DataFrame:
     """Claim events, one per seq, with the status they set."""
-    return claim_events_of(events.dropDuplicates(["seq"]), invoices)
+    return claim_events_of(events.distinct(), invoices)
 
 
 def reached_entries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -281,7 +280,7 @@ def claim_reconciliation(invoices: DataFrame, lines: DataFrame, customers: DataF
 def insurer_claim_billing(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """One claim per payer and posting month over its unpaid eligible invoices."""
     cand = claim_candidates(invoices, customers)
-    basis = small(payers(customers).dropDuplicates(["payer"]))
+    basis = small(payers(customers))
     cand = cand.join(basis, "payer", "left").withColumn("month", month_start("posting_date"))
     grouped = cand.groupBy("payer", "month").agg(
         F.count(F.lit(1)).cast("int").alias("print_qty"),
@@ -317,7 +316,7 @@ def insurer_receivables(invoices: DataFrame, customers: DataFrame, as_of) -> Dat
 def invoice_cancellation(events: DataFrame, invoices: DataFrame) -> DataFrame:
     """Validate cancel requests against the nine fiscal reasons."""
     req = (events.where((F.col("doctype") == "Sales Invoice") & (F.col("action") == "cancel"))
-           .select("seq", "docname", "reason").dropDuplicates(["seq"]))
+           .select("seq", "docname", "reason").distinct())
     known = invoices.select(F.col("name").alias("docname"), F.lit(True).alias("_known"))
     req = req.join(known, "docname", "left")
     error = (F.when(is_empty("reason"), F.lit("missing reason"))

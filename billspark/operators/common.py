@@ -9,6 +9,11 @@
   above the bound the join is left to the planner (sort-merge, or a runtime
   broadcast chosen by adaptive execution from measured sizes).
 * ``is_empty`` / ``not_empty`` -- "empty" means NULL or ``''`` throughout.
+
+Keys the tables guarantee unique (invoice, customer, doctor and item names)
+are joined without de-duplication; rows the tables say are copies when a key
+repeats (lines, payments, events, extract rows) are de-duplicated with
+``distinct``.
 """
 
 from __future__ import annotations

@@ -91,7 +91,7 @@ def required_group(tipo) -> F.Column:
 def eligible_customers(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Whether each invoice's customer is in the group its invoice type requires."""
     groups = customers.select(F.col("name").alias("customer"),
-                              F.col("customer_group").alias("_group")).dropDuplicates(["customer"])
+                              F.col("customer_group").alias("_group"))
     df = invoices.select("name", "customer",
                          required_group(F.col("tipo_de_factura")).alias("required_group"))
     df = df.join(groups, "customer", "left")
@@ -115,7 +115,7 @@ def refresh_patient_info(invoices: DataFrame, customers: DataFrame) -> DataFrame
     """Invoices whose submitted rows take the customer's nss, tax_id and ars, NULLs included."""
     cust = customers.select(F.col("name").alias("_customer"), F.col("nss").alias("_nss"),
                             F.col("tax_id").alias("_tax_id"), F.col("ars").alias("_ars"),
-                            F.lit(True).alias("_found")).dropDuplicates(["_customer"])
+                            F.lit(True).alias("_found"))
     df = invoices.join(cust, invoices["customer"] == cust["_customer"], "left")
     take = (F.col("docstatus") == 1) & F.coalesce(F.col("_found"), F.lit(False))
     changed = take & ~(F.col("nss").eqNullSafe(F.col("_nss"))
@@ -153,7 +153,7 @@ def price_list_provisioning(customers: DataFrame, prices: DataFrame) -> DataFram
 
 def latest_customer_events(events: DataFrame) -> DataFrame:
     """Latest event per customer name by (event_time, seq); repeated seq counted once."""
-    ev = events.where(F.col("doctype") == "Customer").dropDuplicates(["seq"])
+    ev = events.where(F.col("doctype") == "Customer").distinct()
     return ev.groupBy(F.col("docname").alias("name")).agg(
         F.max_by(F.struct("action", "customer_group", "seq"),
                  F.struct("event_time", "seq")).alias("last")).select(

@@ -51,7 +51,7 @@ def apply_invoice_defaults(invoices: DataFrame, customers: DataFrame,
                            default_coverage=DEFAULT_COVERAGE) -> DataFrame:
     """Invoices with ars, nss, cobertura and selling_price_list set by invoice type."""
     cust = customers.select(F.col("name").alias("_customer"), F.col("ars").alias("_c_ars"),
-                            F.col("nss").alias("_c_nss")).dropDuplicates(["_customer"])
+                            F.col("nss").alias("_c_nss"))
     df = invoices.join(cust, invoices["customer"] == cust["_customer"], "left")
     tipo = F.col("tipo_de_factura")
     seguros = tipo == "Clientes Seguros"
@@ -298,7 +298,7 @@ def config_load(rules: DataFrame) -> DataFrame:
 def offer_item_groups(rules: DataFrame, items: DataFrame) -> DataFrame:
     """Each weekday offer with the item group of its item (NULL when unknown)."""
     groups = small(items.select(F.col("item_code").alias("item"), F.col("item_group")
-                                .alias("_group")).dropDuplicates(["item"]))
+                                .alias("_group")))
     offers = rules.where(F.col("rule_type") == "oferta").select("idx", "item", "day")
     return offers.join(groups, "item", "left").select(
         "idx", "item", "day", F.col("_group").alias("item_group"))

@@ -26,7 +26,7 @@ def _money(c: str):
 
 def legacy_invoice_import(raw: DataFrame) -> DataFrame:
     """Unify the three invoice extracts into one typed, flagged table (one row per row_no)."""
-    rows = raw.dropDuplicates(["row_no"])
+    rows = raw.distinct()
     date = F.when(F.col("extract") == OLD_EXTRACT,
                   F.try_to_date(F.col("posting_date"), "dd-MM-yyyy")) \
         .otherwise(F.try_to_date(F.col("fecha"), "yyyy-MM-dd"))
