@@ -137,7 +137,7 @@ def existing_price_lists(prices: DataFrame) -> DataFrame:
 def new_price_list_rows(names: DataFrame) -> DataFrame:
     """Selling price lists named after the given names (column ``price_list_name``)."""
     return names.select(
-        "price_list_name", F.lit(NEW_LIST_CURRENCY).alias("currency"),
+        "*", F.lit(NEW_LIST_CURRENCY).alias("currency"),
         F.lit(True).alias("selling"), F.lit(True).alias("enabled"),
         F.array(F.lit(NEW_LIST_COUNTRY)).alias("countries"))
 

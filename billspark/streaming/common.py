@@ -77,6 +77,47 @@ class BatchVersions:
         return self.spark.read.parquet(*paths) if paths else None
 
 
+class KeyedDeltas:
+    """The latest row per key, kept as one delta per micro-batch plus a
+    compaction every ``compact_every`` batches.
+
+    A batch writes only its changed rows, so its cost follows the batch, not
+    the table.  Reading takes the last compaction and the deltas after it
+    and keeps, per key, the row of the latest batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 16):
+        self.spark = spark
+        self.key = key
+        self.compact_every = compact_every
+        self.deltas = BatchVersions(spark, f"{root}/deltas")
+        self.bases = BatchVersions(spark, f"{root}/compacted")
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        self.deltas.write(changes.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")),
+                          batch_id)
+        if batch_id % self.compact_every == self.compact_every - 1:
+            current = self.read(upto=batch_id)
+            if current is not None:
+                self.bases.write(current.withColumn("_batch", F.lit(int(batch_id))
+                                                    .cast("bigint")), batch_id)
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        bases = [(b, p) for b, p in self.bases.commits() if upto is None or b <= upto]
+        since = bases[-1][0] if bases else -1
+        paths = [p for b, p in self.deltas.commits()
+                 if b > since and (upto is None or b <= upto)]
+        if bases:
+            paths.insert(0, bases[-1][1])
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        others = [c for c in rows.columns if c not in (self.key, "_batch")]
+        latest = rows.groupBy(self.key).agg(
+            F.max_by(F.struct(*others), F.col("_batch")).alias("_row"))
+        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a stream writer with the available-now trigger until the input is consumed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -7,10 +7,10 @@
   stream; a streaming aggregation keeps, per invoice, the winning event
   (latest event time, then seq), so a late or replayed event never undoes a
   newer one.  No watermark is used: late events must not be dropped.  Each
-  micro-batch upserts the changed statuses into a versioned table.
+  micro-batch writes only the changed statuses (``KeyedDeltas``).
 * ``price_list_sync_stream`` -- customer insert/delete events; the latest
-  event per customer is kept the same way and each micro-batch writes the
-  resulting price lists.
+  event per customer is kept the same way and each micro-batch re-decides
+  the price lists of the changed names only.
 * ``invoice_numbering_stream`` -- new invoices are named and given fiscal
   numbers per micro-batch, continuing from the counters committed by the
   previous batch.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from billspark.operators import claims, masterdata, numbering
 from billspark.operators.reports import LINE_AMOUNTS
 from billspark.sources.upsert import upsert_rows
-from billspark.streaming.common import BatchVersions, run_to_end
+from billspark.streaming.common import BatchVersions, KeyedDeltas, run_to_end
 
 SUMMARY_SCHEMA = ("item_group string, qty bigint, claimed_amount decimal(38,2), "
                   "authorized_amount decimal(38,2), cobertura decimal(38,2), "
@@ -62,17 +62,10 @@ def claim_settlement_stream(spark: SparkSession, events_stream: DataFrame,
         F.max_by(F.struct("status", "seq"), F.struct("event_time", "seq")).alias("w"))
     changes_of = winners.select("name", F.col("w.status").alias("status"),
                                 F.col("w.seq").alias("last_seq"))
-    versions = BatchVersions(spark, f"{root}/settled")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = versions.latest_before(batch_id)
-        base = (spark.read.parquet(previous) if previous
-                else spark.createDataFrame([], "name string, status string, last_seq bigint"))
-        versions.write(upsert_rows(base, batch, key="name", order_by="last_seq"), batch_id)
-
-    writer = changes_of.writeStream.outputMode("update").foreachBatch(upsert)
+    settled = KeyedDeltas(spark, f"{root}/settled", key="name")
+    writer = changes_of.writeStream.outputMode("update").foreachBatch(settled.write)
     run_to_end(writer, f"{root}/checkpoint")
-    latest = versions.read_latest()
+    latest = settled.read()
     if latest is None:
         latest = spark.createDataFrame([], "name string, status string, last_seq bigint")
     return claims.apply_settlement(invoices, latest).select("name", "payment_status", "last_seq")
@@ -80,34 +73,57 @@ def claim_settlement_stream(spark: SparkSession, events_stream: DataFrame,
 
 def price_list_sync_stream(spark: SparkSession, events_stream: DataFrame, prices: DataFrame,
                            root: str) -> DataFrame:
-    """Run the streaming price-list sync to the end; return the resulting price lists."""
+    """Run the streaming price-list sync to the end; return the resulting price lists.
+
+    A name is a price list when it is one of the stored lists and its latest
+    event is not a delete, or it is not stored and its latest event inserts an
+    insurer.  Each micro-batch re-decides only the names whose latest event
+    changed, so its cost follows the batch and the number of lists.
+    """
     ev = events_stream.where(F.col("doctype") == "Customer")
     latest = ev.groupBy(F.col("docname").alias("name")).agg(
         F.max_by(F.struct("action", "customer_group", "seq"),
                  F.struct("event_time", "seq")).alias("w")).select(
         "name", F.col("w.action").alias("action"),
         F.col("w.customer_group").alias("customer_group"), F.col("w.seq").alias("seq"))
-    events = BatchVersions(spark, f"{root}/latest_events")
+    stored = masterdata.existing_price_lists(prices).select(
+        F.col("price_list").alias("name"), F.lit(True).alias("_stored"))
     lists = BatchVersions(spark, f"{root}/price_list")
-    empty = "name string, action string, customer_group string, seq bigint"
+    columns = "price_list string, provisioned boolean, currency string, selling boolean, " \
+              "enabled boolean, countries array<string>"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = events.latest_before(batch_id)
-        base = spark.read.parquet(previous) if previous else spark.createDataFrame([], empty)
-        merged = upsert_rows(base, batch, key="name", order_by="seq")
-        path = events.write(merged, batch_id)
-        result = masterdata.price_lists_after(spark.read.parquet(path), prices)
-        new_lists = masterdata.new_price_list_rows(
-            result.where("provisioned").select(F.col("price_list").alias("price_list_name")))
-        lists.write(result.join(new_lists.withColumnRenamed("price_list_name", "price_list"),
-                                "price_list", "left"), batch_id)
+        previous = lists.latest_before(batch_id)
+        if previous:
+            base = spark.read.parquet(previous)
+        else:
+            base = masterdata.existing_price_lists(prices).select(
+                "price_list", F.lit(False).alias("provisioned"),
+                *[F.lit(None).cast(t).alias(c) for c, t in (
+                    ("currency", "string"), ("selling", "boolean"), ("enabled", "boolean"),
+                    ("countries", "array<string>"))])
+        decided = batch.join(stored, "name", "left").select(
+            F.col("name").alias("price_list"),
+            F.coalesce("_stored", F.lit(False)).alias("_stored"), "action", "customer_group")
+        keep = ((F.col("_stored") & (F.col("action") != "delete"))
+                | (~F.col("_stored") & (F.col("action") == "insert")
+                   & (F.col("customer_group") == "Proveedores")))
+        members = masterdata.new_price_list_rows(
+            decided.where(keep).select(F.col("price_list").alias("price_list_name"),
+                                       (~F.col("_stored")).alias("provisioned")))
+        members = members.select(F.col("price_list_name").alias("price_list"), "provisioned",
+                                 *[F.when(F.col("provisioned"), F.col(c)).alias(c)
+                                   for c in ("currency", "selling", "enabled", "countries")])
+        untouched = base.join(decided.select("price_list"), "price_list", "left_anti")
+        lists.write(untouched.unionByName(members), batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(apply)
     run_to_end(writer, f"{root}/checkpoint")
-    final = events.read_latest()
+    final = lists.read_latest()
     if final is None:
-        final = spark.createDataFrame([], empty)
-    return masterdata.price_lists_after(final, prices)
+        return masterdata.existing_price_lists(prices).select(
+            "price_list", F.lit(False).alias("provisioned"))
+    return final.select("price_list", "provisioned")
 
 
 def invoice_numbering_stream(spark: SparkSession, invoices_stream: DataFrame,

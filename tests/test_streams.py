@@ -90,3 +90,18 @@ def test_registered_streams_run_on_tables(spark, sf001):
     assert streams.revenue_summary_stream(spark, sf001).count() > 0
     assert masterdata.price_list_removal(spark, sf001).count() > 0
     assert os.path.isdir(sf001)
+
+
+def test_keyed_deltas_compact_and_tolerate_replays(spark):
+    from billspark.streaming.common import KeyedDeltas
+    store = KeyedDeltas(spark, tempfile.mkdtemp(prefix="deltas-"), key="name", compact_every=2)
+    schema = "name string, status string, last_seq bigint"
+    batches = [[("a", "PAID", 1), ("b", "PAID", 2)], [("a", "UNPAID", 3)],
+               [("c", "PAID", 4)], [("b", "UNPAID", 5)], [("a", "PAID", 6)]]
+    for batch_id, rows in enumerate(batches):
+        store.write(spark.createDataFrame(rows, schema), batch_id)
+    # Batch 3 replayed after a restart writes the same rows again.
+    store.write(spark.createDataFrame(batches[3], schema), 3)
+    got = sorted(map(tuple, store.read().collect()))
+    assert got == [("a", "PAID", 6), ("b", "UNPAID", 5), ("c", "PAID", 4)]
+    assert len(store.bases.commits()) == 2
