@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billspark.operators.common import distinct_lines, is_empty, month_start, small
+from billspark.operators.ordering import ordered_join
 
 CLAIM_TYPE = "Proveedores"
 CLAIMABLE_TYPES = ("Clientes Seguros", "Meds", "Servimerd")
@@ -284,10 +285,11 @@ def insurer_claim_billing(invoices: DataFrame, customers: DataFrame) -> DataFram
     cand = cand.join(basis, "payer", "left").withColumn("month", month_start("posting_date"))
     grouped = cand.groupBy("payer", "month").agg(
         F.count(F.lit(1)).cast("int").alias("print_qty"),
-        F.array_join(F.array_sort(F.collect_list("name")), ",").alias("paid_sales_invoices"),
         F.sum(_basis_amount()).alias("_total"),
         F.max(F.when(_valid_basis(), 1).otherwise(0)).alias("_valid"))
-    return grouped.select(
+    names = ordered_join(cand, ["payer", "month"], "name").withColumnRenamed(
+        "name", "paid_sales_invoices")
+    return grouped.join(names, ["payer", "month"]).select(
         "payer", "month", "print_qty", "paid_sales_invoices",
         F.when(F.col("_valid") == 1, F.col("_total")).cast("decimal(38,2)").alias("amount"),
         F.when(F.col("_valid") == 1, F.lit(None).cast("string"))

@@ -56,3 +56,22 @@ def number_rows(df: DataFrame, order_by, group_by=(), out: str = "rn",
         *[staged[c] for c in df.columns],
         (staged["_pos"] - offsets["_first"] + offsets["_offset"] + 1).alias(out))
     return numbered
+
+
+def ordered_join(df: DataFrame, group_by, value: str, sep: str = ",",
+                 chunk: int = 10_000) -> DataFrame:
+    """Per group, the values in ascending order joined with ``sep``.
+
+    A group may hold a large share of all rows (a payer's month of invoices,
+    a fiscal number typed on many invoices).  The values are numbered within
+    their group, cut into chunks of ``chunk`` consecutive values that are
+    sorted and joined by many tasks, and only the pre-joined chunks are put
+    together per group.
+    """
+    group_by = [group_by] if isinstance(group_by, str) else list(group_by)
+    numbered = number_rows(df.select(*group_by, value), [value], group_by=group_by, out="_n")
+    pieces = numbered.groupBy(*group_by, F.floor((F.col("_n") - 1) / chunk).alias("_chunk")).agg(
+        F.array_join(F.array_sort(F.collect_list(value)), sep).alias("_piece"))
+    return pieces.groupBy(*group_by).agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("_chunk", "_piece"))), lambda p: p["_piece"]),
+        sep).alias(value))

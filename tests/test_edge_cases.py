@@ -175,3 +175,14 @@ def test_fiscal_numbers_for_returns_and_blanks(spark):
 def test_invoice_names_do_not_truncate(spark):
     inv = spark.createDataFrame([("x", 1)], "name string, seq bigint")
     assert numbering.invoice_numbering(inv, start=123455).first().new_name == "FACT-123456"
+
+
+def test_ordered_join_in_small_chunks_matches_sorted_join(spark):
+    from billspark.operators.ordering import ordered_join
+    rows = [("p", f"FACT-{i:05d}") for i in (7, 3, 11, 1, 5, 9, 2)] + [("q", "B"), ("q", "A")]
+    df = spark.createDataFrame(rows, "payer string, name string")
+    got = {r.payer: r.name for r in ordered_join(df, "payer", "name", chunk=2).collect()}
+    want = {}
+    for payer, name in rows:
+        want.setdefault(payer, []).append(name)
+    assert got == {k: ",".join(sorted(v)) for k, v in want.items()}
