@@ -111,6 +111,31 @@ def customer_defaults(customers: DataFrame) -> DataFrame:
                             .alias("naming_series"))
 
 
+PATIENT_FIELDS = ("nss", "ars", "gender", "edad")
+
+
+def apply_group_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Customers after group changes (``name``, ``customer_group``).
+
+    A customer whose group really changes gets the new group, the tax id type
+    and naming series of that group, and empty patient fields (nss, ars,
+    gender, edad); other customers are unchanged.
+    """
+    new = changes.select(F.col("name").alias("_name"),
+                         F.col("customer_group").alias("_group"))
+    df = customers.join(new, customers["name"] == new["_name"], "left")
+    moved = F.col("_group").isNotNull() & ~F.col("_group").eqNullSafe(F.col("customer_group"))
+    patient = F.col("_group") == "Clientes"
+    out = {c: F.when(moved, F.lit(None).cast(customers.schema[c].dataType)).otherwise(F.col(c))
+           for c in PATIENT_FIELDS}
+    out["customer_group"] = F.when(moved, F.col("_group")).otherwise(F.col("customer_group"))
+    out["tipo_rnc"] = F.when(moved, F.when(patient, F.lit("2")).otherwise(F.lit("1"))) \
+        .otherwise(F.col("tipo_rnc"))
+    out["naming_series"] = F.when(moved, F.when(patient, F.lit("CUST-"))
+                                  .otherwise(F.lit("PROV-"))).otherwise(F.col("naming_series"))
+    return df.select(*[out.get(c, F.col(c)).alias(c) for c in customers.columns])
+
+
 def refresh_patient_info(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Invoices whose submitted rows take the customer's nss, tax_id and ars, NULLs included."""
     cust = customers.select(F.col("name").alias("_customer"), F.col("nss").alias("_nss"),

@@ -65,6 +65,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         .option("columnNameOfCorruptRecord", CORRUPT).json(path)
 
 
+def parse_invoice_json(df: DataFrame, col: str = "doc") -> DataFrame:
+    """Parse a column of JSON invoice documents into the declared document struct.
+
+    Returns the parsed columns plus ``_corrupt_record`` holding the raw text of
+    documents that could not be parsed (NULL for good ones), ready for
+    ``split_documents``.
+    """
+    body = StructType([f for f in document_schema().fields if f.name != CORRUPT])
+    parsed = df.select(F.from_json(F.col(col), body, {"mode": "PERMISSIVE"}).alias("d"),
+                       F.col(col).alias("_raw"))
+    bad = F.col("d").isNull() | F.col("d.name").isNull()
+    return parsed.select("d.*", F.when(bad, F.col("_raw")).alias(CORRUPT))
+
+
 def split_documents(parsed: DataFrame):
     """Split parsed documents into ``(headers, lines, payments, rejects)``."""
     bad = F.col(CORRUPT).isNotNull() | F.col("name").isNull()

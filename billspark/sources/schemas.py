@@ -7,7 +7,7 @@ loudly at the scan instead of silently changing arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 MONEY = "decimal(18,2)"
 PCT = "decimal(9,2)"
@@ -96,10 +96,17 @@ INVOICE_CUSTOM_DEFAULTS = {
     "tipo_de_anulacion": None,
 }
 
+# Custom customer columns; all default to NULL.
+CUSTOMER_CUSTOM_DEFAULTS = {"tipo_rnc": None, "ars": None, "nss": None, "edad": None,
+                            "amount_based_on": None}
+
+CUSTOM_DEFAULTS = {"sales_invoice": INVOICE_CUSTOM_DEFAULTS,
+                   "billing_customer": CUSTOMER_CUSTOM_DEFAULTS}
+
 
 def schema(table: str) -> StructType:
     """The declared ``StructType`` of a billing table."""
-    return _parse_datatype_string(_DDL[table])
+    return StructType.fromDDL(_DDL[table])
 
 
 def ddl(table: str) -> str:

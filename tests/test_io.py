@@ -88,3 +88,32 @@ def test_snapshot_round_trip_and_same_stamp_replaces_only_it(spark, odd):
     again = read_snapshot(spark, root, "medico", snapshot_stamp(at1))
     assert _rows(again) == _rows(tables["medico"])
     assert snapshot_stamp(at1) == "2024_05_01_0705"
+
+
+def test_parse_invoice_json_column_with_a_bad_document(spark, odd):
+    t = Tables(spark, odd)
+    docs = documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
+    # A made-up truncated document.
+    bad = spark.createDataFrame([("X", '{"name": "X", "items": [')], "name string, doc string")
+    parsed = documents.parse_invoice_json(docs.unionByName(bad), "doc")
+    headers, lines, payments, rejects = documents.split_documents(parsed)
+    assert _rows(headers) == _rows(t.sales_invoice)
+    assert _rows(lines) == _rows(t.sales_invoice_item.distinct())
+    assert rejects.count() == 1
+
+
+def test_group_change_clears_patient_fields(spark):
+    from billspark.operators.masterdata import apply_group_changes
+    cols = ("name string, customer_name string, customer_group string, naming_series string, "
+            "tax_id string, tipo_rnc string, ars string, nss string, gender string, edad int, "
+            "date_of_birth date, amount_based_on string")
+    # Made-up customers for the test.
+    customers = spark.createDataFrame(
+        [("c1", "A", "Clientes", "CUST-", None, "2", "ARS X", "1", "F", 30, None, None),
+         ("c2", "B", "Clientes", "CUST-", None, "2", "ARS X", "2", "M", 40, None, None)], cols)
+    changes = spark.createDataFrame([("c1", "Proveedores"), ("c2", "Clientes")],
+                                    "name string, customer_group string")
+    got = {r.name: r for r in apply_group_changes(customers, changes).collect()}
+    assert (got["c1"].customer_group, got["c1"].nss, got["c1"].edad, got["c1"].tipo_rnc,
+            got["c1"].naming_series) == ("Proveedores", None, None, "1", "PROV-")
+    assert (got["c2"].nss, got["c2"].edad) == ("2", 40)
