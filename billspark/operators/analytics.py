@@ -115,3 +115,43 @@ def legacy_coverage_estimate(raw: DataFrame) -> DataFrame:
         F.sum("n").alias("rows")).select(
         "ars", F.col("coverage").cast("int"), (F.col("_top") / F.col("rows")).alias("share"),
         F.col("rows").cast("bigint"))
+
+
+def doctor_referral_volume(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per doctor and month: referred submitted invoices from a health centre,
+    their lines, line amount and mean discount percent."""
+    inv = invoices.where((F.col("docstatus") == 1) & F.coalesce(F.col("referido"), F.lit(False))
+                         & not_empty("centro_de_salud") & not_empty("medico")).select(
+        F.col("name").alias("parent"), "medico", month_start("posting_date").alias("month"))
+    kept = lines.select("parent", "idx", "amount", "discount_percentage").join(inv, "parent") \
+        .distinct()
+    return kept.groupBy("medico", "month").agg(
+        F.countDistinct("parent").alias("invoices"), F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").cast("decimal(38,2)").alias("amount"),
+        F.round(F.avg("discount_percentage"), 2).cast("decimal(9,2)").alias("mean_discount"))
+
+
+def copay_waivers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per insurer and weekday: submitted insured lines on a weekday offer and the
+    patient share such offers waive."""
+    from billspark.operators.pricing import apply_weekday_offers, lines_with_invoice
+    submitted = invoices.where(F.col("docstatus") == 1)
+    flagged = apply_weekday_offers(lines_with_invoice(submitted, lines), rules).where("offer")
+    return flagged.groupBy(
+        F.when(F.col("inv_ars") == "", None).otherwise(F.col("inv_ars")).alias("ars"),
+        F.date_format("inv_posting_date", "EEE").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("difference_amount"), F.lit(0)).cast("decimal(38,2)").alias("waived"))
+
+
+def claim_submission_lag(invoices: DataFrame, events: DataFrame) -> DataFrame:
+    """Per claim: its posting date, its first submit event and the days between."""
+    heads = invoices.where(F.col("tipo_de_factura") == "Proveedores").select(
+        "name", F.col("customer").alias("payer"), "posting_date")
+    first = (events.where((F.col("doctype") == "Sales Invoice") & (F.col("action") == "submit"))
+             .groupBy(F.col("docname").alias("name"))
+             .agg(F.min("event_time").alias("first_submit")))
+    out = heads.join(first, "name", "left")
+    return out.select("name", "payer", "posting_date", "first_submit",
+                      F.datediff(F.to_date("first_submit"), F.col("posting_date"))
+                      .alias("days_to_submit"))

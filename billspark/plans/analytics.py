@@ -36,6 +36,60 @@ def legacy_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.legacy_coverage_estimate(Tables(spark, data_dir).legacy_invoice)
 
 
+def doctor_referral_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.doctor_referral_volume(t.sales_invoice, t.sales_invoice_item)
+
+
+def copay_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.copay_waivers(t.sales_invoice, t.sales_invoice_item, t.pricing_rule)
+
+
+def claim_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.claim_submission_lag(t.sales_invoice, t.doc_event)
+
+
+# Referred invoices per doctor and month.
+DOCTOR_REFERRAL_VOLUME_SQL = """
+WITH k AS (SELECT DISTINCT l.parent, l.idx, l.amount, l.discount_percentage, i.medico,
+                  CAST(date_trunc('month', i.posting_date) AS DATE) AS month
+           FROM sales_invoice_item l JOIN sales_invoice i ON l.parent = i.name
+           WHERE i.docstatus = 1 AND i.referido AND coalesce(i.centro_de_salud, '') <> ''
+             AND coalesce(i.medico, '') <> '')
+SELECT medico, month, count(DISTINCT parent) AS invoices, count(*) AS lines,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
+       CAST(round(avg(discount_percentage), 2) AS DECIMAL(9,2)) AS mean_discount
+FROM k GROUP BY 1, 2
+"""
+
+# Lines on weekday offers and the waived patient share, per insurer and weekday.
+COPAY_WAIVERS_SQL = """
+WITH o AS (SELECT DISTINCT item, coalesce(day, 'Thu') AS day FROM pricing_rule
+           WHERE rule_type = 'oferta'),
+l AS (SELECT DISTINCT l.*, i.ars, strftime(i.posting_date, '%a') AS weekday
+      FROM sales_invoice_item l JOIN sales_invoice i ON l.parent = i.name
+      WHERE i.docstatus = 1 AND i.tipo_de_factura = 'Clientes Seguros'
+        AND coalesce(i.ars <> 'ARS UNIVERSAL', true))
+SELECT NULLIF(ars, '') AS ars, weekday, count(*) AS lines,
+       CAST(coalesce(sum(difference_amount), 0) AS DECIMAL(38,2)) AS waived
+FROM l WHERE EXISTS (SELECT 1 FROM o WHERE o.item = l.item_code AND o.day = l.weekday)
+GROUP BY 1, 2
+"""
+
+# First submit event of every claim.
+CLAIM_SUBMISSION_LAG_SQL = """
+WITH f AS (SELECT docname, min(event_time) AS first_submit FROM doc_event
+           WHERE doctype = 'Sales Invoice' AND action = 'submit' GROUP BY docname)
+SELECT i.name, i.customer AS payer, i.posting_date, f.first_submit,
+       CAST(date_diff('day', i.posting_date, CAST(f.first_submit AS DATE)) AS INT)
+         AS days_to_submit
+FROM sales_invoice i LEFT JOIN f ON f.docname = i.name
+WHERE i.tipo_de_factura = 'Proveedores'
+"""
+
+
 # Exact distinct patients per insurer and month (the approximate job stays within 5%).
 DISTINCT_PATIENTS_EXACT_SQL = """
 SELECT NULLIF(ars, '') AS ars, CAST(date_trunc('month', posting_date) AS DATE) AS month,
