@@ -136,7 +136,9 @@ def copay_waivers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> Da
     patient share such offers waive."""
     from billspark.operators.pricing import apply_weekday_offers, lines_with_invoice
     submitted = invoices.where(F.col("docstatus") == 1)
-    flagged = apply_weekday_offers(lines_with_invoice(submitted, lines), rules).where("offer")
+    priced = lines_with_invoice(submitted, lines,
+                                ("parent", "idx", "item_code", "difference_amount", "copago"))
+    flagged = apply_weekday_offers(priced, rules).where("offer")
     return flagged.groupBy(
         F.when(F.col("inv_ars") == "", None).otherwise(F.col("inv_ars")).alias("ars"),
         F.date_format("inv_posting_date", "EEE").alias("weekday")).agg(

@@ -47,14 +47,22 @@ def payers(customers: DataFrame) -> DataFrame:
         F.col("name").alias("payer"), "amount_based_on")
 
 
-def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool = False,
-                     from_date=None, to_date=None) -> DataFrame:
-    """(payer, invoice) pairs a payer can be billed for, for every payer at once.
+def payer_keys():
+    """The payers an invoice can be billed to, as an array of names.
 
-    ``SERVIMERD`` takes every Servimerd invoice; any other payer takes the
-    invoices whose ``ars`` is its name.  Two equi-joins and a union replace
-    the OR condition, which would otherwise force a nested-loop join.
+    ``SERVIMERD`` bills every Servimerd invoice; any other payer bills the
+    invoices whose ``ars`` is its name.  An insured Servimerd invoice so has
+    two keys.  Exploding the keys gives one equi-join with the payers instead
+    of an OR condition, which would force a nested-loop join.
     """
+    by_type = F.when(F.col("tipo_de_factura") == "Servimerd", F.lit(SERVIMERD_PAYER))
+    by_ars = F.when(F.col("ars") != F.lit(SERVIMERD_PAYER), F.col("ars"))
+    return F.array_distinct(F.array_compact(F.array(by_type, by_ars)))
+
+
+def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool = False,
+                     from_date=None, to_date=None) -> DataFrame:
+    """(payer, invoice) pairs a payer can be billed for, for every payer at once."""
     status = "PAID" if is_return else "UNPAID"
     inv = invoices.where(
         (F.col("docstatus") == 1) & (F.col("customer_group") == "Clientes")
@@ -64,17 +72,11 @@ def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool
         inv = inv.where(F.col("posting_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
         inv = inv.where(F.col("posting_date") <= F.lit(to_date).cast("date"))
-    inv = inv.select("name", "posting_date", "customer", "monto_autorizado", "diferencia",
-                     "ars", "tipo_de_factura")
+    keyed = inv.select("name", "posting_date", "customer", "monto_autorizado", "diferencia",
+                       F.explode(payer_keys()).alias("payer"))
     who = small(payers(customers).select("payer").distinct())
-
-    by_type = (inv.where(F.col("tipo_de_factura") == "Servimerd")
-               .withColumn("payer", F.lit(SERVIMERD_PAYER))
-               .join(who.where(F.col("payer") == SERVIMERD_PAYER), "payer", "left_semi"))
-    by_ars = inv.join(who.where(F.col("payer") != SERVIMERD_PAYER),
-                      inv["ars"] == who["payer"])
-    cols = ["payer", "name", "posting_date", "customer", "monto_autorizado", "diferencia"]
-    return by_type.select(*cols).unionByName(by_ars.select(*cols))
+    return keyed.join(who, "payer").select(
+        "payer", "name", "posting_date", "customer", "monto_autorizado", "diferencia")
 
 
 def claims(invoices: DataFrame) -> DataFrame:
@@ -164,14 +166,23 @@ def replace_claim_lines(lines: DataFrame, consolidated: DataFrame,
 
 
 def ensure_service_item(items: DataFrame, income_account: str | None) -> DataFrame:
-    """Item master with ``Consultas`` added once if it is absent (idempotent)."""
+    """Item master with ``Consultas`` added once if it is absent (idempotent).
+
+    The candidate row is unioned with the master and one row per code is kept,
+    preferring the stored one; a keyed aggregation instead of a join on a
+    constant, which would plan as a nested-loop join.
+    """
     spark = items.sparkSession
+    cols = ["item_code", "item_name", "description", "item_group", "income_account"]
     candidate = spark.range(1).select(
         F.lit(SERVICE_ITEM).alias("item_code"), F.lit(SERVICE_ITEM).alias("item_name"),
         F.lit(SERVICE_ITEM).alias("description"), F.lit("Servicios").alias("item_group"),
-        F.lit(income_account).cast("string").alias("income_account"))
-    missing = candidate.join(items.select("item_code"), "item_code", "left_anti")
-    return items.select(*candidate.columns).unionByName(missing)
+        F.lit(income_account).cast("string").alias("income_account"), F.lit(1).alias("_new"))
+    both = items.select(*cols, F.lit(0).alias("_new")).unionByName(candidate)
+    stored = items.select(*cols).where(F.col("item_code") != SERVICE_ITEM)
+    consultas = both.where(F.col("item_code") == SERVICE_ITEM).groupBy("item_code").agg(
+        F.min_by(F.struct(*cols[1:]), "_new").alias("_row")).select("item_code", "_row.*")
+    return stored.unionByName(consultas)
 
 
 # --- settlement ---------------------------------------------------------------------------

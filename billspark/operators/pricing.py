@@ -90,11 +90,22 @@ def invoice_defaults(invoices: DataFrame, customers: DataFrame,
 
 # --- lines with their invoice -------------------------------------------------------------
 
-def lines_with_invoice(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct lines of known invoices, carrying the invoice columns as ``inv_*``."""
+# Line columns the pricing steps read or set.
+PRICING_LINE_COLUMNS = ("parent", "idx", "item_code", "item_name", "qty", "rate",
+                        "discount_percentage", "cobertura", "claimed_amount",
+                        "authorized_amount", "difference_amount", "copago")
+
+
+def lines_with_invoice(invoices: DataFrame, lines: DataFrame,
+                       columns=PRICING_LINE_COLUMNS) -> DataFrame:
+    """Distinct lines of known invoices, carrying the invoice columns as ``inv_*``.
+
+    Only ``columns`` of the lines are read, so long texts never enter the
+    de-duplication.
+    """
     heads = invoices.select(F.col("name").alias("parent"),
                             *[F.col(c).alias(a) for c, a in HEADER_COLUMNS.items()])
-    return lines.join(heads, "parent").distinct()
+    return lines.select(*columns).join(heads, "parent").distinct()
 
 
 def propagate_coverage(priced: DataFrame) -> DataFrame:
@@ -192,30 +203,35 @@ def apply_copay(priced: DataFrame) -> DataFrame:
 # --- stand-alone forms of the line steps --------------------------------------------------
 
 def coverage_propagation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    return propagate_coverage(lines_with_invoice(invoices, lines)).select(
+    return propagate_coverage(lines_with_invoice(invoices, lines, ("parent", "idx"))).select(
         "parent", "idx", "cobertura")
 
 
 def referral_discount(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
-    return apply_referral_discount(lines_with_invoice(invoices, lines), rules).select(
-        "parent", "idx", "discount_percentage")
+    priced = lines_with_invoice(invoices, lines,
+                                ("parent", "idx", "item_code", "discount_percentage"))
+    return apply_referral_discount(priced, rules).select("parent", "idx", "discount_percentage")
 
 
 def coverage_split(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    priced = lines_with_invoice(invoices, lines).where(F.col("inv_tipo") != "Proveedores")
+    priced = lines_with_invoice(invoices, lines, (
+        "parent", "idx", "item_name", "qty", "rate", "discount_percentage", "cobertura")).where(
+        F.col("inv_tipo") != "Proveedores")
     return apply_coverage_split(priced).select(
         "parent", "idx", "claimed_amount", "authorized_amount", "difference_amount")
 
 
 def rental_amounts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    priced = lines_with_invoice(invoices, lines).where(F.col("inv_tipo") == "Alquiler")
+    priced = lines_with_invoice(invoices, lines, ("parent", "idx", "rate")).where(
+        F.col("inv_tipo") == "Alquiler")
     return priced.select("parent", "idx", F.col("rate").alias("claimed_amount"),
                          F.col("rate").alias("difference_amount"))
 
 
 def weekday_offers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
-    return apply_weekday_offers(lines_with_invoice(invoices, lines), rules).select(
-        "parent", "idx", "offer", "copago")
+    priced = lines_with_invoice(invoices, lines,
+                                ("parent", "idx", "item_code", "difference_amount", "copago"))
+    return apply_weekday_offers(priced, rules).select("parent", "idx", "offer", "copago")
 
 
 def copay_apply(lines: DataFrame) -> DataFrame:

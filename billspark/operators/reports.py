@@ -74,8 +74,14 @@ def summarize_revenue(detail: DataFrame) -> DataFrame:
 
 def revenue_summary(invoices: DataFrame, lines: DataFrame, from_date=None, to_date=None,
                     item_group=None) -> DataFrame:
-    """Per item group: number of kept lines and sums of the four amounts."""
-    return summarize_revenue(revenue_detail(invoices, lines, from_date, to_date, item_group))
+    """Per item group: number of kept lines and sums of the four amounts.
+
+    Same rows as ``revenue_detail`` regrouped, but only the columns the sums
+    need are read and de-duplicated.
+    """
+    kept = _kept_lines(revenue_filter(invoices, from_date, to_date), lines, [],
+                       ["item_group", *LINE_AMOUNTS], item_group)
+    return summarize_revenue(kept)
 
 
 def revenue_summary_with_total(summary: DataFrame) -> DataFrame:
