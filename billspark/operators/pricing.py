@@ -235,13 +235,13 @@ def weekday_offers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> D
 
 
 def copay_apply(lines: DataFrame) -> DataFrame:
-    return apply_copay(distinct_lines(lines)).select("parent", "idx", "difference_amount",
-                                                     "error")
+    rows = distinct_lines(lines.select("parent", "idx", "difference_amount", "copago"))
+    return apply_copay(rows).select("parent", "idx", "difference_amount", "error")
 
 
 def flat_discount(lines: DataFrame, pct=50, invoice_names=None) -> DataFrame:
     """Set one discount percent on every line of the selected invoices (default: all)."""
-    chosen = distinct_lines(lines)
+    chosen = distinct_lines(lines.select("parent", "idx"))
     if invoice_names is not None:
         names = invoice_names if isinstance(invoice_names, DataFrame) else \
             lines.sparkSession.createDataFrame([(n,) for n in invoice_names], "parent string")
@@ -258,7 +258,8 @@ TOTALS = (("monto_reclamado", "claimed_amount"), ("monto_autorizado", "authorize
 
 def line_totals(lines: DataFrame) -> DataFrame:
     """Per parent: sums of the four line amounts over distinct lines."""
-    return distinct_lines(lines).groupBy(F.col("parent").alias("name")).agg(
+    amounts = lines.select("parent", "idx", *[src for _, src in TOTALS])
+    return distinct_lines(amounts).groupBy(F.col("parent").alias("name")).agg(
         *[F.sum(src).cast("decimal(38,2)").alias(dst) for dst, src in TOTALS])
 
 
