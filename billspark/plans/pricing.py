@@ -88,7 +88,10 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_discount(spark: SparkSession, data_dir: str, pct=50, invoice_names=None) -> DataFrame:
-    return ops.flat_discount(Tables(spark, data_dir).sales_invoice_item, pct, invoice_names)
+    """Fixed discount on the lines of the given invoices (default: every invoice)."""
+    t = Tables(spark, data_dir)
+    names = invoice_names if invoice_names is not None else t.sales_invoice.select("name")
+    return ops.flat_discount(t.sales_invoice_item, pct, names)
 
 
 def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,10 +242,10 @@ SELECT p.parent, p.idx, p.mode_of_payment,
 FROM invoice_payment p LEFT JOIN t ON t.name = p.parent
 """
 
-# One discount on every line.
+# One discount on every line of every invoice.
 FLAT_DISCOUNT_SQL = """
 SELECT DISTINCT parent, idx, CAST(50 AS DECIMAL(9,2)) AS discount_percentage
-FROM sales_invoice_item
+FROM sales_invoice_item WHERE parent IN (SELECT name FROM sales_invoice)
 """
 
 # Effective discounts per item and distinct weekday offers.
@@ -266,3 +269,60 @@ POSTING_WEEKDAY_SQL = """
 SELECT name, strftime(posting_date, '%a') AS weekday,
        strftime(posting_date, '%a') = 'Thu' AS is_thursday FROM sales_invoice
 """
+
+# The whole chain for draft patient invoices, each step on the previous one's values.
+INVOICE_PRICING_SQL = """
+WITH d0 AS (
+  SELECT i.*, c.ars AS c_ars, c.nss AS c_nss,
+         coalesce(c.ars, '') <> '' AND coalesce(c.nss, '') <> '' AS both_set
+  FROM sales_invoice i LEFT JOIN billing_customer c ON c.name = i.customer
+  WHERE i.docstatus = 0 AND i.tipo_de_factura <> 'Proveedores'),
+h AS (
+  SELECT name, tipo_de_factura AS tipo, referido, centro_de_salud, posting_date,
+    CASE WHEN tipo_de_factura = 'Clientes Seguros' THEN c_ars
+         WHEN tipo_de_factura = 'Servimerd' AND both_set THEN c_ars
+         WHEN tipo_de_factura IN ('Servimerd', 'Clientes Privados') THEN NULL
+         WHEN tipo_de_factura = 'Meds' THEN 'Meds' ELSE ars END AS ars,
+    CAST(CASE WHEN tipo_de_factura = 'Clientes Seguros' THEN 85
+         WHEN tipo_de_factura = 'Servimerd' AND both_set THEN 85
+         WHEN tipo_de_factura IN ('Servimerd', 'Clientes Privados') THEN 0
+         WHEN tipo_de_factura = 'Meds' THEN 100 ELSE cobertura END AS DECIMAL(9,2)) AS cobertura
+  FROM d0),
+r AS (SELECT item, arg_max(discount, idx) AS discount FROM pricing_rule
+      WHERE rule_type = 'descuento' GROUP BY item),
+o AS (SELECT DISTINCT item, coalesce(day, 'Thu') AS day FROM pricing_rule
+      WHERE rule_type = 'oferta'),
+l0 AS (SELECT DISTINCT parent, idx, item_code, item_name, qty, rate, discount_percentage, copago
+       FROM sales_invoice_item),
+l1 AS (SELECT l0.*, h.tipo, h.ars, h.posting_date, h.cobertura,
+         CAST(CASE WHEN coalesce(h.referido, false) AND coalesce(h.centro_de_salud, '') <> ''
+                   THEN coalesce(r.discount, 0) ELSE l0.discount_percentage END
+              AS DECIMAL(9,2)) AS disc
+       FROM l0 JOIN h ON l0.parent = h.name LEFT JOIN r ON r.item = l0.item_code),
+l2 AS (SELECT *, CAST(round(CAST(qty * rate AS DECIMAL(24,4))
+                            * CAST(1 - coalesce(disc, 0) * 0.01 AS DECIMAL(8,4)), 2)
+                      AS DECIMAL(18,2)) AS claimed0 FROM l1),
+l3 AS (SELECT *, CAST(CASE WHEN starts_with(item_name, 'Diferencia') THEN 0
+                      ELSE round(CAST(claimed0 AS DECIMAL(20,2))
+                                 * CAST(coalesce(cobertura, 0) * 0.01 AS DECIMAL(9,4)), 2) END
+                      AS DECIMAL(18,2)) AS auth0 FROM l2),
+l4 AS (SELECT *,
+         CAST(CASE WHEN tipo = 'Alquiler' THEN rate ELSE claimed0 END AS DECIMAL(18,2)) AS claimed,
+         CAST(CASE WHEN tipo = 'Alquiler' THEN 0 ELSE auth0 END AS DECIMAL(18,2)) AS auth,
+         CAST(CASE WHEN tipo = 'Alquiler' THEN rate ELSE claimed0 - auth0 END AS DECIMAL(18,2))
+           AS diff
+       FROM l3),
+l5 AS (SELECT *, tipo = 'Clientes Seguros' AND coalesce(ars <> 'ARS UNIVERSAL', true)
+                 AND EXISTS (SELECT 1 FROM o WHERE o.item = l4.item_code
+                             AND o.day = strftime(l4.posting_date, '%a')) AS offer FROM l4),
+l6 AS (SELECT *, CASE WHEN offer THEN diff ELSE copago END AS cop FROM l5)
+SELECT parent, idx, disc AS discount_percentage, cobertura, claimed AS claimed_amount,
+       auth AS authorized_amount,
+       CASE WHEN coalesce(cop, 0) > coalesce(diff, 0) THEN diff
+            ELSE CAST(coalesce(diff, 0) - coalesce(cop, 0) AS DECIMAL(18,2)) END
+         AS difference_amount,
+       cop AS copago,
+       CASE WHEN coalesce(cop, 0) > coalesce(diff, 0) THEN 'copay exceeds difference' END
+         AS error
+FROM l6
+"""

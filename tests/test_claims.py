@@ -130,3 +130,25 @@ def test_amendment_chains_on_tables(spark, odd):
     got = {r.name: (r.root, r.depth)
            for r in plans.amendment_chain_resolution(spark, odd).collect()}
     assert got == _brute_chains(rows)
+
+
+def test_claim_run_writes_numbered_claims(spark, sf01):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+    out = os.path.join(tempfile.mkdtemp(prefix="claims-"), "run")
+    billing = plans.insurer_claim_billing(spark, sf01, out=out)
+    ok = billing.where("error IS NULL").count()
+    heads = spark.read.parquet(f"{out}/claim_headers")
+    lines = spark.read.parquet(f"{out}/claim_lines")
+    marks = spark.read.parquet(f"{out}/paid_on_submit")
+    inv = spark.read.parquet(f"{sf01}/sales_invoice.parquet")
+    top = inv.agg(F.max(F.expr("try_cast(substring(name, 6) AS BIGINT)"))).first()[0]
+    nums = sorted(int(r.name[5:]) for r in heads.select("name").collect())
+    assert nums == list(range(top + 1, top + 1 + ok))
+    assert heads.select("ncf").distinct().count() == ok
+    assert set(heads.columns) == set(inv.columns)
+    assert lines.count() == ok and marks.where("payment_status <> 'PAID'").count() == 0
+    listed = billing.where("error IS NULL").agg(F.sum("print_qty")).first()[0]
+    assert marks.count() == listed
