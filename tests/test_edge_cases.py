@@ -186,3 +186,10 @@ def test_ordered_join_in_small_chunks_matches_sorted_join(spark):
     for payer, name in rows:
         want.setdefault(payer, []).append(name)
     assert got == {k: ",".join(sorted(v)) for k, v in want.items()}
+
+
+def test_cheque_register_figures_match_sql(spark, odd):
+    from billspark.plans import ledger as ledger_plans
+    from sqlcheck import assert_same_rows
+    got = ledger_plans.cheque_register(spark, odd).drop("amount_words")
+    assert_same_rows(got, odd, ledger_plans.CHEQUE_REGISTER_FIGURES_SQL)
