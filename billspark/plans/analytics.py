@@ -9,44 +9,53 @@ from billspark.sources.tables import Tables
 
 
 def distinct_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per insurer and month on submitted insured invoices."""
     return ops.distinct_patients_approx(Tables(spark, data_dir).sales_invoice)
 
 
 def invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of claimed line amounts per item group."""
     t = Tables(spark, data_dir)
     return ops.invoice_amount_quantiles(t.sales_invoice, t.sales_invoice_item)
 
 
 def top_items_per_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items with the largest claimed amount for each insurer."""
     t = Tables(spark, data_dir)
     return ops.top_items_per_insurer(t.sales_invoice, t.sales_invoice_item)
 
 
 def unpriced_billed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items billed on insured invoices that have no price on the invoice's list."""
     t = Tables(spark, data_dir)
     return ops.unpriced_billed_items(t.sales_invoice, t.sales_invoice_item, t.item_price)
 
 
 def payment_mode_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cash close: payment count and amount by posting date and mode."""
     t = Tables(spark, data_dir)
     return ops.payment_mode_daily(t.sales_invoice, t.invoice_payment)
 
 
 def legacy_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insurer's usual coverage percent in the old extracts."""
     return ops.legacy_coverage_estimate(Tables(spark, data_dir).legacy_invoice)
 
 
 def doctor_referral_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referred invoices per doctor and month, with line amount and mean discount."""
     t = Tables(spark, data_dir)
     return ops.doctor_referral_volume(t.sales_invoice, t.sales_invoice_item)
 
 
 def copay_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines on weekday offers and the patient share waived, per insurer and weekday."""
     t = Tables(spark, data_dir)
     return ops.copay_waivers(t.sales_invoice, t.sales_invoice_item, t.pricing_rule)
 
 
 def claim_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each claim's posting date to its first submission."""
     t = Tables(spark, data_dir)
     return ops.claim_submission_lag(t.sales_invoice, t.doc_event)
 

@@ -9,10 +9,12 @@ from billspark.sources.tables import Tables
 
 
 def cheque_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One printable register row per cheque, with the amount in words."""
     return ops.cheque_register(Tables(spark, data_dir).cheque_entry)
 
 
 def journal_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debit plus credit per cheque entry and full account name."""
     return ops.journal_account_totals(Tables(spark, data_dir).cheque_entry)
 
 

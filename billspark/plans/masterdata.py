@@ -16,35 +16,42 @@ DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 def customer_search(spark: SparkSession, data_dir: str, txt: str = "",
                     customer_group: str = "Clientes") -> DataFrame:
+    """Customers of a group whose key fits the ordered search words."""
     return ops.customer_search(Tables(spark, data_dir).billing_customer, txt, customer_group)
 
 
 def billed_insurer_search(spark: SparkSession, data_dir: str, txt: str = "",
                           customer_group: str = "Clientes") -> DataFrame:
+    """Insurers found on invoices of a customer group, labelled as payers."""
     return ops.billed_insurer_search(Tables(spark, data_dir).sales_invoice, txt, customer_group)
 
 
 def billable_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items offered on an invoice without insurer."""
     return ops.billable_items(Tables(spark, data_dir).service_item)
 
 
 def eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each invoice's customer is in the group its type requires."""
     t = Tables(spark, data_dir)
     return ops.eligible_customers(t.sales_invoice, t.billing_customer)
 
 
 def eligible_items(spark: SparkSession, data_dir: str, invoice_type: str = "Clientes Seguros",
                    ars: str | None = None) -> DataFrame:
+    """Items allowed on an invoice of a type and insurer."""
     t = Tables(spark, data_dir)
     return ops.eligible_items(t.service_item, t.item_price, invoice_type, ars)
 
 
 def item_price_search(spark: SparkSession, data_dir: str, txt: str = "",
                       ars: str | None = None) -> DataFrame:
+    """First twenty matching items of each price list with a price label."""
     return ops.item_price_search(Tables(spark, data_dir).item_price, txt, ars)
 
 
 def customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax id type and naming series of each customer from its group."""
     return ops.customer_defaults(Tables(spark, data_dir).billing_customer)
 
 
@@ -58,42 +65,47 @@ def patient_info_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_list_provisioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New selling price lists for insurers that have none."""
     t = Tables(spark, data_dir)
     return ops.price_list_provisioning(t.billing_customer, t.item_price)
 
 
 def price_list_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price lists left after removing those of deleted customers."""
     t = Tables(spark, data_dir)
     return ops.price_list_removal(t.doc_event, t.item_price)
 
 
 def tax_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer tax ids stripped and masked."""
     return ops.tax_id_format(Tables(spark, data_dir).billing_customer)
 
 
 def phone_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doctor phone numbers masked as (XXX) XXX-XXXX."""
     return ops.phone_format(Tables(spark, data_dir).medico)
 
 
 def name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names trimmed and upper-cased."""
     return ops.name_normalize(Tables(spark, data_dir).billing_customer)
 
 
 def item_code_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized item codes and the codes that then collide."""
     return ops.item_code_normalize(Tables(spark, data_dir).service_item)
 
 
 def user_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User names capitalized, e-mail lower-cased and usernames built."""
     return ops.user_normalize(Tables(spark, data_dir).billing_customer)
 
 
 def patient_age(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Patient ages in whole years as of a day."""
     return ops.patient_age(Tables(spark, data_dir).billing_customer, as_of)
 
 
-_FOLD = "translate({c}, 'ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝáàâäãåéèêëíìîïóòôöõúùûüñçýÿ', " \
-        "'AAAAAAEEEEIIIIOOOOOUUUUNCYaaaaaaeeeeiiiiooooouuuuncyy')"
-
 # Customers of group Clientes, blank search.
 CUSTOMER_SEARCH_SQL = """
 SELECT DISTINCT name, customer_group FROM billing_customer WHERE customer_group = 'Clientes'

@@ -35,54 +35,65 @@ def invoice_pricing(spark: SparkSession, data_dir: str,
 
 def invoice_defaults(spark: SparkSession, data_dir: str,
                      default_coverage=ops.DEFAULT_COVERAGE) -> DataFrame:
+    """Insurer, member number, coverage and price list set by invoice type."""
     t = Tables(spark, data_dir)
     return ops.invoice_defaults(t.sales_invoice, t.billing_customer, default_coverage)
 
 
 def price_list_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice's selling price list."""
     return ops.price_list_choice(Tables(spark, data_dir).sales_invoice)
 
 
 def coverage_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice's coverage percent on each of its lines."""
     t = Tables(spark, data_dir)
     return ops.coverage_propagation(t.sales_invoice, t.sales_invoice_item)
 
 
 def referral_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral discounts on lines of referred invoices from a health centre."""
     t = Tables(spark, data_dir)
     return ops.referral_discount(t.sales_invoice, t.sales_invoice_item, t.pricing_rule)
 
 
 def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claimed, authorized and patient amounts of each line."""
     t = Tables(spark, data_dir)
     return ops.coverage_split(t.sales_invoice, t.sales_invoice_item)
 
 
 def rental_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claimed and patient amounts of rent lines."""
     t = Tables(spark, data_dir)
     return ops.rental_amounts(t.sales_invoice, t.sales_invoice_item)
 
 
 def weekday_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines on a weekday offer and their waived copay."""
     t = Tables(spark, data_dir)
     return ops.weekday_offers(t.sales_invoice, t.sales_invoice_item, t.pricing_rule)
 
 
 def copay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copay subtracted from the patient's difference, or an error."""
     return ops.copay_apply(Tables(spark, data_dir).sales_invoice_item)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header totals from each invoice's lines."""
     t = Tables(spark, data_dir)
     return ops.invoice_totals(t.sales_invoice, t.sales_invoice_item)
 
 
 def default_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default payment rows of Servimerd invoices."""
     t = Tables(spark, data_dir)
     return ops.default_payment_rows(t.sales_invoice, t.invoice_payment)
 
 
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment amounts filled from invoice totals by mode."""
     t = Tables(spark, data_dir)
     return ops.payment_allocation(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
 
@@ -95,15 +106,18 @@ def flat_discount(spark: SparkSession, data_dir: str, pct=50, invoice_names=None
 
 
 def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective referral discount per item and distinct weekday offers."""
     return ops.config_load(Tables(spark, data_dir).pricing_rule)
 
 
 def offer_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday offer with its item's group."""
     t = Tables(spark, data_dir)
     return ops.offer_item_groups(t.pricing_rule, t.service_item)
 
 
 def posting_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting weekday and Thursday flag of each invoice."""
     return ops.posting_weekday(Tables(spark, data_dir).sales_invoice)
 
 

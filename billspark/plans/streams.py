@@ -14,6 +14,7 @@ from billspark.streaming.common import read_stream
 
 def revenue_summary_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Revenue summary kept current from invoice lines read as a stream."""
     t = Tables(spark, data_dir)
     root = root or new_run_dir(spark, "revenue_summary_stream")
     lines = read_stream(spark, data_dir, "sales_invoice_item", max_files_per_trigger)
@@ -22,6 +23,7 @@ def revenue_summary_stream(spark: SparkSession, data_dir: str, root: str | None
 
 def claim_settlement_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payment status kept current from claim events read as a stream."""
     t = Tables(spark, data_dir)
     root = root or new_run_dir(spark, "claim_settlement_stream")
     events = read_stream(spark, data_dir, "doc_event", max_files_per_trigger)
@@ -31,6 +33,7 @@ def claim_settlement_stream(spark: SparkSession, data_dir: str, root: str | None
 
 def price_list_sync_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Price lists kept in step with customer events read as a stream."""
     t = Tables(spark, data_dir)
     root = root or new_run_dir(spark, "price_list_sync_stream")
     events = read_stream(spark, data_dir, "doc_event", max_files_per_trigger)
@@ -39,6 +42,7 @@ def price_list_sync_stream(spark: SparkSession, data_dir: str, root: str | None
 
 def invoice_numbering_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Names and fiscal numbers drawn as invoices arrive in a stream."""
     root = root or new_run_dir(spark, "invoice_numbering_stream")
     invoices = read_stream(spark, data_dir, "sales_invoice", max_files_per_trigger)
     return jobs.invoice_numbering_stream(spark, invoices, root)
