@@ -20,23 +20,35 @@ from pyspark.sql import functions as F
 
 from billspark.operators.common import month_start, small
 from billspark.operators.ordering import number_rows
+from billspark.sources.layout import MONTH
 
 LINE_AMOUNTS = ("claimed_amount", "authorized_amount", "cobertura", "difference_amount")
 
 
+def _month_bounds(df: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    """Filter the ``posting_month`` partition column, when there is one, to the dates."""
+    if MONTH not in df.columns:
+        return df
+    if from_date is not None:
+        df = df.where(F.col(MONTH) >= F.trunc(F.lit(from_date).cast("date"), "month"))
+    if to_date is not None:
+        df = df.where(F.col(MONTH) <= F.trunc(F.lit(to_date).cast("date"), "month"))
+    return df
+
+
 def revenue_filter(invoices: DataFrame, from_date=None, to_date=None) -> DataFrame:
     """Submitted invoices; the inclusive date range applies only if both ends are given."""
     kept = invoices.where(F.col("docstatus") == 1)
     if from_date is not None and to_date is not None:
-        kept = kept.where(F.col("posting_date").between(F.lit(from_date).cast("date"),
-                                                        F.lit(to_date).cast("date")))
+        kept = _month_bounds(kept, from_date, to_date).where(F.col("posting_date").between(
+            F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
     return kept
 
 
 def commission_filter(invoices: DataFrame, from_date=None, to_date=None,
                       medico=None) -> DataFrame:
     """Submitted invoices; each filter applies on its own."""
-    kept = invoices.where(F.col("docstatus") == 1)
+    kept = _month_bounds(invoices.where(F.col("docstatus") == 1), from_date, to_date)
     if from_date is not None:
         kept = kept.where(F.col("posting_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
@@ -47,9 +59,9 @@ def commission_filter(invoices: DataFrame, from_date=None, to_date=None,
 
 
 def _kept_lines(invoices: DataFrame, lines: DataFrame, invoice_cols, line_cols,
-                item_group=None) -> DataFrame:
+                item_group=None, from_date=None, to_date=None) -> DataFrame:
     inv = invoices.select(F.col("name").alias("parent"), *invoice_cols)
-    ln = lines
+    ln = _month_bounds(lines, from_date, to_date)
     if item_group is not None:
         ln = ln.where(F.col("item_group") == F.lit(item_group))
     ln = ln.select("parent", "idx", *line_cols)
@@ -59,8 +71,10 @@ def _kept_lines(invoices: DataFrame, lines: DataFrame, invoice_cols, line_cols,
 def revenue_detail(invoices: DataFrame, lines: DataFrame, from_date=None, to_date=None,
                    item_group=None) -> DataFrame:
     """One row per kept line: invoice, customer, date, group and the four line amounts."""
+    both = from_date is not None and to_date is not None
     kept = _kept_lines(revenue_filter(invoices, from_date, to_date), lines,
-                       ["customer", "posting_date"], ["item_group", *LINE_AMOUNTS], item_group)
+                       ["customer", "posting_date"], ["item_group", *LINE_AMOUNTS], item_group,
+                       *((from_date, to_date) if both else (None, None)))
     return kept.select(F.col("parent").alias("name"), "customer", "posting_date",
                        "item_group", *LINE_AMOUNTS)
 
@@ -79,8 +93,10 @@ def revenue_summary(invoices: DataFrame, lines: DataFrame, from_date=None, to_da
     Same rows as ``revenue_detail`` regrouped, but only the columns the sums
     need are read and de-duplicated.
     """
+    both = from_date is not None and to_date is not None
     kept = _kept_lines(revenue_filter(invoices, from_date, to_date), lines, [],
-                       ["item_group", *LINE_AMOUNTS], item_group)
+                       ["item_group", *LINE_AMOUNTS], item_group,
+                       *((from_date, to_date) if both else (None, None)))
     return summarize_revenue(kept)
 
 
@@ -109,7 +125,7 @@ def commission_lines(invoices: DataFrame, lines: DataFrame, doctors: DataFrame,
     docs = small(doctors.select(F.col("name").alias("medico"), "referido"))
     inv = inv.select("name", "posting_date", "customer", "medico").join(docs, "medico")
     kept = _kept_lines(inv, lines, ["posting_date", "customer", "medico", "referido"],
-                       ["item_name", "item_group", "amount"], item_group)
+                       ["item_name", "item_group", "amount"], item_group, from_date, to_date)
     comision = (F.col("amount") * F.col("referido") * F.lit(0.01).cast("decimal(2,2)"))
     return kept.select(
         F.col("parent").alias("invoice"), "idx", "posting_date", "customer", "medico",

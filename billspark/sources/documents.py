@@ -34,7 +34,7 @@ def invoice_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame
         .join(pays.withColumnRenamed("parent", "name"), "name", "left")
     empty_items = F.array().cast(ArrayType(schema("sales_invoice_item")))
     empty_pays = F.array().cast(ArrayType(schema("invoice_payment")))
-    doc = F.struct(*[F.col(c) for c in invoices.columns],
+    doc = F.struct(*[F.col(c) for c in schema("sales_invoice").fieldNames()],
                    F.coalesce("items", empty_items).alias("items"),
                    F.coalesce("payments", empty_pays).alias("payments"))
     return heads.select("name", F.to_json(doc, {"ignoreNullFields": "false"}).alias("doc"))

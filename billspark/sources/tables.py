@@ -33,17 +33,41 @@ def scan_table(spark: SparkSession, data_dir: str, table: str, columns=None,
     return df
 
 
+# Layout of each data folder seen in this process.
+_LAYOUTS: dict[str, bool] = {}
+
+
 class Tables:
-    """Lazy accessor: ``Tables(spark, data_dir).sales_invoice``."""
+    """Lazy accessor: ``Tables(spark, data_dir).sales_invoice``.
+
+    A folder written by ``sources.layout.write_by_month`` is recognised: its
+    invoice, line and payment tables are read with their ``posting_month``
+    partition column, which the report filters use for partition pruning.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._by_month = None
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.data_dir, table)
+        return self.read(table)
+
+    def by_month(self) -> bool:
+        """Whether the folder holds the month-partitioned layout (looked up once)."""
+        if self._by_month is None:
+            key = self.data_dir.rstrip("/")
+            if key not in _LAYOUTS:
+                from billspark.sources.layout import MONTH
+                path = table_path(self.data_dir, "sales_invoice")
+                _LAYOUTS[key] = MONTH in self.spark.read.parquet(path).columns
+            self._by_month = _LAYOUTS[key]
+        return self._by_month
 
     def read(self, table: str) -> DataFrame:
+        from billspark.sources.layout import PARTITIONED, read_by_month
+        if table in PARTITIONED and self.by_month():
+            return read_by_month(self.spark, self.data_dir, table)
         return read_table(self.spark, self.data_dir, table)
