@@ -2,6 +2,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from billspark.operators import chains
 from billspark.operators import claims as ops
@@ -152,3 +153,62 @@ def test_claim_run_writes_numbered_claims(spark, sf01):
     assert lines.count() == ok and marks.where("payment_status <> 'PAID'").count() == 0
     listed = billing.where("error IS NULL").agg(F.sum("print_qty")).first()[0]
     assert marks.count() == listed
+
+
+def test_hot_series_is_numbered_gaplessly_across_slices(spark):
+    from pyspark.sql import functions as F
+
+    from billspark.operators.ordering import number_rows
+    rows = [(f"n{i:04d}", i % 97, "HOT" if i % 10 else f"S{i % 3}") for i in range(600)]
+    df = spark.createDataFrame(rows, "name string, seq bigint, series string")
+    got = number_rows(df, ["seq", "name"], group_by=["series"], out="k", slices=7)
+    by_series = {}
+    for name, seq, series in sorted(rows, key=lambda r: (r[1], r[0])):
+        by_series.setdefault(series, []).append(name)
+    expected = {n: i + 1 for names in by_series.values() for i, n in enumerate(names)}
+    assert {r.name: r.k for r in got.collect()} == expected
+
+
+def test_cancellations_set_status_and_latest_reason(spark):
+    inv = spark.createDataFrame([_inv("a"), _inv("b")], INV).withColumn(
+        "tipo_de_anulacion", F.lit(None).cast("string"))
+    requests = spark.createDataFrame(
+        [(1, "a", "01 Deterioro de Factura Pre-Impresa", True, None),
+         (2, "a", "04 Duplicidad de Factura", True, None),
+         (3, "b", "bad", False, "invalid reason")],
+        "seq bigint, docname string, reason string, accepted boolean, error string")
+    got = {r.name: (r.docstatus, r.tipo_de_anulacion)
+           for r in ops.apply_cancellations(inv, requests).collect()}
+    assert got == {"a": (2, "04 Duplicidad de Factura"), "b": (1, None)}
+
+
+def test_claim_lines_are_replaced_and_others_kept(spark):
+    from billspark.sources.schemas import schema
+    inv = spark.createDataFrame([_inv("a", auth=D("10")), _inv("C", tipo="Proveedores")], INV)
+    cols = schema("sales_invoice_item").fieldNames()
+    base = {c: None for c in cols}
+    rows = [dict(base, parent="a", idx=1, item_code="X", amount=D("10")),
+            dict(base, parent="C", idx=1, item_code="Consultas", paid_sales_invoices="a"),
+            dict(base, parent="C", idx=2, item_code="Consultas", paid_sales_invoices="a")]
+    lines = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
+                                  schema("sales_invoice_item"))
+    cust = spark.createDataFrame([("ARS A", "Proveedores", "Authorized Amount")], CUST)
+    consolidated = ops.consolidate_claims(inv, lines, cust)
+    out = ops.replace_claim_lines(lines, consolidated, inv).collect()
+    claim = [r for r in out if r.parent == "C"]
+    assert len(out) == 2 and len(claim) == 1
+    assert (claim[0].amount, claim[0].print_qty, claim[0].paid_sales_invoices) == (
+        D("20"), 2, "a,a")
+
+
+def test_amended_drafts_point_back_and_copy_lines(spark):
+    inv = spark.createDataFrame([_inv("a"), _inv("b")], INV).withColumn(
+        "tipo_de_anulacion", F.lit("02 x"))
+    lines = spark.createDataFrame([("a", 1, None, D("1")), ("a", 1, None, D("1")),
+                                   ("a", 2, None, D("2"))], LINES)
+    amendments = spark.createDataFrame([("a",)], "amended_from string")
+    heads, copied = ops.amended_drafts(inv, lines, amendments)
+    head = heads.collect()
+    assert [(h.name, h.amended_from, h.docstatus, h.tipo_de_anulacion) for h in head] == [
+        ("a-1", "a", 0, "")]
+    assert sorted((r.parent, r.idx) for r in copied.collect()) == [("a-1", 1), ("a-1", 2)]
