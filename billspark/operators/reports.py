@@ -118,6 +118,21 @@ def revenue_summary_with_total(summary: DataFrame) -> DataFrame:
     return groups.unionByName(total)
 
 
+def revenue_detail_with_total(detail: DataFrame) -> DataFrame:
+    """Append the report's total row to revenue detail rows (amounts summed)."""
+    rows = detail.select("name", F.lit(False).alias("is_total"), "customer", "posting_date",
+                         "item_group", *[F.col(c).cast("decimal(38,2)").alias(c)
+                                         for c in LINE_AMOUNTS])
+    total = detail.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in LINE_AMOUNTS],
+    ).where(F.col("_rows") > 0).select(
+        F.lit(None).cast("string").alias("name"), F.lit(True).alias("is_total"),
+        F.lit(None).cast("string").alias("customer"), F.lit(None).cast("date")
+        .alias("posting_date"), F.lit(None).cast("string").alias("item_group"), *LINE_AMOUNTS)
+    return rows.unionByName(total)
+
+
 def commission_lines(invoices: DataFrame, lines: DataFrame, doctors: DataFrame,
                      from_date=None, to_date=None, medico=None, item_group=None) -> DataFrame:
     """Kept lines of submitted invoices with a known doctor, with the commission."""

@@ -37,6 +37,13 @@ def revenue_summary_with_total(spark: SparkSession, data_dir: str, from_date=Non
         revenue_summary(spark, data_dir, from_date, to_date, item_group))
 
 
+def revenue_detail_with_total(spark: SparkSession, data_dir: str, from_date=None,
+                              to_date=None, item_group=None) -> DataFrame:
+    """Revenue detail rows plus the report's total row."""
+    return ops.revenue_detail_with_total(
+        revenue_detail(spark, data_dir, from_date, to_date, item_group))
+
+
 def doctor_commissions(spark: SparkSession, data_dir: str, from_date=None, to_date=None,
                        medico=None, item_group=None) -> DataFrame:
     """Doctor commission report, ordered by date, invoice and line."""
@@ -165,3 +172,18 @@ SELECT as_of, 'this_month' AS period, CAST(date_trunc('month', as_of) AS DATE) A
 UNION ALL
 SELECT as_of, 'month_to_date', CAST(date_trunc('month', as_of) AS DATE), as_of FROM d
 """
+
+# Revenue detail rows with the report's total row.
+REVENUE_DETAIL_WITH_TOTAL_SQL = f"""
+WITH d AS ({REVENUE_DETAIL_SQL})
+SELECT name, false AS is_total, customer, posting_date, item_group,
+       CAST(claimed_amount AS DECIMAL(38,2)) AS claimed_amount,
+       CAST(authorized_amount AS DECIMAL(38,2)) AS authorized_amount,
+       CAST(cobertura AS DECIMAL(38,2)) AS cobertura,
+       CAST(difference_amount AS DECIMAL(38,2)) AS difference_amount FROM d
+UNION ALL
+SELECT NULL, true, NULL, NULL, NULL, CAST(sum(claimed_amount) AS DECIMAL(38,2)),
+       CAST(sum(authorized_amount) AS DECIMAL(38,2)), CAST(sum(cobertura) AS DECIMAL(38,2)),
+       CAST(sum(difference_amount) AS DECIMAL(38,2))
+FROM d HAVING count(*) > 0
+"""

@@ -35,6 +35,11 @@ def test_with_total_matches_sql(spark, sf01):
                      plans.REVENUE_SUMMARY_WITH_TOTAL_SQL)
 
 
+def test_detail_with_total_matches_sql(spark, odd):
+    assert_same_rows(plans.revenue_detail_with_total(spark, odd), odd,
+                     plans.REVENUE_DETAIL_WITH_TOTAL_SQL)
+
+
 def test_commissions_match_sql(spark, sf01):
     assert_same_rows(plans.doctor_commissions(spark, sf01), sf01, plans.DOCTOR_COMMISSIONS_SQL)
 
