@@ -51,6 +51,10 @@ def number_rows(df: DataFrame, order_by, group_by=(), out: str = "rn",
 
     cond = [staged["_slice"] == offsets["_s"]]
     cond += [staged[g].eqNullSafe(offsets[f"_g{i}"]) for i, g in enumerate(group_by)]
+    if not group_by:
+        # One row per slice: a proven bound.  The broadcast join also keeps the
+        # sorted slices in order, so the rows come out ordered by ``out``.
+        offsets = F.broadcast(offsets)
     numbered = staged.join(offsets, on=cond)
     numbered = numbered.select(
         *[staged[c] for c in df.columns],

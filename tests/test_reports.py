@@ -114,3 +114,8 @@ def test_commission_order_is_gapless_under_any_slicing(spark, sf01):
         ranks = got.agg(F.min("rn"), F.max("rn"), F.countDistinct("rn"), F.count("*")).first()
         n = t.count()
         assert tuple(ranks) == (1, n, n, n)
+
+
+def test_commission_rows_come_out_in_order(spark, sf01):
+    ords = [r.ord for r in plans.doctor_commissions(spark, sf01).select("ord").collect()]
+    assert ords == sorted(ords) and ords[0] == 1
