@@ -27,6 +27,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster (hundreds of executors, tables of many TB).
+# Scans are split into 512 MiB input partitions; shuffles start wide and
+# adaptive execution coalesces them to ~256 MiB; skewed join partitions above
+# 1 GiB (and 5x the median) are split; a join side is broadcast at runtime
+# only below 64 MiB of measured data.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "billspark", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
