@@ -212,3 +212,31 @@ def test_amended_drafts_point_back_and_copy_lines(spark):
     assert [(h.name, h.amended_from, h.docstatus, h.tipo_de_anulacion) for h in head] == [
         ("a-1", "a", 0, "")]
     assert sorted((r.parent, r.idx) for r in copied.collect()) == [("a-1", 1), ("a-1", 2)]
+
+
+def test_submit_then_cancel_restores_unpaid(spark):
+    inv = spark.createDataFrame([_inv("a"), _inv("b"), _inv("C", tipo="Proveedores")], INV)
+    lines = spark.createDataFrame([("C", 1, "a,b", None)], LINES)
+    ev = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "Sales Invoice", "C", "submit"),
+         (2, dt.datetime(2024, 1, 2), "Sales Invoice", "C", "cancel")],
+        "seq bigint, event_time timestamp, doctype string, docname string, action string")
+    settled = ops.apply_settlement(inv, ops.settle_claims(inv, lines, ev))
+    got = {r.name: r.payment_status for r in settled.collect()}
+    assert got == {"a": "UNPAID", "b": "UNPAID", "C": "UNPAID"}
+
+
+def test_service_item_and_price_lists_are_idempotent(spark, odd):
+    from billspark.operators import masterdata
+    from billspark.sources.tables import Tables
+    t = Tables(spark, odd)
+    once = ops.ensure_service_item(t.service_item, "Ventas")
+    twice = ops.ensure_service_item(once, "Ventas")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()),
+                                                                  key=str)
+    assert once.where("item_code = 'Consultas'").count() == 1
+    new = masterdata.price_list_provisioning(t.billing_customer, t.item_price)
+    added = t.item_price.unionByName(new.select(
+        F.col("price_list_name").alias("price_list"), F.lit("Consultas").alias("item_code"),
+        "currency", F.lit(None).cast("decimal(18,2)").alias("price_list_rate")))
+    assert masterdata.price_list_provisioning(t.billing_customer, added).count() == 0
