@@ -22,12 +22,14 @@ batch rewrites identical versions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billspark.operators import claims, masterdata, numbering
 from billspark.operators.reports import LINE_AMOUNTS
-from billspark.sources.upsert import upsert_rows
+from billspark.sources.storage import write_version
 from billspark.streaming.common import BatchVersions, KeyedDeltas, run_to_end
 
 SUMMARY_SCHEMA = ("item_group string, qty bigint, claimed_amount decimal(38,2), "
@@ -38,7 +40,11 @@ SUMMARY_SCHEMA = ("item_group string, qty bigint, claimed_amount decimal(38,2),
 def revenue_summary_stream(spark: SparkSession, lines_stream: DataFrame, invoices: DataFrame,
                            root: str) -> DataFrame:
     """Run the streaming revenue summary to the end of the input; return the summary."""
-    submitted = invoices.where(F.col("docstatus") == 1).select(F.col("name").alias("parent"))
+    # The static side is written once per run, so each micro-batch joins a
+    # narrow stored table instead of re-filtering the invoice table.
+    submitted = write_version(
+        invoices.where(F.col("docstatus") == 1).select(F.col("name").alias("parent")),
+        f"{root}/static/submitted-{uuid.uuid4().hex}")
     kept = (lines_stream.select("parent", "idx", "item_group", *LINE_AMOUNTS)
             .join(submitted, "parent").dropDuplicates(["parent", "idx"]))
     summary = kept.groupBy("item_group").agg(
@@ -56,7 +62,10 @@ def claim_settlement_stream(spark: SparkSession, events_stream: DataFrame,
                             invoices: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Run the streaming settlement to the end of the input; return every invoice's status."""
     touched = claims.claim_events_of(events_stream, invoices)
-    entries = claims.reached_entries(invoices, lines)
+    # Which invoices each claim reaches depends only on the static tables:
+    # computed once per run instead of once per micro-batch.
+    entries = write_version(claims.reached_entries(invoices, lines),
+                            f"{root}/static/entries-{uuid.uuid4().hex}")
     hits = touched.join(entries, "claim")
     winners = hits.groupBy(F.col("entry").alias("name")).agg(
         F.max_by(F.struct("status", "seq"), F.struct("event_time", "seq")).alias("w"))
