@@ -125,10 +125,17 @@ def doctor_referral_volume(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("name").alias("parent"), "medico", month_start("posting_date").alias("month"))
     kept = lines.select("parent", "idx", "amount", "discount_percentage").join(inv, "parent") \
         .distinct()
-    return kept.groupBy("medico", "month").agg(
-        F.countDistinct("parent").alias("invoices"), F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").cast("decimal(38,2)").alias("amount"),
-        F.round(F.avg("discount_percentage"), 2).cast("decimal(9,2)").alias("mean_discount"))
+    # Per invoice first (lines are clustered by invoice after the join), then
+    # per doctor and month: no distinct count next to the sums.
+    per_invoice = kept.groupBy("parent", "medico", "month").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount"),
+        F.sum("discount_percentage").alias("_disc"),
+        F.count("discount_percentage").alias("_discounted"))
+    mean = (F.sum("_disc") / F.sum("_discounted")).cast("decimal(13,6)")
+    return per_invoice.groupBy("medico", "month").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("_lines").alias("lines"),
+        F.sum("_amount").cast("decimal(38,2)").alias("amount"),
+        F.round(mean, 2).cast("decimal(9,2)").alias("mean_discount"))
 
 
 def copay_waivers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:

@@ -195,12 +195,16 @@ def revenue_by_insurer_month(invoices: DataFrame, lines: DataFrame) -> DataFrame
                          & (F.col("tipo_de_factura") != F.lit("Proveedores")))
     inv = inv.select("name", F.when(F.col("ars") == "", None).otherwise(F.col("ars")).alias("ars"),
                      month_start("posting_date").alias("month"))
-    kept = _kept_lines(inv, lines, ["ars", "month"],
-                       ["claimed_amount", "authorized_amount", "difference_amount"])
-    return kept.groupBy("ars", "month").agg(
-        F.countDistinct("parent").alias("invoices"),
-        *[F.sum(c).cast("decimal(38,2)").alias(c)
-          for c in ("claimed_amount", "authorized_amount", "difference_amount")])
+    amounts = ("claimed_amount", "authorized_amount", "difference_amount")
+    kept = _kept_lines(inv, lines, ["ars", "month"], list(amounts))
+    # Sum per invoice first (the join already clusters lines by invoice), then
+    # count invoices per insurer and month; a distinct count next to sums
+    # would instead expand every line row before the shuffle.
+    per_invoice = kept.groupBy("parent", "ars", "month").agg(
+        *[F.sum(c).alias(c) for c in amounts])
+    return per_invoice.groupBy("ars", "month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in amounts])
 
 
 def leaf_item_groups(items: DataFrame) -> DataFrame:
