@@ -1,6 +1,7 @@
-"""Plan checks: no Python UDF, no cartesian or nested-loop join, and a single
-partition only for the final step of a global aggregate (after partial
-aggregation) or for the per-slice offsets of gapless numbering."""
+"""Plan checks: no Python UDF, no cartesian or nested-loop join, no row
+expansion for distinct counts, and a single partition only for the final
+step of a global aggregate (after partial aggregation) or for the per-slice
+offsets of gapless numbering."""
 
 import contextlib
 import io as stdio
@@ -25,10 +26,11 @@ JOBS = [reports.revenue_summary, reports.revenue_detail, reports.revenue_summary
         ledger.cheque_register, ledger.journal_account_totals,
         analytics.distinct_patients_approx, analytics.invoice_amount_quantiles,
         analytics.top_items_per_insurer, analytics.unpriced_billed_items,
-        analytics.payment_mode_daily, analytics.copay_waivers]
+        analytics.payment_mode_daily, analytics.copay_waivers,
+        analytics.doctor_referral_volume]
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|CartesianProduct|"
-                       r"BroadcastNestedLoopJoin|PythonUDF")
+                       r"BroadcastNestedLoopJoin|PythonUDF|Expand \[")
 
 
 def _plan(df, mode=None) -> str:
