@@ -61,11 +61,14 @@ def revenue_summary_stream(spark: SparkSession, lines_stream: DataFrame, invoice
 def claim_settlement_stream(spark: SparkSession, events_stream: DataFrame,
                             invoices: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Run the streaming settlement to the end of the input; return every invoice's status."""
-    touched = claims.claim_events_of(events_stream, invoices)
-    # Which invoices each claim reaches depends only on the static tables:
-    # computed once per run instead of once per micro-batch.
+    # The claim headers and the invoices each claim reaches depend only on the
+    # static tables: computed once per run instead of once per micro-batch.
+    heads = write_version(
+        claims.claims(invoices).select("name", "tipo_de_factura", "is_return"),
+        f"{root}/static/claims-{uuid.uuid4().hex}")
     entries = write_version(claims.reached_entries(invoices, lines),
                             f"{root}/static/entries-{uuid.uuid4().hex}")
+    touched = claims.claim_events_of(events_stream, heads)
     hits = touched.join(entries, "claim")
     winners = hits.groupBy(F.col("entry").alias("name")).agg(
         F.max_by(F.struct("status", "seq"), F.struct("event_time", "seq")).alias("w"))
@@ -98,8 +101,6 @@ def price_list_sync_stream(spark: SparkSession, events_stream: DataFrame, prices
     stored = masterdata.existing_price_lists(prices).select(
         F.col("price_list").alias("name"), F.lit(True).alias("_stored"))
     lists = BatchVersions(spark, f"{root}/price_list")
-    columns = "price_list string, provisioned boolean, currency string, selling boolean, " \
-              "enabled boolean, countries array<string>"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = lists.latest_before(batch_id)
