@@ -226,3 +226,24 @@ PATIENT_AGE_SQL = """
 SELECT name, CAST(trunc(date_diff('day', date_of_birth, DATE '2024-12-31') / 365) AS INT) AS edad
 FROM billing_customer
 """
+
+# Users derived from customers: first word and the rest, capitalized; username first_last.
+USER_NORMALIZE_SQL = r"""
+WITH c AS (SELECT name, regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'),
+                                       '\s+', ' ', 'g') AS cn FROM billing_customer),
+u AS (SELECT name, split_part(cn, ' ', 1) AS f,
+             CASE WHEN strpos(cn, ' ') > 0 THEN substr(cn, strpos(cn, ' ') + 1) END AS l
+      FROM c),
+n AS (SELECT name, lower(regexp_replace(coalesce(f, ''), '^\s+|\s+$', '', 'g')) AS fl,
+             lower(regexp_replace(coalesce(l, ''), '^\s+|\s+$', '', 'g')) AS ll FROM u),
+k AS (SELECT name,
+             CASE WHEN regexp_matches(left(fl, 1), '^[a-z]$') THEN upper(left(fl, 1)) || substr(fl, 2)
+                  ELSE fl END AS first_name,
+             CASE WHEN regexp_matches(left(ll, 1), '^[a-z]$') THEN upper(left(ll, 1)) || substr(ll, 2)
+                  ELSE ll END AS last_name
+      FROM n)
+SELECT name, first_name, last_name, '' AS email,
+       regexp_replace(first_name, ' ', '_') || '_' || regexp_replace(last_name, ' ', '_')
+         AS username
+FROM k
+"""

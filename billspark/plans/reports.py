@@ -187,3 +187,8 @@ SELECT NULL, true, NULL, NULL, NULL, CAST(sum(claimed_amount) AS DECIMAL(38,2)),
        CAST(sum(difference_amount) AS DECIMAL(38,2))
 FROM d HAVING count(*) > 0
 """
+
+# Distinct item groups used by service items.
+LEAF_ITEM_GROUPS_SQL = """
+SELECT DISTINCT item_group FROM service_item WHERE item_group IS NOT NULL
+"""
