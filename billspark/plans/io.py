@@ -148,3 +148,19 @@ SELECT cups,
          AS reason
 FROM c
 """
+
+# Row count of every table under the default stamp.
+TABLE_SNAPSHOT_SQL = """
+SELECT 'sales_invoice' AS "table", '2024_12_31_2300' AS snapshot, count(*) AS rows FROM sales_invoice
+UNION ALL SELECT 'sales_invoice_item', '2024_12_31_2300', count(*) FROM sales_invoice_item
+UNION ALL SELECT 'invoice_payment', '2024_12_31_2300', count(*) FROM invoice_payment
+UNION ALL SELECT 'billing_customer', '2024_12_31_2300', count(*) FROM billing_customer
+UNION ALL SELECT 'medico', '2024_12_31_2300', count(*) FROM medico
+UNION ALL SELECT 'service_item', '2024_12_31_2300', count(*) FROM service_item
+UNION ALL SELECT 'item_price', '2024_12_31_2300', count(*) FROM item_price
+UNION ALL SELECT 'pricing_rule', '2024_12_31_2300', count(*) FROM pricing_rule
+UNION ALL SELECT 'doc_event', '2024_12_31_2300', count(*) FROM doc_event
+UNION ALL SELECT 'legacy_invoice', '2024_12_31_2300', count(*) FROM legacy_invoice
+UNION ALL SELECT 'legacy_tariff', '2024_12_31_2300', count(*) FROM legacy_tariff
+UNION ALL SELECT 'cheque_entry', '2024_12_31_2300', count(*) FROM cheque_entry
+"""

@@ -46,3 +46,18 @@ def invoice_numbering_stream(spark: SparkSession, data_dir: str, root: str | Non
     root = root or new_run_dir(spark, "invoice_numbering_stream")
     invoices = read_stream(spark, data_dir, "sales_invoice", max_files_per_trigger)
     return jobs.invoice_numbering_stream(spark, invoices, root)
+
+
+# Price lists after all customer events: stored lists minus deleted names plus inserted insurers.
+PRICE_LIST_SYNC_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT seq, event_time, docname, action, customer_group FROM doc_event
+           WHERE doctype = 'Customer'),
+l AS (SELECT docname, arg_max(action, (event_time, seq)) AS action,
+             arg_max(customer_group, (event_time, seq)) AS grp FROM e GROUP BY docname),
+s AS (SELECT DISTINCT price_list FROM item_price)
+SELECT price_list, false AS provisioned FROM s
+WHERE price_list NOT IN (SELECT docname FROM l WHERE action = 'delete')
+UNION ALL
+SELECT docname, true FROM l
+WHERE action = 'insert' AND grp = 'Proveedores' AND docname NOT IN (SELECT price_list FROM s)
+"""

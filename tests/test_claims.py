@@ -124,6 +124,11 @@ def test_amendment_chains_match_brute_force(spark):
     assert got == _brute_chains(rows)
 
 
+def test_amendment_chains_match_sql(spark, odd):
+    assert_same_rows(plans.amendment_chain_resolution(spark, odd), odd,
+                     plans.AMENDMENT_CHAIN_RESOLUTION_SQL)
+
+
 def test_amendment_chains_on_tables(spark, odd):
     rows = [(r.name, r.amended_from) for r in
             spark.read.parquet(f"{odd}/sales_invoice.parquet").select("name", "amended_from")

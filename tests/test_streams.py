@@ -86,6 +86,12 @@ def test_numbering_stream_is_gapless_across_batches(spark, sf01):
         assert (row.lo, row.hi, row.d) == (1, row.n, row.n)
 
 
+def test_price_list_stream_matches_sql(spark, odd):
+    from sqlcheck import assert_same_rows
+    assert_same_rows(streams.price_list_sync_stream(spark, odd), odd,
+                     streams.PRICE_LIST_SYNC_STREAM_SQL)
+
+
 def test_registered_streams_run_on_tables(spark, sf001):
     assert streams.revenue_summary_stream(spark, sf001).count() > 0
     assert masterdata.price_list_removal(spark, sf001).count() > 0
