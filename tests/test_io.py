@@ -117,3 +117,24 @@ def test_group_change_clears_patient_fields(spark):
     assert (got["c1"].customer_group, got["c1"].nss, got["c1"].edad, got["c1"].tipo_rnc,
             got["c1"].naming_series) == ("Proveedores", None, None, "1", "PROV-")
     assert (got["c2"].nss, got["c2"].edad) == ("2", 40)
+
+
+def test_work_dir_follows_session_checkpoint_dir_and_writes_never_overwrite(spark):
+    import pytest as _pytest
+
+    from billspark.sources.storage import new_run_dir, work_dir, write_version
+    root = work_dir(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    run = new_run_dir(spark, "probe")
+    assert run.startswith(root + "/probe/run-") and run != new_run_dir(spark, "probe")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert write_version(df, f"{run}/t").count() == 1
+    with _pytest.raises(Exception):
+        write_version(df, f"{run}/t")
+
+
+def test_scan_table_projects_and_filters(spark, odd):
+    from billspark.sources.tables import scan_table
+    df = scan_table(spark, odd, "sales_invoice", ["name", "docstatus"], F.col("docstatus") == 1)
+    assert df.columns == ["name", "docstatus"]
+    assert {r.docstatus for r in df.collect()} == {1}
