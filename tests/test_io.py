@@ -124,7 +124,8 @@ def test_work_dir_follows_session_checkpoint_dir_and_writes_never_overwrite(spar
 
     from billspark.sources.storage import new_run_dir, work_dir, write_version
     root = work_dir(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
     run = new_run_dir(spark, "probe")
     assert run.startswith(root + "/probe/run-") and run != new_run_dir(spark, "probe")
     df = spark.createDataFrame([(1,)], "x int")
