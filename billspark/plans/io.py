@@ -70,10 +70,14 @@ def invoice_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_document_import(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Parse JSON lines documents at ``path``; writes headers, lines, payments, rejects."""
-    parsed = documents.read_documents(spark, path)
-    headers, lines, payments, rejects = documents.split_documents(parsed)
+    """Parse JSON lines documents at ``path``; writes headers, lines, payments, rejects.
+
+    The documents are parsed once into a stored nested table; the four
+    outputs are split from it.
+    """
     run = new_run_dir(spark, "invoice_document_import")
+    parsed = write_version(documents.read_documents(spark, path), f"{run}/parsed")
+    headers, lines, payments, rejects = documents.split_documents(parsed)
     return {
         "sales_invoice": write_version(headers, f"{run}/sales_invoice"),
         "sales_invoice_item": write_version(lines, f"{run}/sales_invoice_item"),
