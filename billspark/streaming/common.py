@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from billspark.sources.layout import MONTH, PARTITIONED
 from billspark.sources.schemas import schema
+from billspark.sources.tables import Tables, table_path
 
 
 def stream_source(data_dir: str, table: str) -> str:
@@ -29,10 +31,21 @@ def stream_source(data_dir: str, table: str) -> str:
 
 def read_stream(spark: SparkSession, data_dir: str, table: str,
                 max_files_per_trigger: int | None = None, path: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema(table))
+    """A table as a file stream with its declared schema.
+
+    In a month-partitioned folder the table's folder is read directly and its
+    partition column is declared too, as the file source needs every
+    partition column in the schema.
+    """
+    declared = schema(table)
+    source = path or stream_source(data_dir, table)
+    if table in PARTITIONED and Tables(spark, data_dir).by_month():
+        declared = declared.add(MONTH, "date")
+        source = path or table_path(data_dir, table)
+    reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path or stream_source(data_dir, table))
+    return reader.parquet(source)
 
 
 class BatchVersions:

@@ -40,3 +40,11 @@ def test_date_range_prunes_month_partitions(spark, laid_out):
         reports.revenue_summary(spark, laid_out, "2023-03-10", "2023-05-20").explain("formatted")
     plan = out.getvalue()
     assert plan.count("PartitionFilters: [isnotnull(posting_month") == 2, plan
+
+
+def test_streams_run_on_the_month_layout(spark, laid_out):
+    from billspark.plans import streams
+    assert _rows(streams.revenue_summary_stream(spark, laid_out)) == _rows(
+        reports.revenue_summary(spark, laid_out))
+    numbered = streams.invoice_numbering_stream(spark, laid_out)
+    assert numbered.count() == spark.read.parquet(f"{laid_out}/sales_invoice.parquet").count()
