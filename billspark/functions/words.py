@@ -48,18 +48,26 @@ def _apocope(words: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, "VEINTIUNO$", "VEINTIÚN"), "UNO$", "UN")
 
 
-def number_words(c) -> Column:
-    """Spanish words for a non-negative integer below one trillion."""
-    n = (F.col(c) if isinstance(c, str) else c).cast("bigint")
-    millions = F.floor(n / 1_000_000) % 1_000_000
-    thousands = F.floor(n / 1000) % 1000
+def _below_million(n: Column) -> Column:
+    """Words of 1..999,999 (empty for 0)."""
+    thousands = F.floor(n / 1000)
     units = n % 1000
-    million_part = (F.when(millions == 1, F.lit("UN MILLÓN"))
-                    .when(millions > 1, F.concat(_apocope(_below_thousand(millions)),
-                                                 F.lit(" MILLONES"))))
     thousand_part = (F.when(thousands == 1, F.lit("MIL"))
                      .when(thousands > 1, F.concat(_apocope(_below_thousand(thousands)),
                                                    F.lit(" MIL"))))
     unit_part = F.when(units > 0, _below_thousand(units))
-    words = F.concat_ws(" ", million_part, thousand_part, unit_part)
-    return F.when(n.isNull(), F.lit(None)).when(n == 0, F.lit("CERO")).otherwise(words)
+    return F.concat_ws(" ", thousand_part, unit_part)
+
+
+def number_words(c) -> Column:
+    """Spanish words for an integer from 0 to 10^12 - 1 (NULL outside that range)."""
+    n = (F.col(c) if isinstance(c, str) else c).cast("bigint")
+    millions = F.floor(n / 1_000_000)
+    rest = n % 1_000_000
+    million_part = (F.when(millions == 1, F.lit("UN MILLÓN"))
+                    .when(millions > 1, F.concat(_apocope(_below_million(millions)),
+                                                 F.lit(" MILLONES"))))
+    rest_part = F.when(rest > 0, _below_million(rest))
+    words = F.concat_ws(" ", million_part, rest_part)
+    return (F.when(n.isNull() | (n < 0) | (n >= 10 ** 12), F.lit(None).cast("string"))
+            .when(n == 0, F.lit("CERO")).otherwise(words))

@@ -70,10 +70,12 @@ def test_customer_search_is_ordered_words_ignoring_case_and_accents(spark):
 
 def test_number_words(spark):
     df = spark.createDataFrame([(n,) for n in (0, 1, 21, 100, 101, 1250, 21000, 1000000,
-                                               2_500_001)], "n long")
+                                               2_500_001, 21_000_000, 1_000_000_000,
+                                               101_000_000_016, 10 ** 12)], "n long")
     got = [r[0] for r in df.select(number_words("n")).collect()]
     assert got == ["CERO", "UNO", "VEINTIUNO", "CIEN", "CIENTO UNO", "MIL DOSCIENTOS CINCUENTA",
-                   "VEINTIÚN MIL", "UN MILLÓN", "DOS MILLONES QUINIENTOS MIL UNO"]
+                   "VEINTIÚN MIL", "UN MILLÓN", "DOS MILLONES QUINIENTOS MIL UNO",
+                   "VEINTIÚN MILLONES", "MIL MILLONES", "CIENTO UN MIL MILLONES DIECISÉIS", None]
 
 
 def test_cheque_register_and_labels(spark):
