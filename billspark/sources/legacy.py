@@ -20,8 +20,14 @@ def _set(a: str, b: str):
     return F.when(F.col(a).isNotNull() & (F.col(a) != ""), F.col(a)).otherwise(F.col(b))
 
 
-def _money(c: str):
-    return F.round(F.col(c), 2).cast("decimal(18,2)")
+def _money(col):
+    """A double from the old extracts as money, rounded half up to cents.
+
+    ``try_cast`` turns a value too large for the money type into NULL rather
+    than failing the import.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c, 2).try_cast("decimal(18,2)")
 
 
 def legacy_invoice_import(raw: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def legacy_invoice_import(raw: DataFrame) -> DataFrame:
         _set("customer", "paciente").alias("customer"), "ars", "servicio",
         ncf.alias("ncf"), F.col("factura").alias("claim"),
         _money("reclamado").alias("reclamado"), _money("autorizado").alias("autorizado"),
-        F.round(F.coalesce("pagado", "diferencia"), 2).cast("decimal(18,2)").alias("diferencia"))
+        _money(F.coalesce("pagado", "diferencia")).alias("diferencia"))
     blank = F.col("ncf").isNull() | (F.col("ncf") == "")
     numbers = typed.where(~blank).groupBy("ncf").agg(F.count(F.lit(1)).alias("_rows")) \
         .where(F.col("_rows") > 1).select("ncf", F.lit(True).alias("_repeated"))
