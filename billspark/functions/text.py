@@ -26,6 +26,7 @@ def strip_ws(c) -> Column:
 
 
 def fold_accents(c) -> Column:
+    """Replace accented letters by their plain letters."""
     return F.translate(_col(c), ACCENTED, PLAIN)
 
 
@@ -76,6 +77,7 @@ def capitalize_name(c) -> Column:
 
 
 def first_space_to_underscore(c) -> Column:
+    """Turn only the first space into an underscore."""
     return F.regexp_replace(_col(c), r"(?s)^(.*?) ", "$1_")
 
 

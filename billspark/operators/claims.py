@@ -90,6 +90,7 @@ def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool
 
 
 def claims(invoices: DataFrame) -> DataFrame:
+    """Invoices that are insurer claims (type Proveedores)."""
     return invoices.where(F.col("tipo_de_factura") == CLAIM_TYPE)
 
 

@@ -38,16 +38,19 @@ def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 
 
 def is_empty(col) -> Column:
+    """NULL or the empty string."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | (c == F.lit(""))
 
 
 def not_empty(col) -> Column:
+    """Neither NULL nor the empty string."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & (c != F.lit(""))
 
 
 def month_start(col) -> Column:
+    """First day of the month of a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
 

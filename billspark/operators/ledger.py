@@ -14,6 +14,7 @@ def account_label(c) -> F.Column:
 
 
 def account_rows(entries: DataFrame) -> DataFrame:
+    """One row per account line of each journal entry."""
     return entries.select("name", F.explode("accounts").alias("a")).select(
         "name", F.col("a.account").alias("account"),
         F.col("a.debit_in_account_currency").alias("debit"),

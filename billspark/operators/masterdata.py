@@ -84,6 +84,7 @@ def item_price_search(prices: DataFrame, txt: str | None = "", ars: str | None =
 # --- eligibility and defaults -------------------------------------------------------------
 
 def required_group(tipo) -> F.Column:
+    """Customer group an invoice type requires."""
     return (F.when(tipo == "Proveedores", F.lit("Proveedores"))
             .when(tipo == "Alquiler", F.lit("Alquiler")).otherwise(F.lit("Clientes")))
 
@@ -156,6 +157,7 @@ def refresh_patient_info(invoices: DataFrame, customers: DataFrame) -> DataFrame
 # --- price lists --------------------------------------------------------------------------
 
 def existing_price_lists(prices: DataFrame) -> DataFrame:
+    """Distinct price lists that have prices."""
     return prices.select("price_list").distinct()
 
 
@@ -216,14 +218,17 @@ def sync_price_lists(events: DataFrame, prices: DataFrame) -> DataFrame:
 # --- normalization ------------------------------------------------------------------------
 
 def tax_id_format(customers: DataFrame) -> DataFrame:
+    """Customers with masked tax ids."""
     return customers.select("name", text.format_tax_id("tax_id").alias("tax_id"))
 
 
 def phone_format(doctors: DataFrame) -> DataFrame:
+    """Doctors with masked phone numbers."""
     return doctors.select("name", text.format_phone("telefono").alias("telefono"))
 
 
 def name_normalize(customers: DataFrame) -> DataFrame:
+    """Customers with trimmed, upper-cased names."""
     return customers.select("name", text.normalize_name("customer_name").alias("customer_name"))
 
 
@@ -263,6 +268,7 @@ def customer_users(customers: DataFrame) -> DataFrame:
 
 
 def user_normalize(customers: DataFrame) -> DataFrame:
+    """Normalized user records derived from customers."""
     users = normalize_users(customer_users(customers))
     return users.select("name", F.col("first_name_norm").alias("first_name"),
                         F.col("last_name_norm").alias("last_name"),
