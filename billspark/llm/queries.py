@@ -7,11 +7,13 @@ per document (or vector).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billspark.llm import (decontaminate, embeddings, language, lines, quality, sharding,
-                           simhash)
+from billspark.llm import (decontaminate, embeddings, language, licenses, lines, ngram_model,
+                           quality, sentencepieces, sharding, simhash)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +81,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32",
                          F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, by a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    found = ngram_model.score(docs, docs.where(~held_out))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives back its text.
+
+    ``model_path`` is a SentencePiece model; by default ``piece_bpe_32k.model``
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = sentencepieces.decode(sentencepieces.encode(docs, path), path)
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document: one row per document and licence found."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"), licenses.notices(spark))
+    return found.withColumnRenamed("id", "doc_id")
