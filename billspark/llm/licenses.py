@@ -49,31 +49,34 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of a text's shingles in order; empty below five words and for null."""
+    """Hashes of a text's shingles in order; null below five words and for null."""
     words = F.array_remove(F.split(F.lower(text), r"[^a-z0-9\x{80}-\x{10FFFF}]+"), "")
     hashed = F.transform(F.array(words), lambda w: F.when(F.size(w) >= SHINGLE, F.transform(
         F.sequence(F.lit(0), F.size(w) - SHINGLE),
         lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))))
-    return F.coalesce(F.get(hashed, F.lit(0)), F.array().cast("array<bigint>"))
+    return F.get(hashed, F.lit(0))
 
 
-def windows(hashed: str, stride: int) -> Column:
-    """Begin and shingles of each window; the last ones may be shorter and repeat their first."""
-    first = lambda i: [F.coalesce(F.get(hashed, i + k), F.get(hashed, i)).alias(f"s{k}")
-                       for k in range(WINDOW)]
-    return F.when(F.size(hashed) > 0, F.transform(
-        F.sequence(F.lit(0), F.size(hashed) - 1, F.lit(stride)),
-        lambda i: F.struct(i.alias("begin"), *first(i))))
+def windows(texts: DataFrame, stride: int) -> DataFrame:
+    """Each window of the texts' shingles ``all``: its ``begin`` and shingles ``s0``, ``s1``, ...
+
+    At a text's end, where there are fewer, the first one takes their place.
+    """
+    begins = texts.withColumn("begin", F.explode(
+        F.sequence(F.lit(0), F.size("all") - 1, F.lit(stride))))
+    first = F.get("all", F.col("begin"))
+    return begins.select("*", *[F.coalesce(F.get("all", F.col("begin") + k), first).alias(f"s{k}")
+                                for k in range(WINDOW)])
 
 
-def bands(window: str) -> Column:
+def bands() -> Column:
     """The MinHash of a window in each band, with the band's number in the last four bits.
 
     A band orders hashes by their difference from a number of its own.
     """
     masks = [(0x9E3779B97F4A7C15 * (2 * band + 1)) % (1 << 63) for band in range(BANDS)]
     return F.array(*[
-        F.least(*[F.col(f"{window}.s{k}").bitwiseXOR(F.lit(mask)) for k in range(WINDOW)])
+        F.least(*[F.col(f"s{k}").bitwiseXOR(F.lit(mask)) for k in range(WINDOW)])
         .bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.lit(band)) for band, mask in enumerate(masks)])
 
 
@@ -87,12 +90,12 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     shorter than five words hold nothing, and such notices are never found.
     Rows that share an id are taken together.
     """
-    known = templates.select("license", shingles(F.col("notice")).alias("all"))
-    known = (known.select("license", F.array_distinct("all").alias("wanted"), F.explode(windows("all", 1)).alias("w"))
-             .select("license", "wanted", F.explode(bands("w")).alias("band")).distinct())
+    known = templates.select("license", shingles(F.col("notice")).alias("all")).where("all is not null")
+    known = known.withColumn("wanted", F.array_distinct("all"))
+    known = windows(known, 1).select("license", "wanted", F.explode(bands()).alias("band")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col)).alias("all"))
-    seen = (texts.select("id", "all", F.explode(windows("all", STRIDE)).alias("w"))
-            .select("id", "all", F.col("w.begin").alias("begin"), F.explode(bands("w")).alias("band")))
+    seen = (windows(texts.where("all is not null"), STRIDE)
+            .select("id", "all", "begin", F.explode(bands()).alias("band")))
     size = templates.agg(F.sum(F.octet_length("notice"))).first()[0] or 0
     known = F.broadcast(known) if size <= BROADCAST_BYTES else known
     near = F.slice("all", F.greatest(F.lit(1), F.col("begin") + 1 - F.size("wanted")),
