@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billspark.llm import elias_fano
-from billspark.llm.rows import utf8
+from billspark.llm.rows import pieces, utf8
 from billspark.sources.storage import cut_lineage, new_run_dir
 
 WORD_SHARE = 2.0 ** -22  # words more frequent than this have a number
@@ -45,8 +45,9 @@ NGRAM_SHARE = 2.0 ** -18  # words and n-grams more frequent than this are in the
 _BITS = 18  # of a word's number within an n-gram
 _DISCOUNT = 0.75
 _STEP = 1 / 4096  # of the stored logarithms
-_CHUNK = 1 << 22  # tokens counted at once
-_KEPT_WORDS = 500_000  # different words counted before they are passed on
+_CHUNK = 1 << 22  # n-grams counted at once
+_PART = 1 << 21  # bytes of text numbered at once
+_KEPT_WORDS = 300_000  # different words counted before they are passed on
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -124,18 +125,19 @@ class NgramModel:
         place[ask] = np.where((at >= begin[group]) & (at < end[group]), at, -1)[back]
         return place
 
-    def contexts(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For each level, the place of each token's context in the level above, or -1.
+    def places(self, ids: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Each token's context in the level above, and its place after it, by levels.
 
-        The first of ``ids`` has no context, and none reaches into another text.
+        -1 stands for none.  The first token has no context, and none reaches
+        into another text.  The last context belongs to the level not yet there.
         """
         before = np.concatenate(([0], ids[:-1]))
-        found = [np.where(before <= self.in_trie, before - 1, -1)]
+        contexts, places = [np.where(before <= self.in_trie, before - 1, -1)], []
         for level in range(len(self._levels)):
-            place = self._find(level, found[level], ids)
-            place = np.concatenate(([-1], place[:-1]))
-            found.append(np.where(before == self.end, -1, place))
-        return found
+            places.append(self._find(level, contexts[level], ids))
+            context = np.concatenate(([-1], places[level][:-1]))
+            contexts.append(np.where(before == self.end, -1, context))
+        return contexts, places
 
     def log_word(self, count: np.ndarray) -> np.ndarray:
         """log10 probability of words by their counts, whatever the context."""
@@ -148,9 +150,7 @@ class NgramModel:
         words; the probability of the word itself is to be added.
         """
         log = np.where(ids > 0, self.log_word(self.counts[np.maximum(ids, 1) - 1]), 0.0)
-        for level, context in enumerate(self.contexts(ids)[:len(self._levels)]):
-            _, _, logs, rests = self._levels[level]
-            place = self._find(level, context, ids)
+        for (_, _, logs, rests), context, place in zip(self._levels, *self.places(ids)):
             log = np.where(context >= 0, log - _STEP * rests[np.maximum(context, 0)], log)
             if len(logs):
                 log = np.where(place >= 0, -_STEP * logs[np.maximum(place, 0)], log)
@@ -198,6 +198,15 @@ def _store(docs: DataFrame, arrays: dict[str, np.ndarray]) -> str:
     return name
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The columns of the batches, cut into parts of about ``_PART`` bytes of text."""
+    for batch in batches:
+        texts = utf8(batch)
+        for part in pieces([len(text or b"") for text in texts], _PART):
+            rows = batch.slice(part.start, part.stop - part.start)
+            yield dict(zip(rows.schema.names, rows.columns)) | {"text": texts[part]}
+
+
 def _count_ngrams(texts: DataFrame, file: str, level: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """N-grams more frequent than ``least``: context and word in one number, and their counts."""
 
@@ -210,9 +219,9 @@ def _count_ngrams(texts: DataFrame, file: str, level: int, least: float) -> tupl
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
 
-        for batch in batches:
-            ids = model.number([tokens(text) for text in utf8(batch)])
-            context = model.contexts(ids)[level]
+        for texts in _parts(batches):
+            ids = model.number([tokens(text) for text in texts["text"]])
+            context = model.places(ids)[0][level]
             good = np.flatnonzero((context >= 0) & (ids > 0) & (ids <= model.in_trie))
             held.append(context[good] << _BITS | ids[good] - 1)
             size += len(good)
@@ -273,8 +282,8 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = NgramModel(SparkFiles.get(file))
-        for batch in batches:
-            split = [tokens(text) for text in utf8(batch)]
+        for part in _parts(batches):
+            split = [tokens(text) for text in part["text"]]
             ids = model.number(split)
             sizes = np.array([len(words) + 1 for words in split])
             starts = np.cumsum(sizes) - sizes
@@ -290,7 +299,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
             rare = pa.StructArray.from_arrays(
                 [pa.array(rare, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(np.add.reduceat((ids > 0).astype(np.int64), starts)),
+                [part["id"], pa.array(sizes), pa.array(np.add.reduceat((ids > 0).astype(np.int64), starts)),
                  pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(log, starts)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
                 ["id", "n_tokens", "n_known", "base", "log", "rare"])
