@@ -4,6 +4,8 @@ they run inside generated code with no Python per row."""
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,22 @@ from pyspark.sql import functions as F
 # space separators and the byte-order mark.
 _WS = r"[\s\p{Z}\x{FEFF}]"
 
-# Accented letters and the plain letters they fold to, position by position.
-ACCENTED = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝáàâäãåéèêëíìîïóòôöõúùûüñçýÿ"
-PLAIN = "AAAAAAEEEEIIIIOOOOOUUUUNCYaaaaaaeeeeiiiiooooouuuuncyy"
+# Combining accents, which are dropped.
+_MARKS = "".join(map(chr, range(0x300, 0x370)))
+
+
+def _folding() -> tuple[str, str]:
+    """Every letter made of a base letter and accents, and the base letters, position by position."""
+    accented, plain = [], []
+    for char in map(chr, range(0xC0, 0x2000)):
+        base, *marks = unicodedata.normalize("NFD", char)
+        if marks and all(mark in _MARKS for mark in marks):
+            accented.append(char)
+            plain.append(base)
+    return "".join(accented), "".join(plain)
+
+
+ACCENTED, PLAIN = _folding()
 
 
 def _col(c) -> Column:
@@ -26,18 +41,18 @@ def strip_ws(c) -> Column:
 
 
 def fold_accents(c) -> Column:
-    """Replace accented letters by their plain letters."""
-    return F.translate(_col(c), ACCENTED, PLAIN)
+    """Replace accented letters by their plain letters, combining accents included."""
+    return F.translate(_col(c), ACCENTED + _MARKS, PLAIN)
 
 
 def fold_text(text: str) -> str:
     """The same accent folding for Python strings (used on search input)."""
-    return text.translate(str.maketrans(ACCENTED, PLAIN))
+    return text.translate(str.maketrans(ACCENTED, PLAIN, _MARKS))
 
 
 def format_tax_id(c) -> Column:
     """Strip white space and dashes; mask 11 characters as XXX-XXXXXXX-X and 9 as X-XX-XXXXX-X."""
-    s = F.regexp_replace(strip_ws(c), "-", "")
+    s = strip_ws(F.regexp_replace(_col(c), "-", ""))
     eleven = F.concat_ws("-", F.substring(s, 1, 3), F.substring(s, 4, 7), F.substring(s, 11, 1))
     nine = F.concat_ws("-", F.substring(s, 1, 1), F.substring(s, 2, 2), F.substring(s, 4, 5),
                        F.substring(s, 9, 1))

@@ -59,15 +59,24 @@ def _below_million(n: Column) -> Column:
     return F.concat_ws(" ", thousand_part, unit_part)
 
 
+def _div(n: Column, by: int) -> Column:
+    """Whole quotient of a non-negative bigint, exact also where a double is not."""
+    return ((n - n % by) / by).cast("bigint")
+
+
 def number_words(c) -> Column:
-    """Spanish words for an integer from 0 to 10^12 - 1 (NULL outside that range)."""
+    """Spanish words for an integer from 0 to 10^18 - 1 (NULL outside that range)."""
     n = (F.col(c) if isinstance(c, str) else c).cast("bigint")
-    millions = F.floor(n / 1_000_000)
+    billions = _div(n, 10 ** 12)
+    millions = _div(n, 10 ** 6) % 1_000_000
     rest = n % 1_000_000
+    billion_part = (F.when(billions == 1, F.lit("UN BILLÓN"))
+                    .when(billions > 1, F.concat(_apocope(_below_million(billions)),
+                                                 F.lit(" BILLONES"))))
     million_part = (F.when(millions == 1, F.lit("UN MILLÓN"))
                     .when(millions > 1, F.concat(_apocope(_below_million(millions)),
                                                  F.lit(" MILLONES"))))
     rest_part = F.when(rest > 0, _below_million(rest))
-    words = F.concat_ws(" ", million_part, rest_part)
-    return (F.when(n.isNull() | (n < 0) | (n >= 10 ** 12), F.lit(None).cast("string"))
+    words = F.concat_ws(" ", billion_part, million_part, rest_part)
+    return (F.when(n.isNull() | (n < 0) | (n >= 10 ** 18), F.lit(None).cast("string"))
             .when(n == 0, F.lit("CERO")).otherwise(words))

@@ -2,7 +2,7 @@
 patients, amount quantiles, top items per insurer, unpriced billed items,
 daily cash close and the usual coverage read from the old extracts.
 
-Approximate aggregates (HyperLogLog++ distinct counts, percentile sketches)
+Approximate aggregates (HyperLogLog distinct counts, percentile sketches)
 merge partial states, so a hot insurer or item group never gathers raw rows
 on one task; top-k per insurer is a ranked window with a row filter, which
 Spark runs as a per-task partial limit before the shuffle.
@@ -19,36 +19,18 @@ from billspark.operators.pricing import choose_price_list
 PRIVATE_PATIENT = "PACIENTE PRIVADO"
 
 
-EXACT_BELOW = 10_000
-
-
-def distinct_patients_approx(invoices: DataFrame, rsd: float = 0.01,
-                             exact_below: int = EXACT_BELOW) -> DataFrame:
+def distinct_patients_approx(invoices: DataFrame, precision: int = 16) -> DataFrame:
     """Estimated distinct patients per insurer and month on submitted insured invoices.
 
-    A HyperLogLog++ sketch (relative standard error ``rsd``) estimates every
-    group; a 5% bound is then five standard errors for large groups.  Small
-    groups are where a single register collision already costs more than 5%,
-    so groups estimated below ``exact_below`` are counted exactly: their rows
-    are selected with a broadcast semi-join and de-duplicated by
-    (ars, month, customer), which bounds that extra work.
+    One HyperLogLog sketch of 2^``precision`` registers per group; it is exact
+    for small groups and off by about 0.4% for large ones.
     """
     inv = invoices.where((F.col("docstatus") == 1)
                          & F.col("tipo_de_factura").isin("Clientes Seguros", "Servimerd"))
-    keyed = inv.select(F.when(F.col("ars") == "", None).otherwise(F.col("ars")).alias("ars"),
-                       month_start("posting_date").alias("month"), "customer")
-    keys = ["ars", "month"]
-    estimate = keyed.groupBy(*keys).agg(
-        F.approx_count_distinct("customer", rsd).alias("_estimate"))
-    few = estimate.where(F.col("_estimate") < exact_below).select(*keys)
-    exact = (keyed.join(F.broadcast(few), [keyed[k].eqNullSafe(few[k]) for k in keys],
-                        "left_semi")
-             .select(*keys, "customer").distinct()
-             .groupBy(*keys).agg(F.count("customer").alias("_exact")))
-    out = estimate.join(exact, [estimate[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return out.select(*[estimate[k] for k in keys],
-                      F.coalesce(exact["_exact"], estimate["_estimate"]).cast("double")
-                      .alias("patients"))
+    return inv.groupBy(F.when(F.col("ars") == "", None).otherwise(F.col("ars")).alias("ars"),
+                       month_start("posting_date").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", F.lit(precision))).cast("double")
+        .alias("patients"))
 
 
 def invoice_amount_quantiles(invoices: DataFrame, lines: DataFrame,

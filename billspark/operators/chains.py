@@ -24,7 +24,7 @@ from billspark.operators.common import not_empty
 from billspark.sources.storage import cut_lineage
 
 
-def resolve_amendment_chains(invoices: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_amendment_chains(invoices: DataFrame) -> DataFrame:
     """One row per invoice: name, root and depth (NULL for cycles)."""
     nodes = invoices.select("name", "amended_from")
     names = nodes.select(F.col("name").alias("amended_from"))
@@ -42,9 +42,7 @@ def resolve_amendment_chains(invoices: DataFrame, max_rounds: int = 64) -> DataF
     resolved = [done]
     jump = edges  # pointer table for the current round: name -> 2^k links ahead (or root)
     remaining = todo.count()
-    rounds = 0
-    while remaining > 0 and rounds < max_rounds:
-        rounds += 1
+    while remaining > 0:
         step = jump.select(F.col("name").alias("ptr"), F.col("ptr").alias("next"),
                            F.col("depth").alias("step"))
         moved = todo.join(step, "ptr", "left").select(

@@ -14,7 +14,7 @@ else is joins and aggregations keyed by claim or by invoice name:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billspark.operators.common import distinct_lines, is_empty, month_start, small
@@ -61,13 +61,8 @@ def payer_keys():
 
 
 def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool = False,
-                     from_date=None, to_date=None, page_size: int | None = None) -> DataFrame:
-    """(payer, invoice) pairs a payer can be billed for, for every payer at once.
-
-    ``page_size`` keeps only each payer's first invoices by posting date and
-    name, the way a selection dialog pages them; by default every candidate
-    is returned.
-    """
+                     from_date=None, to_date=None) -> DataFrame:
+    """(payer, invoice) pairs a payer can be billed for, for every payer at once."""
     status = "PAID" if is_return else "UNPAID"
     inv = invoices.where(
         (F.col("docstatus") == 1) & (F.col("customer_group") == "Clientes")
@@ -80,13 +75,8 @@ def claim_candidates(invoices: DataFrame, customers: DataFrame, is_return: bool
     keyed = inv.select("name", "posting_date", "customer", "monto_autorizado", "diferencia",
                        F.explode(payer_keys()).alias("payer"))
     who = small(payers(customers).select("payer").distinct())
-    out = keyed.join(who, "payer").select(
+    return keyed.join(who, "payer").select(
         "payer", "name", "posting_date", "customer", "monto_autorizado", "diferencia")
-    if page_size is not None:
-        order = Window.partitionBy("payer").orderBy("posting_date", "name")
-        out = out.withColumn("_rank", F.row_number().over(order)).where(
-            F.col("_rank") <= page_size).drop("_rank")
-    return out
 
 
 def claims(invoices: DataFrame) -> DataFrame:
@@ -159,12 +149,14 @@ def consolidate_claims(invoices: DataFrame, lines: DataFrame, customers: DataFra
         error.alias("error"))
 
 
-def replace_claim_lines(lines: DataFrame, consolidated: DataFrame,
-                        invoices: DataFrame) -> DataFrame:
-    """Line table with every claim's lines replaced by its consolidated line."""
-    claim_names = claims(invoices).select(F.col("name").alias("parent"))
-    kept = lines.join(claim_names, "parent", "left_anti")
-    new = consolidated.where(F.col("error").isNull()).select(
+def replace_claim_lines(lines: DataFrame, consolidated: DataFrame) -> DataFrame:
+    """Line table in which the consolidated line replaces the lines of its claim.
+
+    Claims that could not be consolidated keep their stored lines.
+    """
+    consolidated = consolidated.where(F.col("error").isNull())
+    kept = lines.join(consolidated.select(F.col("name").alias("parent")), "parent", "left_anti")
+    new = consolidated.select(
         F.col("name").alias("parent"), F.lit(1).alias("idx"), "item_code",
         F.lit(SERVICE_ITEM).alias("item_name"), F.lit(SERVICE_ITEM).alias("description"),
         "item_group", "uom", "qty", "rate", "amount", "cobertura",

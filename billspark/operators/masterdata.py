@@ -112,20 +112,36 @@ def customer_defaults(customers: DataFrame) -> DataFrame:
                             .alias("naming_series"))
 
 
+def last_group_requests(customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per customer with requests: the group after the last one, and how many changed it.
+
+    ``requests`` (``seq``, ``customer``, ``customer_group``) apply in the order
+    of ``seq``, repeated rows once, starting from the stored group.
+    """
+    asked = (requests.select("seq", "customer", "customer_group").distinct()
+             .join(customers.select(F.col("name").alias("customer"),
+                                    F.col("customer_group").alias("_stored")), "customer"))
+    before = F.lag("customer_group").over(Window.partitionBy("customer").orderBy("seq"))
+    changed = ~F.col("customer_group").eqNullSafe(F.coalesce(before, "_stored"))
+    return asked.withColumn("_changed", changed).groupBy(F.col("customer").alias("name")).agg(
+        F.max_by("customer_group", "seq").alias("customer_group"),
+        F.count(F.when(F.col("_changed"), 1)).alias("changes"))
+
+
 PATIENT_FIELDS = ("nss", "ars", "gender", "edad")
 
 
 def apply_group_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Customers after group changes (``name``, ``customer_group``).
+    """Customers after group changes (``name``, ``customer_group``, ``changes``).
 
-    A customer whose group really changes gets the new group, the tax id type
+    A customer whose group has really changed, if only for a time, gets the new group, the tax id type
     and naming series of that group, and empty patient fields (nss, ars,
     gender, edad); other customers are unchanged.
     """
     new = changes.select(F.col("name").alias("_name"),
-                         F.col("customer_group").alias("_group"))
+                         F.col("customer_group").alias("_group"), "changes")
     df = customers.join(new, customers["name"] == new["_name"], "left")
-    moved = F.col("_group").isNotNull() & ~F.col("_group").eqNullSafe(F.col("customer_group"))
+    moved = F.coalesce(F.col("changes") > 0, F.lit(False))
     patient = F.col("_group") == "Clientes"
     out = {c: F.when(moved, F.lit(None).cast(customers.schema[c].dataType)).otherwise(F.col(c))
            for c in PATIENT_FIELDS}

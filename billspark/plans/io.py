@@ -12,7 +12,7 @@ from billspark.sources import documents, legacy
 from billspark.sources.conform import conform_schema
 from billspark.sources.schemas import TABLES
 from billspark.sources.snapshot import snapshot_tables
-from billspark.sources.storage import new_run_dir, write_version
+from billspark.sources.storage import new_run_dir, work_dir, write_version
 from billspark.sources.tables import Tables
 from billspark.sources.upsert import upsert_rows
 
@@ -100,12 +100,16 @@ def schema_conform(df: DataFrame) -> DataFrame:
 
 
 def table_snapshot(spark: SparkSession, data_dir: str,
-                   at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
-    """Compressed snapshot of every billing table under one stamp; returns row counts."""
+                   at: dt.datetime = DEFAULT_SNAPSHOT_AT, root: str | None = None) -> DataFrame:
+    """Compressed snapshot of every billing table under one stamp; returns row counts.
+
+    Snapshots gather under ``root``, by default one folder in the work folder;
+    one with the same stamp is replaced, others stay.
+    """
     t = Tables(spark, data_dir)
-    root = new_run_dir(spark, "table_snapshot")
+    root = root or f"{work_dir(spark)}/table_snapshot"
     counts = snapshot_tables({name: t.read(name) for name in TABLES}, root, at)
-    return write_version(counts, f"{root}/_counts")
+    return write_version(counts, f"{new_run_dir(spark, 'snapshot_counts')}/counts")
 
 
 # Unified old invoices with their flags.

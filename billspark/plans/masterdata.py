@@ -55,6 +55,23 @@ def customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.customer_defaults(Tables(spark, data_dir).billing_customer)
 
 
+def customer_group_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the requested group changes; write the changed customer table.
+
+    A customer moved and moved back counts as changed: its patient fields are
+    cleared all the same.
+    """
+    t = Tables(spark, data_dir)
+    requests = spark.read.parquet(f"{data_dir.rstrip('/')}/group_change.parquet")
+    customers = t.billing_customer
+    last = ops.last_group_requests(customers, requests)
+    table = write_version(ops.apply_group_changes(customers, last),
+                          f"{new_run_dir(spark, 'customer_group_change')}/billing_customer")
+    return table.join(last.select("name", "changes"), "name").select(
+        "name", "customer_group", "changes", "tipo_rnc", "naming_series", "nss", "ars", "gender",
+        "edad")
+
+
 def patient_info_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh nss, tax_id and ars on submitted invoices; write the new invoice version."""
     t = Tables(spark, data_dir)

@@ -199,13 +199,30 @@ def test_claim_lines_are_replaced_and_others_kept(spark):
                                   schema("sales_invoice_item"))
     cust = spark.createDataFrame([("ARS A", "Proveedores", "Authorized Amount")], CUST)
     consolidated = ops.consolidate_claims(inv, lines, cust)
-    out = ops.replace_claim_lines(lines, consolidated, inv).collect()
+    out = ops.replace_claim_lines(lines, consolidated).collect()
     claim = [r for r in out if r.parent == "C"]
     assert len(out) == 2 and len(claim) == 1
     assert (claim[0].amount, claim[0].print_qty, claim[0].paid_sales_invoices) == (
         D("20"), 2, "a,a")
 
 
+def test_claims_that_cannot_be_consolidated_keep_their_lines(spark):
+    from billspark.sources.schemas import schema
+    inv = spark.createDataFrame([_inv("a", auth=D("10")), _inv("C", tipo="Proveedores"),
+                                 _inv("E", tipo="Proveedores")], INV)
+    cols = schema("sales_invoice_item").fieldNames()
+    rows = [dict.fromkeys(cols) | {"parent": "C", "idx": 1, "paid_sales_invoices": "a"},
+            dict.fromkeys(cols) | {"parent": "E", "idx": 1, "amount": D("7")}]
+    lines = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
+                                  schema("sales_invoice_item"))
+    # An invalid basis for C, and an empty selection for E.
+    cust = spark.createDataFrame([("ARS A", "Proveedores", "Other")], CUST)
+    consolidated = ops.consolidate_claims(inv, lines, cust)
+    assert {r.name: r.error for r in consolidated.collect()} == {
+        "C": "invalid amount basis", "E": "empty selection"}
+    assert sorted(ops.replace_claim_lines(lines, consolidated).collect()) == sorted(lines.collect())
+
+
 def test_amended_drafts_point_back_and_copy_lines(spark):
     inv = spark.createDataFrame([_inv("a"), _inv("b")], INV).withColumn(
         "tipo_de_anulacion", F.lit("02 x"))

@@ -75,7 +75,8 @@ def test_number_words(spark):
     got = [r[0] for r in df.select(number_words("n")).collect()]
     assert got == ["CERO", "UNO", "VEINTIUNO", "CIEN", "CIENTO UNO", "MIL DOSCIENTOS CINCUENTA",
                    "VEINTIÚN MIL", "UN MILLÓN", "DOS MILLONES QUINIENTOS MIL UNO",
-                   "VEINTIÚN MILLONES", "MIL MILLONES", "CIENTO UN MIL MILLONES DIECISÉIS", None]
+                   "VEINTIÚN MILLONES", "MIL MILLONES", "CIENTO UN MIL MILLONES DIECISÉIS",
+                   "UN BILLÓN"]
 
 
 def test_cheque_register_and_labels(spark):
@@ -195,3 +196,12 @@ def test_cheque_register_figures_match_sql(spark, odd):
     from sqlcheck import assert_same_rows
     got = ledger_plans.cheque_register(spark, odd).drop("amount_words")
     assert_same_rows(got, odd, ledger_plans.CHEQUE_REGISTER_FIGURES_SQL)
+
+
+def test_accents_of_any_letter_are_ignored(spark):
+    from billspark.functions.text import format_tax_id, matches_search
+    names = spark.createDataFrame([("\u017dofia",), ("Zo\u0308fia",), ("Sofia",)], "name string")
+    found = names.where(matches_search("name", "zofia")).count()
+    assert found == 2
+    ids = spark.createDataFrame([("- 123",)], "id string").select(format_tax_id("id").alias("id"))
+    assert ids.first()[0] == ids.select(format_tax_id("id")).first()[0] == "123"

@@ -103,7 +103,7 @@ def test_parse_invoice_json_column_with_a_bad_document(spark, odd):
 
 
 def test_group_change_clears_patient_fields(spark):
-    from billspark.operators.masterdata import apply_group_changes
+    from billspark.operators.masterdata import apply_group_changes, last_group_requests
     cols = ("name string, customer_name string, customer_group string, naming_series string, "
             "tax_id string, tipo_rnc string, ars string, nss string, gender string, edad int, "
             "date_of_birth date, amount_based_on string")
@@ -111,8 +111,12 @@ def test_group_change_clears_patient_fields(spark):
     customers = spark.createDataFrame(
         [("c1", "A", "Clientes", "CUST-", None, "2", "ARS X", "1", "F", 30, None, None),
          ("c2", "B", "Clientes", "CUST-", None, "2", "ARS X", "2", "M", 40, None, None)], cols)
-    changes = spark.createDataFrame([("c1", "Proveedores"), ("c2", "Clientes")],
-                                    "name string, customer_group string")
+    requests = spark.createDataFrame(
+        [(3, "c1", "Proveedores"), (1, "c1", "Proveedores"), (2, "c1", "Clientes"),
+         (2, "c1", "Clientes"), (1, "c2", "Clientes"), (4, "nobody", "Clientes")],
+        "seq bigint, customer string, customer_group string")
+    changes = last_group_requests(customers, requests)
+    assert {r.name: r.changes for r in changes.collect()} == {"c1": 3, "c2": 0}
     got = {r.name: r for r in apply_group_changes(customers, changes).collect()}
     assert (got["c1"].customer_group, got["c1"].nss, got["c1"].edad, got["c1"].tipo_rnc,
             got["c1"].naming_series) == ("Proveedores", None, None, "1", "PROV-")
@@ -139,3 +143,17 @@ def test_scan_table_projects_and_filters(spark, odd):
     df = scan_table(spark, odd, "sales_invoice", ["name", "docstatus"], F.col("docstatus") == 1)
     assert df.columns == ["name", "docstatus"]
     assert {r.docstatus for r in df.collect()} == {1}
+
+
+def test_snapshot_with_the_same_stamp_replaces_only_itself(spark, sf001):
+    import datetime as dt
+
+    from billspark.plans.io import table_snapshot
+    from billspark.sources.storage import new_run_dir
+    root = new_run_dir(spark, "snapshots")
+    for hour in (1, 2, 2):
+        counts = table_snapshot(spark, sf001, dt.datetime(2024, 5, 6, hour), root)
+    rows = {r["table"]: r["rows"] for r in counts.collect()}["medico"]
+    kept = spark.read.parquet(f"{root}/medico").groupBy("snapshot").count().collect()
+    assert {r["snapshot"]: r["count"] for r in kept} == {
+        "2024_05_06_0100": rows, "2024_05_06_0200": rows}
