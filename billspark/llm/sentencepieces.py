@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from billspark.llm.rows import add_columns, carry, restore
+from billspark.llm.rows import add_columns, carry, pieces, restore
 
 _WORD = re.compile(" *[^ ]+| +$")
+_PART = 1 << 22  # characters of text cut into words at once
 _KEPT_WORDS = 400_000  # words whose ids a task remembers from batch to batch
 _UNIGRAM, _NORMAL, _BYTE = 1, 1, 6  # values of the model file's format
 _NO_PIECE = -1  # stands for a character that is spelled out in bytes
@@ -162,16 +163,17 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
         if not state:
             state.extend([Vocabulary(*sent.value), {}])
         vocabulary, known = state
-        if len(known) > _KEPT_WORDS:
-            known.clear()
-        texts = [None if text is None else _WORD.findall(" " + text) if text else []
-                 for text in batch.column("text").to_pylist()]
-        new = {word for words in texts if words for word in words if word not in known}
-        for word, ids in vocabulary.encode_words(sorted(new)):
-            known[word] = np.array(ids, np.int32).tobytes()
-        data = [b"".join(map(known.__getitem__, words or ())) for words in texts]
+        texts, data = batch.column("text").to_pylist(), []
+        for part in pieces([len(text or "") for text in texts], _PART):
+            if len(known) > _KEPT_WORDS:
+                known.clear()
+            split = [_WORD.findall(" " + text) if text else [] for text in texts[part]]
+            new = {word for words in split for word in words if word not in known}
+            for word, ids in vocabulary.encode_words(sorted(new)):
+                known[word] = np.array(ids, np.int32).tobytes()
+            data += [b"".join(map(known.__getitem__, words)) for words in split]
         offsets = np.concatenate(([0], np.cumsum([len(d) // 4 for d in data]))).astype(np.int32)
-        missing = pa.array([words is None for words in texts], pa.bool_())
+        missing = pa.array([text is None for text in texts], pa.bool_())
         values = pa.array(np.frombuffer(b"".join(data), np.int32))
         return [pa.ListArray.from_arrays(pa.array(offsets), values, mask=missing)]
 
@@ -194,11 +196,11 @@ def decode(rows: DataFrame, model_path: str, tokens_col: str = "token_ids",
                 table[i] = (bytes([int(name[3:5], 16)]) if kind == _BYTE
                             else name.replace("▁", " ").encode() if kind == _NORMAL else b"")
         column = batch.column("ids")
-        values = column.flatten().to_numpy(zero_copy_only=False).tolist()
+        values = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
         out, start = [], 0
         for end, present in zip(ends, column.is_valid().to_pylist()):
-            data = b"".join([table.get(i, b"\xff") for i in values[start:end]])
+            data = b"".join([table.get(i, b"\xff") for i in values[start:end].tolist()])
             out.append(data[data[:1] == b" ":].decode("utf-8", "replace") if present else None)
             start = end
         return [pa.array(out, pa.string())]
