@@ -100,9 +100,10 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = sentencepieces.decode(sentencepieces.encode(docs, path), path)
+    coded = sentencepieces.encode(docs, path).select("doc_id", "token_ids", F.md5("text").alias("sum"))
+    found = sentencepieces.decode(coded, path)
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+                        F.md5("decoded").eqNullSafe(F.col("sum")).alias("lossless"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from billspark.llm.rows import add_columns, carry, pieces, restore
 
 _WORD = re.compile(" *[^ ]+| +$")
 _PART = 1 << 22  # characters of text cut into words at once
-_KEPT_WORDS = 400_000  # words whose ids a task remembers from batch to batch
+_KEPT_WORDS = 250_000  # words whose ids a task remembers from batch to batch
 _UNIGRAM, _NORMAL, _BYTE = 1, 1, 6  # values of the model file's format
 _NO_PIECE = -1  # stands for a character that is spelled out in bytes
 
@@ -206,6 +206,8 @@ def decode(rows: DataFrame, model_path: str, tokens_col: str = "token_ids",
         return [pa.array(out, pa.string())]
 
     taken = [c for c in rows.columns if c.lower() != out.lower()]
-    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in taken]).alias("row"),
+    others = [F.col(f"`{c}`") for c in taken if c != tokens_col]
+    packed = rows.select((F.struct(*others) if others else F.lit(0)).alias("row"),
                          F.col(tokens_col).alias("ids"))
-    return add_columns(packed, "text string", texts).select("row.*", F.col("text").alias(out))
+    back = [F.col("ids").alias(c) if c == tokens_col else F.col(f"row.`{c}`") for c in taken]
+    return add_columns(packed, "text string", texts).select(*back, F.col("text").alias(out))
