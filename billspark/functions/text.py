@@ -40,6 +40,11 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
 
 
+def strip_all_ws(c) -> Column:
+    """Remove all white space."""
+    return F.regexp_replace(_col(c), _WS, "")
+
+
 def fold_accents(c) -> Column:
     """Replace accented letters by their plain letters, combining accents included."""
     return F.translate(_col(c), ACCENTED + _MARKS, PLAIN)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billspark.operators.common import month_start, not_empty
-from billspark.operators.pricing import choose_price_list
+from billspark.operators.pricing import apply_weekday_offers, choose_price_list, lines_with_invoice
 
 PRIVATE_PATIENT = "PACIENTE PRIVADO"
 
@@ -69,10 +69,37 @@ def unpriced_billed_items(invoices: DataFrame, lines: DataFrame, prices: DataFra
     kept = lines.select("parent", "idx", "item_code", "claimed_amount").join(inv, "parent") \
         .distinct()
     priced = prices.select("price_list", "item_code").distinct()
-    unpriced = kept.join(priced, ["price_list", "item_code"], "left_anti")
-    return unpriced.groupBy("price_list", "item_code").agg(
+    # Summed first: an item on many lines is one row when it meets the prices.
+    billed = kept.groupBy("price_list", "item_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("claimed_amount").cast("decimal(38,2)").alias("claimed"))
+    return billed.join(priced, ["price_list", "item_code"], "left_anti")
+
+
+def agreed_price_audit(invoices: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lines billed above the highest or below the lowest agreed price, per price list and item.
+
+    Lines are summed per rate first, so an item on many lines is a few rows
+    when it meets its prices.
+    """
+    inv = invoices.where((F.col("docstatus") == 1)
+                         & (F.col("tipo_de_factura") == "Clientes Seguros")).select(
+        F.col("name").alias("parent"), choose_price_list(F.col("ars")).alias("price_list"))
+    item = ["price_list", "item_code"]
+    billed = lines.select("parent", "idx", "item_code", "qty", "rate").join(inv, "parent").distinct() \
+        .groupBy(*item, "rate").agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty"))
+    agreed = prices.where("price_list_rate is not null").groupBy(*item).agg(
+        F.max("price_list_rate").alias("high"), F.min("price_list_rate").alias("low"))
+    above, below = F.col("rate") > F.col("high"), F.col("rate") < F.col("low")
+
+    def total(which, value, dtype):
+        return F.sum(F.when(which, value).otherwise(0)).cast(dtype)
+
+    return billed.join(agreed, item).groupBy(*item).agg(
+        F.sum("n").alias("lines"), total(above, F.col("n"), "bigint").alias("above"),
+        total(below, F.col("n"), "bigint").alias("below"),
+        total(above, F.col("qty") * (F.col("rate") - F.col("high")), "decimal(38,4)").alias("overbilled"),
+        total(below, F.col("qty") * (F.col("low") - F.col("rate")), "decimal(38,4)").alias("underbilled"))
 
 
 def payment_mode_daily(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -123,10 +150,10 @@ def doctor_referral_volume(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 def copay_waivers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Per insurer and weekday: submitted insured lines on a weekday offer and the
     patient share such offers waive."""
-    from billspark.operators.pricing import apply_weekday_offers, lines_with_invoice
     submitted = invoices.where(F.col("docstatus") == 1)
     priced = lines_with_invoice(submitted, lines,
-                                ("parent", "idx", "item_code", "difference_amount", "copago"))
+                                ("parent", "idx", "item_code", "difference_amount", "copago"),
+                                ("inv_tipo", "inv_ars", "inv_posting_date"))
     flagged = apply_weekday_offers(priced, rules).where("offer")
     return flagged.groupBy(
         F.when(F.col("inv_ars") == "", None).otherwise(F.col("inv_ars")).alias("ars"),

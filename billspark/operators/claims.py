@@ -97,6 +97,22 @@ def claim_selections(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     return heads.join(per_claim, "parent", "left").withColumnRenamed("parent", "name")
 
 
+def selection_totals(selections: DataFrame, invoices: DataFrame, key: str) -> DataFrame:
+    """``total`` per ``key``: its entries' amounts by ``amount_based_on``, repeats counted again.
+
+    Empty entries and unknown names add nothing.
+    """
+    entries = selections.where(_valid_basis()).select(
+        key, "amount_based_on", F.explode(F.split("selection", ",")).alias("entry")).where("entry <> ''")
+    return entries.join(_invoice_amounts(invoices), "entry").groupBy(key).agg(
+        F.sum(_basis_amount()).alias("total"))
+
+
+def entry_count(selection: str):
+    """Entries of a selection between its commas; none if it is empty."""
+    return F.when(is_empty(selection), F.lit(0)).otherwise(F.size(F.split(selection, ","))).cast("int")
+
+
 def selection_entries(selections: DataFrame) -> DataFrame:
     """One row per entry of each non-empty selection: (name, pos, entry)."""
     return selections.where(~is_empty("selection")).select(
@@ -117,6 +133,29 @@ def _valid_basis(basis_col: str = "amount_based_on"):
     return F.coalesce(F.col(basis_col).isin(AUTHORIZED_BASIS, DIFFERENCE_BASIS), F.lit(False))
 
 
+def _selection_error():
+    return (F.when(is_empty("selection"), F.lit("empty selection"))
+            .when(~_valid_basis(), F.lit("invalid amount basis")))
+
+
+def _claim_qty():
+    return F.when(F.col("is_return"), F.lit(-1)).otherwise(F.lit(1)).cast("decimal(9,2)")
+
+
+def bill_selections(selections: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each selection of invoices totalled by its payer's basis, or the error that stops it."""
+    sel = selections.where("kind = 'claim'").withColumnRenamed("documents", "selection")
+    basis = customers.select(F.col("name").alias("payer"), "amount_based_on").join(
+        sel.select("payer").distinct(), "payer", "left_semi")
+    sel = sel.join(small(basis), "payer", "left")
+    error = _selection_error()
+    return sel.join(selection_totals(sel, invoices, "selection_id"), "selection_id", "left").select(
+        "selection_id", "payer", "is_return", "posting_date", _claim_qty().alias("qty"),
+        entry_count("selection").alias("print_qty"),
+        F.when(error.isNull(), F.coalesce("total", F.lit(0))).cast("decimal(38,2)").alias("amount"),
+        F.col("selection").alias("paid_sales_invoices"), error.alias("error"))
+
+
 def consolidate_claims(invoices: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Each claim rebuilt as one ``Consultas`` line totalling its selected invoices."""
     sel = claim_selections(invoices, lines)
@@ -125,24 +164,16 @@ def consolidate_claims(invoices: DataFrame, lines: DataFrame, customers: DataFra
     basis = (customers.select(F.col("name").alias("customer"), "amount_based_on")
              .join(sel.select("customer").distinct(), "customer", "left_semi"))
     sel = sel.join(basis, "customer", "left")
-    entries = selection_entries(sel.select("name", "selection"))
-    priced = entries.join(_invoice_amounts(invoices), "entry", "left")
-    per_claim = priced.join(sel.select("name", "amount_based_on"), "name").groupBy("name").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.sum(_basis_amount()).alias("total"))
-    out = sel.join(per_claim, "name", "left")
-    empty = is_empty("selection")
-    error = (F.when(empty, F.lit("empty selection"))
-             .when(~_valid_basis(), F.lit("invalid amount basis")))
+    out = sel.join(selection_totals(sel, invoices, "name"), "name", "left")
+    error = _selection_error()
     total = F.when(error.isNull(), F.coalesce("total", F.lit(0))).cast("decimal(38,2)")
     return out.select(
         "name",
         F.lit(SERVICE_ITEM).alias("item_code"),
         F.lit("Servicios").alias("item_group"),
         F.lit("Unidad(es)").alias("uom"),
-        F.when(F.col("is_return"), F.lit(-1)).otherwise(F.lit(1)).cast("decimal(9,2)").alias("qty"),
-        F.when(empty, F.lit(0)).otherwise(F.coalesce("entries", F.lit(0))).cast("int")
-        .alias("print_qty"),
+        _claim_qty().alias("qty"),
+        entry_count("selection").alias("print_qty"),
         total.alias("rate"), total.alias("amount"), total.alias("authorized_amount"),
         F.lit(100).cast("decimal(9,2)").alias("cobertura"),
         F.col("selection").alias("paid_sales_invoices"),
@@ -294,17 +325,29 @@ def claim_reconciliation(invoices: DataFrame, lines: DataFrame, customers: DataF
 
 def insurer_claim_billing(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """One claim per payer and posting month over its unpaid eligible invoices."""
-    cand = claim_candidates(invoices, customers)
-    basis = small(payers(customers))
-    cand = cand.join(basis, "payer", "left").withColumn("month", month_start("posting_date"))
-    grouped = cand.groupBy("payer", "month").agg(
+    cand = claim_candidates(invoices, customers).withColumn("month", month_start("posting_date"))
+    return _bill_candidates(cand, customers, ["payer", "month"])
+
+
+def period_claim_billing(invoices: DataFrame, customers: DataFrame, from_date, to_date) -> DataFrame:
+    """Per payer, one claim over its unpaid invoices of a period and one return claim over the paid ones."""
+    unpaid, paid = (claim_candidates(invoices, customers, is_return, from_date, to_date)
+                    .withColumn("is_return", F.lit(is_return)) for is_return in (False, True))
+    return _bill_candidates(unpaid.unionByName(paid), customers, ["payer", "is_return"]).withColumn(
+        "qty", _claim_qty())
+
+
+def _bill_candidates(cand: DataFrame, customers: DataFrame, key: list[str]) -> DataFrame:
+    """Candidates listed and totalled by their payer's basis, one row per ``key``."""
+    cand = cand.join(small(payers(customers)), "payer", "left")
+    grouped = cand.groupBy(*key).agg(
         F.count(F.lit(1)).cast("int").alias("print_qty"),
         F.sum(_basis_amount()).alias("_total"),
         F.max(F.when(_valid_basis(), 1).otherwise(0)).alias("_valid"))
-    names = ordered_join(cand, ["payer", "month"], "name").withColumnRenamed(
+    names = ordered_join(cand, key, "name").withColumnRenamed(
         "name", "paid_sales_invoices")
-    return grouped.join(names, ["payer", "month"]).select(
-        "payer", "month", "print_qty", "paid_sales_invoices",
+    return grouped.join(names, key).select(
+        *key, "print_qty", "paid_sales_invoices",
         F.when(F.col("_valid") == 1, F.col("_total")).cast("decimal(38,2)").alias("amount"),
         F.when(F.col("_valid") == 1, F.lit(None).cast("string"))
         .otherwise(F.lit("invalid amount basis")).alias("error"))

@@ -49,6 +49,19 @@ def not_empty(col) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
+def mark_repeated(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """``rows`` with ``out``: whether another row has the same value in ``column``.
+
+    Empty values never count as repeated, and their rows, which may be many,
+    are not shuffled on them.
+    """
+    filled = rows.where(not_empty(column))
+    repeated = filled.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        column, F.lit(True).alias(out))
+    marked = filled.join(repeated, column, "left").withColumn(out, F.coalesce(out, F.lit(False)))
+    return marked.unionByName(rows.where(is_empty(column)).withColumn(out, F.lit(False)))
+
+
 def month_start(col) -> Column:
     """First day of the month of a date."""
     c = F.col(col) if isinstance(col, str) else col

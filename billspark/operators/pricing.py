@@ -27,12 +27,10 @@ INSURED_TYPES = ("Clientes Seguros", "Servimerd", "Clientes Privados", "Meds")
 HEADER_COLUMNS = {
     "tipo_de_factura": "inv_tipo",
     "ars": "inv_ars",
-    "nss": "inv_nss",
     "referido": "inv_referido",
     "centro_de_salud": "inv_centro",
     "posting_date": "inv_posting_date",
     "cobertura": "inv_cobertura",
-    "docstatus": "inv_docstatus",
 }
 
 
@@ -97,14 +95,16 @@ PRICING_LINE_COLUMNS = ("parent", "idx", "item_code", "item_name", "qty", "rate"
 
 
 def lines_with_invoice(invoices: DataFrame, lines: DataFrame,
-                       columns=PRICING_LINE_COLUMNS) -> DataFrame:
+                       columns=PRICING_LINE_COLUMNS,
+                       head_columns=tuple(HEADER_COLUMNS.values())) -> DataFrame:
     """Distinct lines of known invoices, carrying the invoice columns as ``inv_*``.
 
-    Only ``columns`` of the lines are read, so long texts never enter the
-    de-duplication.
+    Only ``columns`` of the lines and ``head_columns`` of the invoices are
+    read, so nothing else enters the de-duplication.
     """
     heads = invoices.select(F.col("name").alias("parent"),
-                            *[F.col(c).alias(a) for c, a in HEADER_COLUMNS.items()])
+                            *[F.col(c).alias(a) for c, a in HEADER_COLUMNS.items()
+                              if a in head_columns])
     return lines.select(*columns).join(heads, "parent").distinct()
 
 
@@ -203,26 +203,29 @@ def apply_copay(priced: DataFrame) -> DataFrame:
 # --- stand-alone forms of the line steps --------------------------------------------------
 
 def coverage_propagation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    return propagate_coverage(lines_with_invoice(invoices, lines, ("parent", "idx"))).select(
+    priced = lines_with_invoice(invoices, lines, ("parent", "idx"), ("inv_cobertura",))
+    return propagate_coverage(priced).select(
         "parent", "idx", "cobertura")
 
 
 def referral_discount(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
     priced = lines_with_invoice(invoices, lines,
-                                ("parent", "idx", "item_code", "discount_percentage"))
+                                ("parent", "idx", "item_code", "discount_percentage"),
+                                ("inv_referido", "inv_centro"))
     return apply_referral_discount(priced, rules).select("parent", "idx", "discount_percentage")
 
 
 def coverage_split(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     priced = lines_with_invoice(invoices, lines, (
-        "parent", "idx", "item_name", "qty", "rate", "discount_percentage", "cobertura")).where(
+        "parent", "idx", "item_name", "qty", "rate", "discount_percentage", "cobertura"),
+        ("inv_tipo",)).where(
         F.col("inv_tipo") != "Proveedores")
     return apply_coverage_split(priced).select(
         "parent", "idx", "claimed_amount", "authorized_amount", "difference_amount")
 
 
 def rental_amounts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    priced = lines_with_invoice(invoices, lines, ("parent", "idx", "rate")).where(
+    priced = lines_with_invoice(invoices, lines, ("parent", "idx", "rate"), ("inv_tipo",)).where(
         F.col("inv_tipo") == "Alquiler")
     return priced.select("parent", "idx", F.col("rate").alias("claimed_amount"),
                          F.col("rate").alias("difference_amount"))
@@ -230,7 +233,8 @@ def rental_amounts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def weekday_offers(invoices: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
     priced = lines_with_invoice(invoices, lines,
-                                ("parent", "idx", "item_code", "difference_amount", "copago"))
+                                ("parent", "idx", "item_code", "difference_amount", "copago"),
+                                ("inv_tipo", "inv_ars", "inv_posting_date"))
     return apply_weekday_offers(priced, rules).select("parent", "idx", "offer", "copago")
 
 

@@ -25,6 +25,12 @@ def top_items_per_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_items_per_insurer(t.sales_invoice, t.sales_invoice_item)
 
 
+def agreed_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was billed above or below the insurers' agreed prices, per price list and item."""
+    t = Tables(spark, data_dir)
+    return ops.agreed_price_audit(t.sales_invoice, t.sales_invoice_item, t.item_price)
+
+
 def unpriced_billed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items billed on insured invoices that have no price on the invoice's list."""
     t = Tables(spark, data_dir)
@@ -151,3 +157,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ars ORDER BY n DESC, pct) AS rk,
 SELECT ars, pct AS coverage, n / total AS share, CAST(total AS BIGINT) AS rows FROM r
 WHERE rk = 1
 """
+
+# Lines outside the range of agreed prices, and the money that makes.
+AGREED_PRICE_AUDIT_SQL = """
+WITH k AS (SELECT DISTINCT l.parent, l.idx, l.item_code, l.qty, l.rate,
+                  CASE WHEN coalesce(i.ars, '') <> '' THEN i.ars ELSE 'Venta estándar' END AS price_list
+           FROM sales_invoice_item l JOIN sales_invoice i ON l.parent = i.name
+           WHERE i.docstatus = 1 AND i.tipo_de_factura = 'Clientes Seguros'),
+a AS (SELECT price_list, item_code, max(price_list_rate) AS high, min(price_list_rate) AS low
+      FROM item_price WHERE price_list_rate IS NOT NULL GROUP BY 1, 2)
+SELECT price_list, item_code, count(*) AS lines, count(*) FILTER (rate > high) AS above,
+       count(*) FILTER (rate < low) AS below,
+       coalesce(sum(qty * (rate - high)) FILTER (rate > high), 0) AS overbilled,
+       coalesce(sum(qty * (low - rate)) FILTER (rate < low), 0) AS underbilled
+FROM k JOIN a USING (price_list, item_code) GROUP BY 1, 2
+"""

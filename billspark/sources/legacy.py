@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billspark.functions.text import normalize_item_code, normalize_name, strip_ws
+from billspark.operators.common import is_empty, mark_repeated
 
 OLD_EXTRACT = "old"
 
@@ -43,17 +44,13 @@ def legacy_invoice_import(raw: DataFrame) -> DataFrame:
         ncf.alias("ncf"), F.col("factura").alias("claim"),
         _money("reclamado").alias("reclamado"), _money("autorizado").alias("autorizado"),
         _money(F.coalesce("pagado", "diferencia")).alias("diferencia"))
-    blank = F.col("ncf").isNull() | (F.col("ncf") == "")
-    numbers = typed.where(~blank).groupBy("ncf").agg(F.count(F.lit(1)).alias("_rows")) \
-        .where(F.col("_rows") > 1).select("ncf", F.lit(True).alias("_repeated"))
-    out = typed.join(numbers, "ncf", "left")
+    out = mark_repeated(typed, "ncf", "ncf_repeated")
     gap = F.abs(F.col("reclamado") - F.col("autorizado") - F.col("diferencia"))
     return out.select(
         "row_no", "extract", "posting_date", "customer", "ars", "servicio", "ncf", "claim",
         "reclamado", "autorizado", "diferencia",
         F.col("posting_date").isNull().alias("bad_date"),
-        blank.alias("ncf_blank"),
-        F.coalesce("_repeated", F.lit(False)).alias("ncf_repeated"),
+        is_empty("ncf").alias("ncf_blank"), "ncf_repeated",
         F.coalesce(gap > F.lit(0.01), F.lit(False)).alias("shares_mismatch"))
 
 
@@ -73,14 +70,17 @@ def legacy_customer_import(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def new_customer_rows(pairs: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer rows for imported patients, shaped like the customer table."""
-    rows = pairs.select(
+    """Customer rows for imported patients, shaped like the customer table.
+
+    A name seen with several insurers gets the first of them in alphabetical order.
+    """
+    rows = pairs.groupBy("customer_name").agg(F.min("ars").alias("ars")).select(
         F.col("customer_name").alias("name"), "customer_name",
         F.lit("Clientes").alias("customer_group"), F.lit("CUST-").alias("naming_series"),
         F.lit("2").alias("tipo_rnc"), "ars")
     return rows.select(*[
         (F.col(c) if c in rows.columns else F.lit(None)).cast(customers.schema[c].dataType)
-        .alias(c) for c in customers.columns]).dropDuplicates(["name"])
+        .alias(c) for c in customers.columns])
 
 
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"

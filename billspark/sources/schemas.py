@@ -75,6 +75,15 @@ _DDL = {
 
 TABLES = tuple(_DDL)
 
+# What users and insurers send in: read by jobs, but no part of the billing tables' backups.
+_INBOX_DDL = {
+    "claim_payment": "payment_id bigint, claim string, received_on date, amount decimal(18,2)",
+    "user_selection": (
+        "selection_id bigint, kind string, payer string, is_return boolean, posting_date date, "
+        "documents string"
+    ),
+}
+
 # Custom invoice columns added on top of the host application's invoice,
 # with the default each gets when an older table lacks it.  None is NULL.
 INVOICE_CUSTOM_DEFAULTS = {
@@ -106,9 +115,9 @@ CUSTOM_DEFAULTS = {"sales_invoice": INVOICE_CUSTOM_DEFAULTS,
 
 def schema(table: str) -> StructType:
     """The declared ``StructType`` of a billing table."""
-    return StructType.fromDDL(_DDL[table])
+    return StructType.fromDDL(ddl(table))
 
 
 def ddl(table: str) -> str:
     """The declared schema of a table as a DDL string."""
-    return _DDL[table]
+    return _DDL[table] if table in _DDL else _INBOX_DDL[table]

@@ -8,8 +8,6 @@ import decimal
 import math
 import os
 
-from billspark.sources.schemas import TABLES
-
 
 def _norm(value):
     if isinstance(value, decimal.Decimal):
@@ -37,15 +35,15 @@ def normalize_rows(rows):
     return sorted(tuple(_norm(v) for v in row) for row in rows)
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=TABLES):
+def duckdb_rows(data_dir: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file[:-8]} AS "
+                        f"SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     return con.execute(sql).fetchall()
 
 

@@ -148,7 +148,7 @@ def test_claim_run_writes_numbered_claims(spark, sf01):
     ok = billing.where("error IS NULL").count()
     heads = spark.read.parquet(f"{out}/claim_headers")
     lines = spark.read.parquet(f"{out}/claim_lines")
-    marks = spark.read.parquet(f"{out}/paid_on_submit")
+    marks = spark.read.parquet(f"{out}/status_on_submit")
     inv = spark.read.parquet(f"{sf01}/sales_invoice.parquet")
     top = inv.agg(F.max(F.expr("try_cast(substring(name, 6) AS BIGINT)"))).first()[0]
     nums = sorted(int(r.name[5:]) for r in heads.select("name").collect())
@@ -262,3 +262,32 @@ def test_service_item_and_price_lists_are_idempotent(spark, odd):
         F.col("price_list_name").alias("price_list"), F.lit("Consultas").alias("item_code"),
         "currency", F.lit(None).cast("decimal(18,2)").alias("price_list_rate")))
     assert masterdata.price_list_provisioning(t.billing_customer, added).count() == 0
+
+
+def test_period_run_bills_unpaid_and_takes_back_paid(spark):
+    inv = spark.createDataFrame([_inv("a", auth=D("10")), _inv("b", auth=None),
+                                 _inv("c", auth=D("7"), status="PAID"),
+                                 _inv("d", tipo="Servimerd", ars=None, auth=D("5"))], INV)
+    cust = spark.createDataFrame([("ARS A", "Proveedores", "Authorized Amount"),
+                                  ("SERVIMERD", "Proveedores", None)], CUST)
+    got = {(r.payer, r.is_return): (r.qty, r.print_qty, r.paid_sales_invoices, r.amount, r.error)
+           for r in ops.period_claim_billing(inv, cust, "2024-01-05", "2024-01-05").collect()}
+    assert got == {("ARS A", False): (1, 2, "a,b", D("10"), None),
+                   ("ARS A", True): (-1, 1, "c", D("7"), None),
+                   ("SERVIMERD", False): (1, 1, "d", None, "invalid amount basis")}
+    assert ops.period_claim_billing(inv, cust, "2024-01-06", "2024-12-31").count() == 0
+
+
+def test_selections_are_billed_one_by_one(spark):
+    inv = spark.createDataFrame([_inv("a", auth=D("10")), _inv("b", dif=D("3"))], INV)
+    cust = spark.createDataFrame([("ARS A", "Proveedores", "Authorized Amount")], CUST)
+    day = dt.date(2024, 1, 5)
+    chosen = spark.createDataFrame(
+        [(1, "claim", "ARS A", False, day, "a,,b,a,x"), (2, "claim", "ARS A", True, day, None),
+         (3, "claim", "nobody", False, day, "a"), (4, "bank", "ARS A", False, day, "a")],
+        "selection_id bigint, kind string, payer string, is_return boolean, posting_date date, "
+        "documents string")
+    got = {r.selection_id: (r.qty, r.print_qty, r.amount, r.error)
+           for r in ops.bill_selections(chosen, inv, cust).collect()}
+    assert got == {1: (1, 5, D("20"), None), 2: (-1, 0, None, "empty selection"),
+                   3: (1, 1, None, "invalid amount basis")}
