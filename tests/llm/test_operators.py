@@ -91,6 +91,17 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
     assert (got[1].text, got[2].text, got[3].text, got[None].text) == (None, "", " \n ", "some text")
 
 
+def test_frequent_and_rare_lines_are_dropped_alike(spark, monkeypatch):
+    monkeypatch.setattr(lines, "FREQUENT", 2)  # only lines with over half of all copies
+    common, rare = "A line in every document here.", "A line in three documents here."
+    docs = [(i, "\n".join([common, f"own {i}"] + [rare, rare] * (i < 3))) for i in range(9)]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    kept = {i: [f"own {i}"] for i in range(9)}
+    kept[2] += [rare, rare]
+    kept[8].insert(0, common)
+    assert got == {i: "\n".join(parts) for i, parts in kept.items()}
+
+
 def test_benchmark_passages_are_found_in_any_block(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 1)  # an automaton for each item
     items = spark.createDataFrame([(1, _text(5, 30)), (2, "Short ITEM"), (3, None), (4, "?!")],
