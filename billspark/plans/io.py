@@ -42,6 +42,29 @@ def legacy_customer_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
+def legacy_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the old extracts into the live invoice tables; rejected rows get a reason.
+
+    Writes invoices, lines and customers with the loaded rows added, and a
+    quarantine of the rejected ones.  A second run over those tables loads
+    nothing.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "legacy_history_load")
+    imported = write_version(legacy.legacy_invoice_import(t.legacy_invoice), f"{run}/imported")
+    rows = write_version(legacy.legacy_history(imported, t.sales_invoice, t.service_item), f"{run}/rows")
+    loaded = rows.where("error is null")
+    customers = write_version(
+        t.billing_customer.unionByName(legacy.history_customers(loaded, t.billing_customer)),
+        f"{run}/billing_customer")
+    added = {"sales_invoice": legacy.history_invoices(loaded, t.sales_invoice, customers),
+             "sales_invoice_item": legacy.history_lines(loaded, t.service_item)}
+    for table, new in added.items():
+        write_version(t.read(table).select(new.columns).unionByName(new), f"{run}/{table}")
+    write_version(rows.where("error is not null"), f"{run}/quarantine")
+    return rows
+
+
 def tariff_import(spark: SparkSession, data_dir: str,
                   price_list: str = DEFAULT_TARIFF_LIST) -> DataFrame:
     """Raw tariff as item prices; writes accepted prices and rejected rows."""
@@ -131,6 +154,23 @@ SELECT row_no, extract, CAST(pd AS DATE) AS posting_date, customer, ars, servici
 FROM t
 """
 
+# Old invoices as loaded into the live tables, with the error that keeps one out.
+LEGACY_HISTORY_LOAD_SQL = rf"""
+WITH i AS ({LEGACY_INVOICE_IMPORT_SQL})
+SELECT row_no, posting_date, upper(regexp_replace(customer, '^\s+|\s+$', '', 'g')) AS customer_name,
+       CASE ars WHEN 'PACIENTE PRIVADO' THEN 'Clientes Privados' WHEN 'SERVIMERD' THEN 'Servimerd'
+                WHEN 'Meds' THEN 'Meds' ELSE 'Clientes Seguros' END AS tipo_de_factura,
+       nullif(ars, 'PACIENTE PRIVADO') AS ars,
+       (SELECT min(item_code) FROM service_item s
+        WHERE upper(trim(s.item_name)) = upper(trim(i.servicio))) AS item_code,
+       ncf, reclamado, autorizado, diferencia,
+       CASE WHEN bad_date THEN 'bad date' WHEN ncf_blank THEN 'blank number'
+            WHEN ncf_repeated THEN 'repeated number' WHEN shares_mismatch THEN 'shares mismatch'
+            WHEN ncf IN (SELECT regexp_replace(ncf, '^\s+|\s+$', '', 'g') FROM sales_invoice
+                         WHERE ncf IS NOT NULL) THEN 'already loaded' END AS error
+FROM i
+"""
+
 # Old (name, insurer) pairs whose name is not a customer yet.
 LEGACY_CUSTOMER_IMPORT_SQL = r"""
 WITH n AS (SELECT upper(regexp_replace(CASE WHEN coalesce(customer, '') <> '' THEN customer

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billspark.operators import cleanup
 from billspark.operators import masterdata as ops
 from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
@@ -118,6 +119,19 @@ def user_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.user_normalize(Tables(spark, data_dir).billing_customer)
 
 
+def master_data_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean names, tax ids and phones of all master tables; list every changed value.
+
+    Writes the cleaned tables as new versions.  Columns of other tables that
+    name a centre keep the name as they have it.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "master_data_cleanup")
+    for table in cleanup.RULES:
+        write_version(cleanup.clean_table(t.read(table), table), f"{run}/{table}")
+    return cleanup.master_data_changes(t.billing_customer, t.medico, t.master_record)
+
+
 def patient_age(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Patient ages in whole years as of a day."""
     return ops.patient_age(Tables(spark, data_dir).billing_customer, as_of)
@@ -264,3 +278,31 @@ SELECT name, first_name, last_name, '' AS email,
          AS username
 FROM k
 """
+
+# Every value of the master tables that cleaning changes.
+MASTER_DATA_CLEANUP_SQL = r"""
+WITH v AS (
+  SELECT 'billing_customer' AS "table", name, 'customer_name' AS "column", 'name' AS kind, customer_name AS v
+  FROM billing_customer
+  UNION ALL SELECT 'billing_customer', name, 'tax_id', 'tax', tax_id FROM billing_customer
+  UNION ALL SELECT 'medico', name, 'telefono', 'phone', telefono FROM medico
+  UNION ALL SELECT 'master_record', name, 'name', 'name', name FROM master_record
+            WHERE doctype = 'Centro de Salud'
+  UNION ALL SELECT 'master_record', name, 'telefono', 'phone', telefono FROM master_record
+            WHERE doctype = 'Centro de Salud'
+  UNION ALL SELECT 'master_record', name, 'tax_id', 'tax', tax_id FROM master_record
+            WHERE doctype = 'Supplier'),
+s AS (SELECT *, CASE WHEN kind = 'name' THEN v ELSE replace(v, '-', '') END AS bare FROM v),
+b AS (SELECT * REPLACE (regexp_replace(bare, '^\s+|\s+$', '', 'g') AS bare) FROM s),
+c AS (SELECT *, CASE
+        WHEN kind = 'name' THEN upper(bare)
+        WHEN kind = 'phone' AND length(bare) = 10
+          THEN '(' || bare[1:3] || ') ' || bare[4:6] || '-' || bare[7:]
+        WHEN kind = 'phone' THEN v
+        WHEN length(bare) = 11 THEN bare[1:3] || '-' || bare[4:10] || '-' || bare[11:]
+        WHEN length(bare) = 9 THEN bare[1:1] || '-' || bare[2:3] || '-' || bare[4:8] || '-' || bare[9:]
+        ELSE bare END AS n FROM b)
+SELECT "table", name, "column", v AS old_value, n AS new_value,
+       "column" = 'name' AND (SELECT count(*) FROM c o WHERE o."column" = 'name' AND o.n = c.n) > 1 AS conflict
+FROM c WHERE v <> n
+"""

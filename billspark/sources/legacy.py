@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billspark.functions.text import normalize_item_code, normalize_name, strip_ws
-from billspark.operators.common import is_empty, mark_repeated
+from billspark.operators.common import is_empty, mark_repeated, not_empty, small
+from billspark.sources.conform import conform_schema
 
 OLD_EXTRACT = "old"
 
@@ -83,6 +84,72 @@ def new_customer_rows(pairs: DataFrame, customers: DataFrame) -> DataFrame:
         .alias(c) for c in customers.columns])
 
 
+PRIVATE_PATIENT = "PACIENTE PRIVADO"
+
+
+def legacy_history(imported: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Imported rows as they go into the invoice tables, with the error that keeps one out.
+
+    Rows already loaded are known by their fiscal number.  Only rows without
+    another error are looked up, so blank or repeated numbers meet nowhere.
+    """
+    fault = (F.when(F.col("bad_date"), "bad date").when(F.col("ncf_blank"), "blank number")
+             .when(F.col("ncf_repeated"), "repeated number")
+             .when(F.col("shares_mismatch"), "shares mismatch"))
+    codes = items.groupBy(normalize_name("item_name").alias("service")).agg(
+        F.min("item_code").alias("item_code")).where("service is not null")
+    ars = F.col("ars")
+    rows = imported.withColumns({"error": fault, "service": normalize_name("servicio")}).join(
+        small(codes), "service", "left").select(
+        "row_no", "posting_date", normalize_name("customer").alias("customer_name"),
+        F.when(ars == PRIVATE_PATIENT, "Clientes Privados").when(ars == "SERVIMERD", "Servimerd")
+        .when(ars == "Meds", "Meds").otherwise("Clientes Seguros").alias("tipo_de_factura"),
+        F.when(ars != PRIVATE_PATIENT, ars).alias("ars"), "item_code", "ncf",
+        "reclamado", "autorizado", "diferencia", "error")
+    loaded = invoices.select(strip_ws("ncf").alias("ncf")).where(not_empty("ncf")).distinct()
+    sound = rows.where("error is null").drop("error").join(
+        loaded.withColumn("error", F.lit("already loaded")), "ncf", "left")
+    return rows.where("error is not null").unionByName(sound)
+
+
+def history_customers(loaded: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer rows for patients of loaded rows who are not yet customers."""
+    known = customers.select(normalize_name("customer_name").alias("customer_name"))
+    pairs = loaded.select("customer_name", "ars").where(not_empty("customer_name"))
+    return new_customer_rows(pairs.join(known, "customer_name", "left_anti"), customers)
+
+
+def history_invoices(loaded: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """A submitted invoice for each loaded row, named by its fiscal number.
+
+    They continue the sequence of the stored invoices.
+    """
+    last = invoices.agg(F.max("seq")).first()[0] or 0
+    keys = customers.groupBy(normalize_name("customer_name").alias("customer_name")).agg(
+        F.min("name").alias("customer"))
+    return conform_schema(loaded.join(keys, "customer_name", "left").select(
+        _history_name().alias("name"), (F.col("row_no") + last).alias("seq"), "customer",
+        F.lit("Clientes").alias("customer_group"), "posting_date", F.lit(1).alias("docstatus"),
+        F.lit(False).alias("is_return"), "ncf", "tipo_de_factura", "ars",
+        F.col("reclamado").alias("monto_reclamado"), F.col("autorizado").alias("monto_autorizado"),
+        "diferencia"))
+
+
+def history_lines(loaded: DataFrame, items: DataFrame) -> DataFrame:
+    """The one line of each loaded row's invoice."""
+    known = items.groupBy("item_code").agg(
+        F.min(F.struct("item_name", "description", "item_group")).alias("item"))
+    return conform_schema(loaded.join(small(known), "item_code", "left").select(
+        _history_name().alias("parent"), F.lit(1).alias("idx"), "item_code", "item.*",
+        F.lit(1).alias("qty"), F.col("reclamado").alias("rate"), F.col("reclamado").alias("amount"),
+        F.col("reclamado").alias("claimed_amount"), F.col("autorizado").alias("authorized_amount"),
+        F.col("diferencia").alias("difference_amount")), "sales_invoice_item")
+
+
+def _history_name():
+    return F.concat(F.lit("HIST-"), F.col("ncf"))
+
+
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
 
 

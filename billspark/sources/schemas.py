@@ -75,8 +75,15 @@ _DDL = {
 
 TABLES = tuple(_DDL)
 
-# What users and insurers send in: read by jobs, but no part of the billing tables' backups.
-_INBOX_DDL = {
+# Read by jobs, but no part of the billing tables' backups: what users and insurers send in,
+# and records of centres, suppliers, users and the like.
+_OTHER_DDL = {
+    "master_record": (
+        "name string, doctype string, first_name string, last_name string, email string, "
+        "username string, tax_id string, tipo_rnc string, telefono string, direccion string, "
+        "is_group boolean, parent_item_group string, default_income_account string, "
+        "is_default boolean"
+    ),
     "claim_payment": "payment_id bigint, claim string, received_on date, amount decimal(18,2)",
     "user_selection": (
         "selection_id bigint, kind string, payer string, is_return boolean, posting_date date, "
@@ -120,4 +127,4 @@ def schema(table: str) -> StructType:
 
 def ddl(table: str) -> str:
     """The declared schema of a table as a DDL string."""
-    return _DDL[table] if table in _DDL else _INBOX_DDL[table]
+    return _DDL[table] if table in _DDL else _OTHER_DDL[table]
