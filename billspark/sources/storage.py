@@ -5,15 +5,13 @@ folder under a run folder, and the caller gets the new version back as a
 DataFrame read from storage (which also cuts the lineage of long plans).
 
 The root is the cluster's shared checkpoint folder, taken from the session
-(``spark.checkpoint.dir`` or the context's checkpoint directory).  Only a
-local session without one gets a private temporary folder, the way tests
-run; on a cluster a missing setting is an error, because a machine-local
-folder would not survive the loss of an executor.
+(``spark.checkpoint.dir`` or the context's checkpoint directory).  A missing
+setting is an error: a machine-local folder would not survive the loss of an
+executor.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +37,8 @@ def work_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that every executor can reach")
-    local = tempfile.mkdtemp(prefix="billspark-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every "
+                       "executor can reach (HDFS, S3, ...)")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

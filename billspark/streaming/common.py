@@ -2,9 +2,11 @@
 
 * ``read_stream`` -- a billing table as a file stream with its declared schema.
 * ``BatchVersions`` -- outputs written once per micro-batch id under a fresh
-  folder, plus an append-only commit log.  A batch that is replayed after a
-  restart writes a second, identical version for the same id; readers take
-  one version per id, so replays change nothing.  Nothing is overwritten.
+  folder, plus a commit log with a folder per batch.  A batch that is replayed
+  after a restart writes a second, identical version for the same id; readers
+  take one version per id, so replays change nothing.  Nothing is overwritten.
+  Batch ids have no gaps, so a batch finds what the one before it wrote
+  without looking at the rest of the log.
 * ``run_to_end`` -- start a query with the available-now trigger (each run
   consumes everything present, in as many micro-batches as the source
   limits allow) and wait for it.
@@ -53,41 +55,53 @@ class BatchVersions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
+        self.data_path = f"{root.rstrip('/')}/data"
+        self.log_path = f"{root.rstrip('/')}/commits"
 
     def write(self, df: DataFrame, batch_id: int) -> str:
-        path = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        attempt = f"run-{uuid.uuid4().hex}"
+        path = self._path(batch_id, attempt)
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(int(batch_id), path, time.time_ns())], "batch_id bigint, path string, at bigint")
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry = self.spark.createDataFrame([(attempt, time.time_ns())], "attempt string, at bigint")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.log_path}/batch={batch_id}")
         return path
 
-    def commits(self) -> list[tuple[int, str]]:
-        """One committed path per batch id (the latest attempt), in batch order."""
+    def _path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.data_path}/batch={batch_id}/attempt={attempt}"
+
+    def path(self, batch_id: int) -> str:
+        """Where the latest attempt at a batch has written."""
+        entries = self.spark.read.parquet(f"{self.log_path}/batch={batch_id}")
+        return self._path(batch_id, entries.agg(F.max_by("attempt", "at")).first()[0])
+
+    def last_batch(self) -> int | None:
+        """The newest committed batch id; None before the first."""
         try:
             log = self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return []
-        latest = log.groupBy("batch_id").agg(F.max_by("path", "at").alias("path"))
-        return sorted((r.batch_id, r.path) for r in latest.collect())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return log.agg(F.max("batch")).first()[0]
 
     def latest_before(self, batch_id: int) -> str | None:
-        earlier = [p for b, p in self.commits() if b < batch_id]
-        return earlier[-1] if earlier else None
+        return self.path(batch_id - 1) if batch_id else None
 
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
     def read_latest(self) -> DataFrame | None:
-        commits = self.commits()
-        return self.read(commits[-1][1]) if commits else None
+        last = self.last_batch()
+        return None if last is None else self.read(self.path(last))
 
     def read_all(self) -> DataFrame | None:
         """Union of every batch's committed output."""
-        paths = [p for _, p in self.commits()]
-        return self.spark.read.parquet(*paths) if paths else None
+        if self.last_batch() is None:
+            return None
+        committed = self.spark.read.parquet(self.log_path).groupBy("batch").agg(
+            F.max_by("attempt", "at").alias("attempt"))
+        return self.spark.read.parquet(self.data_path).join(
+            committed, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 class KeyedDeltas:
@@ -96,7 +110,8 @@ class KeyedDeltas:
 
     A batch writes only its changed rows, so its cost follows the batch, not
     the table.  Reading takes the last compaction and the deltas after it
-    and keeps, per key, the row of the latest batch.
+    and keeps, per key, the row of the latest batch.  ``compact_every`` must
+    stay the same for a root, as it tells which batches were compacted.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 16):
@@ -109,23 +124,23 @@ class KeyedDeltas:
     def write(self, changes: DataFrame, batch_id: int) -> None:
         self.deltas.write(changes.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")),
                           batch_id)
-        if batch_id % self.compact_every == self.compact_every - 1:
-            current = self.read(upto=batch_id)
-            if current is not None:
-                self.bases.write(current.withColumn("_batch", F.lit(int(batch_id))
-                                                    .cast("bigint")), batch_id)
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        bases = [(b, p) for b, p in self.bases.commits() if upto is None or b <= upto]
-        since = bases[-1][0] if bases else -1
-        paths = [p for b, p in self.deltas.commits()
-                 if b > since and (upto is None or b <= upto)]
-        if bases:
-            paths.insert(0, bases[-1][1])
-        if not paths:
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self._merged(batch_id + 1 - self.compact_every, batch_id)
+            self.bases.write(current.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")),
+                             batch_id)
+
+    def read(self) -> DataFrame | None:
+        last = self.deltas.last_batch()
+        if last is None:
             return None
+        return self._merged((last + 1) // self.compact_every * self.compact_every, last)
+
+    def _merged(self, first: int, last: int) -> DataFrame:
+        """The deltas from ``first`` to ``last`` on top of the compaction before them."""
+        paths = [self.bases.path(first - 1)] if first else []
+        paths += [self.deltas.path(batch) for batch in range(first, last + 1)]
         rows = self.spark.read.parquet(*paths)
-        others = [c for c in rows.columns if c not in (self.key, "_batch")]
+        others = [c for c in rows.columns if c not in (self.key, "_batch", "batch", "attempt")]
         latest = rows.groupBy(self.key).agg(
             F.max_by(F.struct(*others), F.col("_batch")).alias("_row"))
         return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others])

@@ -110,4 +110,4 @@ def test_keyed_deltas_compact_and_tolerate_replays(spark):
     store.write(spark.createDataFrame(batches[3], schema), 3)
     got = sorted(map(tuple, store.read().collect()))
     assert got == [("a", "PAID", 6), ("b", "UNPAID", 5), ("c", "PAID", 4)]
-    assert len(store.bases.commits()) == 2
+    assert store.bases.last_batch() == 3
