@@ -3,51 +3,55 @@
 Words are lower-cased runs of anything but white space; every text ends with
 an end token, which is also the context of the next text's first word.
 
-Counting.  Spark counts all words of the training texts.  Words and n-grams
-that make up more than a fixed share of all tokens go into the model, so its
-size has a bound whatever the corpus; an n-gram can only be that frequent if
-the n-grams in it are, and others are not even counted.  The remaining words
-keep their exact counts in a table, which is joined to the documents' rare
-words; none of those can be a hot key.
+Counting.  Every word, pair and triple of the training texts is in the model
+with its exact count, however rare it is, so a larger corpus always teaches
+more.  A context is one word or two; its count is that of the n-grams it
+begins.
 
 Model.  Probabilities are smoothed by absolute discounting: what is taken off
 the n-grams of a context goes to the words that follow it otherwise, by the
 probability after the shorter context.  Unknown words get the share of one
 word out of the discount of all words.
 
-Storage.  The n-grams form a trie.  A level holds, context by context, the
-words that follow, as one increasing sequence: each context's words are
-counted on from the last number of the context before.  Sequences and
-pointers are Elias-Fano coded, probabilities are kept in 16 bits.  The file is
-written to the shared folder, fetched by each executor once and memory-mapped
-by its workers.
+Storage.  The n-grams form a trie, cut into parts by ranges of the contexts'
+hashes; the number of parts follows the size of the corpus.  A part holds,
+context by context, the words that follow, as one increasing sequence: each
+context's words are counted on from the last number of the context before.
+Sequences and pointers are Elias-Fano coded.  Each part is built by one task,
+which then answers what the documents ask of it, so no machine holds the model.
+Contexts are told apart by 54 bits of a hash, the words after one by 40.
+
+Scoring.  Texts are taken in blocks.  A block sends each of its n-grams once,
+with its count in the rows that teach the model; the same message asks for the
+count in all of them.  A block's texts are then put together with the answers.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billspark.llm import elias_fano
 from billspark.llm.rows import pieces, utf8
-from billspark.sources.storage import cut_lineage, new_run_dir
+from billspark.sources.storage import new_run_dir, write_version
 
-WORD_SHARE = 2.0 ** -22  # words more frequent than this have a number
-NGRAM_SHARE = 2.0 ** -18  # words and n-grams more frequent than this are in the trie
-_BITS = 18  # of a word's number within an n-gram
 _DISCOUNT = 0.75
-_STEP = 1 / 4096  # of the stored logarithms
-_CHUNK = 1 << 22  # n-grams counted at once
-_PART = 1 << 21  # bytes of text numbered at once
-_KEPT_WORDS = 300_000  # different words counted before they are passed on
+_BLOCK = 1 << 23  # bytes of text counted or scored at once
+_PART = 1 << 23  # bytes of text per part of the trie; keeps its contexts below 2^23
+_CONTEXT_BITS = 54  # of a context's hash
+_WORD_BITS = 40  # of a word's hash within a context
+_ROW = "part int, chunk long, source int, a binary, b binary, c binary, d binary, e binary"
+_NO_CHUNK = -1  # of n-grams that only teach, and of totals
+_TEXTS = -1  # as source: the block's own texts
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -55,269 +59,241 @@ def tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all rows of ``text``; the empty word is the end token."""
+def _pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """The lowest bytes of 64-bit numbers, place by place, and compressed."""
+    data = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
 
-        def flush() -> pa.RecordBatch:
-            words = pa.array(seen.keys(), pa.binary()).cast(pa.string())
-            counts = pa.array(seen.values(), pa.int64())
-            seen.clear()
-            return pa.RecordBatch.from_arrays([words, counts], ["word", "n"])
+def _unpack(data: bytes, width: int = 8) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    data = pa.decompress(data[8:], size, "zstd", asbytes=True)
+    out = np.zeros((size // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<i8").ravel()
 
-        for batch in batches:
-            for text in utf8(batch):
-                seen.update(tokens(text))
-            seen[b""] += batch.num_rows
-            if len(seen) > _KEPT_WORDS:
-                yield flush()
-        yield flush()
-
-    return texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class NgramModel:
-    """Reads a model file; words are numbered from 1, and 0 is any other word."""
-
-    def __init__(self, path: str):
-        data = np.memmap(path, np.uint8, "r")
-        size = int(data[:8].view(np.int64)[0])
-        arrays = {name: data[begin:end].view(kind)
-                  for name, kind, begin, end in json.loads(bytes(data[8:8 + size]))}
-        words = bytes(arrays["words"]).split(b"\n")
-        self.numbers = {word: i + 1 for i, word in enumerate(words)}
-        self.end = self.numbers.get(b"", 0)
-        self.counts = arrays["counts"]
-        self.tokens, self.types, self.in_trie = (int(x) for x in arrays["totals"])
-        self._levels = []
-        for order in range(2, 4):
-            if f"{order}.log" in arrays:
-                follows, begins = (
-                    elias_fano.EliasFano({k: arrays[f"{order}.{part}.{k}"]
-                                          for k in ("low", "high", "ranks", "shape")})
-                    for part in ("words", "begins"))
-                self._levels.append((follows, begins, arrays[f"{order}.log"], arrays[f"{order}.rest"]))
-
-    def number(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The numbers of all tokens of some texts, after an end token."""
-        get = self.numbers.get
-        ids = [self.end]
-        for words in texts:
-            ids += [get(word, 0) for word in words]
-            ids.append(self.end)
-        return np.array(ids, np.int64)
-
-    def _find(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The place of ``word`` among those that follow ``context``, or -1."""
-        follows, begins, _, _ = self._levels[level]
-        place = np.full(len(word), -1)
-        ask = np.flatnonzero((context >= 0) & (word > 0) & (word <= self.in_trie))
-        if not len(ask) or not follows.size:
-            return place
-        pairs, back = np.unique(context[ask] << _BITS | word[ask] - 1, return_inverse=True)
-        contexts, group = np.unique(pairs >> _BITS, return_inverse=True)
-        # Pointers have the context's number added, which keeps them increasing.
-        begin, end = (begins.get(contexts + i) - contexts - i for i in (0, 1))
-        base = np.where(begin > 0, follows.get(np.maximum(begin - 1, 0)), 0)
-        at = follows.find(base[group] + (pairs & ((1 << _BITS) - 1)) + 1)
-        place[ask] = np.where((at >= begin[group]) & (at < end[group]), at, -1)[back]
-        return place
-
-    def places(self, ids: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each token's context in the level above, and its place after it, by levels.
-
-        -1 stands for none.  The first token has no context, and none reaches
-        into another text.  The last context belongs to the level not yet there.
-        """
-        before = np.concatenate(([0], ids[:-1]))
-        contexts, places = [np.where(before <= self.in_trie, before - 1, -1)], []
-        for level in range(len(self._levels)):
-            places.append(self._find(level, contexts[level], ids))
-            context = np.concatenate(([-1], places[level][:-1]))
-            contexts.append(np.where(before == self.end, -1, context))
-        return contexts, places
-
-    def log_word(self, count: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their counts, whatever the context."""
-        return np.log10(_alone(count, self.tokens, self.types))
-
-    def log_tokens(self, ids: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the tokens before it.
-
-        For words without a number it is only what the context leaves to other
-        words; the probability of the word itself is to be added.
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the given spans, one span after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Block:
+    """The n-grams of some texts, each once, grouped by contexts in order of their hashes.
+
+    ``ids`` numbers the tokens within the block, 0 being the end token, with
+    which it begins; ``hashes`` has the hash of each number's word.  ``counts``
+    only has n-grams that end in one of the tokens marked in ``taught``.
+    """
+
+    def __init__(self, ids: np.ndarray, hashes: np.ndarray, taught: np.ndarray):
+        self.ids, self.hashes, n = ids, hashes, len(hashes)
+        pairs, self.pair = np.unique(ids[:-1] * n + ids[1:], return_inverse=True)
+        # No context reaches into another text.
+        self.inner = np.flatnonzero(ids[1:-1] != 0) + 1
+        triples, triple = np.unique(self.pair[self.inner - 1] * n + ids[self.inner + 1], return_inverse=True)
+        self.triple = triple + len(pairs)
+        first, second = hashes[pairs // n], hashes[pairs % n]
+        both = (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)) >> np.uint64(64 - _CONTEXT_BITS)
+        first_bits = (hashes.view(np.uint64) >> np.uint64(64 - _CONTEXT_BITS)).view(np.int64)
+        # The last bit tells single words from pairs.
+        contexts = np.concatenate([first_bits | 1, both.view(np.int64) & ~1])
+        sizes = np.bincount(np.concatenate([pairs // n, triples // n + n]), minlength=len(contexts))
+        self.by_hash = np.argsort(contexts)
+        self.contexts, self.sizes = contexts[self.by_hash], sizes[self.by_hash]
+        self.order = _spans((np.cumsum(sizes) - sizes)[self.by_hash], self.sizes)
+        words = np.concatenate([pairs % n, triples % n])[self.order]
+        self.words = hashes[words] & (1 << _WORD_BITS) - 1
+        grams = np.concatenate([self.pair[taught[1:]], self.triple[taught[self.inner + 1]]])
+        self.counts = np.bincount(grams, minlength=len(words))[self.order]
+
+    @classmethod
+    def of(cls, texts: list[bytes | None], taught: list[bool]) -> Block:
+        """The block of some texts, of which those marked in ``taught`` teach the model."""
+        numbers: defaultdict = defaultdict()
+        numbers.default_factory = numbers.__len__
+        ids, ends = [numbers[b""]], [0]
+        for text in texts:
+            ids.extend(map(numbers.__getitem__, tokens(text)))
+            ids.append(0)
+            ends.append(len(ids) - 1)
+        hashes = b"".join([blake2b(word, digest_size=8).digest() for word in numbers])
+        marks = np.concatenate([[False], np.repeat(np.array(taught, bool), np.diff(ends))])
+        return cls(np.array(ids, np.int64), np.frombuffer(hashes, "<i8"), marks)
+
+    def parts(self, n: int) -> Iterator[tuple[int, slice, slice]]:
+        """Each part of the trie with its contexts and n-grams."""
+        edges = np.searchsorted((self.contexts >> _CONTEXT_BITS - 31) * n >> 31, np.arange(n + 1))
+        grams = np.concatenate([[0], np.cumsum(self.sizes)])[edges]
+        for part in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
+            yield part, slice(edges[part], edges[part + 1]), slice(grams[part], grams[part + 1])
+
+    def log_tokens(self, counts: np.ndarray, types: np.ndarray, found: np.ndarray,
+                   all_tokens: int, all_types: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count in training, and its log10 probability after the tokens before it.
+
+        ``counts`` and ``types`` say how many tokens and different words follow
+        each context, ``found`` how often each n-gram occurs.
         """
-        log = np.where(ids > 0, self.log_word(self.counts[np.maximum(ids, 1) - 1]), 0.0)
-        for (_, _, logs, rests), context, place in zip(self._levels, *self.places(ids)):
-            log = np.where(context >= 0, log - _STEP * rests[np.maximum(context, 0)], log)
-            if len(logs):
-                log = np.where(place >= 0, -_STEP * logs[np.maximum(place, 0)], log)
-        return log
-
-
-def _alone(count: np.ndarray, tokens: int, types: int) -> np.ndarray:
-    """Share of a word by its count: discounted, and an equal part of all discounts."""
-    return (np.maximum(count - _DISCOUNT, 0) + _DISCOUNT * types / (types + 1)) / tokens
-
-
-def _coded(probability: np.ndarray) -> np.ndarray:
-    """Negative log10 in steps, as 16-bit numbers."""
-    steps = np.round(-np.log10(np.maximum(probability, 1e-15)) / _STEP)
-    return np.clip(steps, 0, 65535).astype(np.uint16)
-
-
-def _level(contexts: np.ndarray, words: np.ndarray, n_contexts: int) -> dict[str, np.ndarray]:
-    """The words that follow each context, and where each context begins."""
-    begins = np.searchsorted(contexts, np.arange(n_contexts + 1))
-    last = np.where(begins[1:] > begins[:-1], np.append(words, 0)[begins[1:] - 1], 0)
-    base = np.cumsum(last) - last
-    parts = {"words": elias_fano.encode(words + base[contexts]),
-             "begins": elias_fano.encode(begins + np.arange(n_contexts + 1))}
-    return {f"{part}.{k}": v for part, arrays in parts.items() for k, v in arrays.items()}
-
-
-def _store(docs: DataFrame, arrays: dict[str, np.ndarray]) -> str:
-    """Write the arrays to one file in the shared folder; its name for the executors."""
-    index, at = [], 0
-    for name, array in arrays.items():
-        index.append([name, array.dtype.str, at, at + array.nbytes])
-        at += -(-array.nbytes // 8) * 8
-    size = 8192 * (1 + len(json.dumps(index)) // 4096)
-    head = json.dumps([[n, k, a + size, b + size] for n, k, a, b in index]).encode().ljust(size - 8)
-    data = b"".join([np.int64(size - 8).tobytes(), head,
-                     *(a.tobytes().ljust(-(-a.nbytes // 8) * 8, b"\0") for a in arrays.values())])
-    context = docs.sparkSession.sparkContext
-    name = f"ngrams-{uuid.uuid4().hex}"
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{new_run_dir(docs.sparkSession, 'ngrams')}/{name}")
-    out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
-    out.write(bytearray(data))
-    out.close()
-    context.addFile(path.toString())
-    return name
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The columns of the batches, cut into parts of about ``_PART`` bytes of text."""
+        count, kinds, times = (np.empty(len(x), np.int64) for x in (counts, types, found))
+        count[self.by_hash], kinds[self.by_hash], times[self.order] = counts, types, found
+        known = count[self.ids[1:]]
+        if not all_tokens:
+            return known, np.zeros(len(known))
+        chance = (np.maximum(known - _DISCOUNT, 0) + _DISCOUNT * all_types / (all_types + 1)) / all_tokens
+
+        def after(context: np.ndarray, gram: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+            n = count[context]
+            longer = np.maximum(times[gram] - _DISCOUNT, 0) + _DISCOUNT * kinds[context] * shorter
+            return np.where(n > 0, longer / np.maximum(n, 1), shorter)
+
+        chance = after(self.ids[:-1], self.pair, chance)
+        chance[self.inner] = after(self.pair[self.inner - 1] + len(self.hashes), self.triple, chance[self.inner])
+        return known, np.log10(chance)
+
+
+class TriePart:
+    """Counts of the n-grams whose contexts fall into one range of hashes."""
+
+    def __init__(self, blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        """``blocks`` has contexts, their numbers of n-grams, and the n-grams' words and counts."""
+        none = np.zeros(0, np.int64)
+        contexts, sizes, words, counts = (np.concatenate(x) for x in zip((none,) * 4, *blocks))
+        taught = counts > 0
+        contexts, place = np.unique(np.repeat(contexts, sizes)[taught], return_inverse=True)
+        grams, counts = place << _WORD_BITS | words[taught], counts[taught]
+        order = np.argsort(grams)
+        grams = grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=-1))
+        self._times = np.add.reduceat(counts[order], first) if len(first) else none
+        context, word = grams[first] >> _WORD_BITS, (grams[first] & (1 << _WORD_BITS) - 1) + 1
+        begins = np.searchsorted(context, np.arange(len(contexts) + 1))
+        self._counts = np.diff(np.concatenate([[0], np.cumsum(self._times)])[begins])
+        last = word[begins[1:] - 1]
+        base = np.cumsum(last) - last
+        coded = lambda values: elias_fano.EliasFano(elias_fano.encode(values))
+        self._contexts, self._words = coded(contexts), coded(word + base[context])
+        self._begins = coded(begins)
+        single = contexts & 1 == 1
+        self.tokens, self.types = int(self._counts[single].sum()), int(single.sum())
+
+    def find(self, contexts: np.ndarray, sizes: np.ndarray,
+             words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens and different words after each context, and the count of each n-gram."""
+        counts, types, times = (np.zeros(len(x), np.int64) for x in (contexts, contexts, words))
+        place = self._contexts.find(contexts)
+        known = np.flatnonzero(place >= 0)
+        if len(known):
+            place = place[known]
+            begin, end = self._begins.get(place), self._begins.get(place + 1)
+            counts[known], types[known] = self._counts[place], end - begin
+            base = np.where(begin > 0, self._words.get(np.maximum(begin - 1, 0)), 0)
+            grams = _spans((np.cumsum(sizes) - sizes)[known], sizes[known])
+            begin, end, base = (np.repeat(x, sizes[known]) for x in (begin, end, base))
+            at = self._words.find(base + words[grams] + 1)
+            hit = (at >= begin) & (at < end)
+            times[grams[hit]] = self._times[at[hit]]
+        return counts, types, times
+
+
+def _batch(*row) -> pa.RecordBatch:
+    names = [column.split()[0] for column in _ROW.split(", ")]
+    kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 5
+    return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        texts = utf8(batch)
-        for part in pieces([len(text or b"") for text in texts], _PART):
-            rows = batch.slice(part.start, part.stop - part.start)
-            yield dict(zip(rows.schema.names, rows.columns)) | {"text": texts[part]}
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def _count_ngrams(texts: DataFrame, file: str, level: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams more frequent than ``least``: context and word in one number, and their counts."""
+def _ask(rows: DataFrame, parts: int, scored: bool) -> DataFrame:
+    """The n-grams of ``rows`` for the parts of the trie, and the blocks' texts if they are scored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = NgramModel(SparkFiles.get(file))
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
-        for texts in _parts(batches):
-            ids = model.number([tokens(text) for text in texts["text"]])
-            context = model.places(ids)[0][level]
-            good = np.flatnonzero((context >= 0) & (ids > 0) & (ids <= model.in_trie))
-            held.append(context[good] << _BITS | ids[good] - 1)
-            size += len(good)
-            if size > _CHUNK:
-                yield flush()
-                size = 0
-        if held:
-            yield flush()
-
-    grams = (texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") > least).orderBy("gram").toArrow())
-    return grams["gram"].to_numpy(), grams["n"].to_numpy()
-
-
-def train(texts: DataFrame, words: DataFrame) -> tuple[str, int, int]:
-    """Fit the model to the column ``text``, given the words' counts.
-
-    Returns the model file's name, the number of tokens and that of words.
-    """
-    total, types = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    numbered = (words.where(F.col("n") > total * WORD_SHARE)
-                .orderBy(F.desc("n"), "word").toArrow())
-    counts = numbered["n"].to_numpy()
-    in_trie = int((counts > total * NGRAM_SHARE).sum())
-    arrays = {"words": np.frombuffer("\n".join(numbered["word"].to_pylist()).encode(), np.uint8),
-              "counts": counts, "totals": np.array([total, types, in_trie])}
-    file = _store(texts, arrays)
-    above, shorter = counts[:in_trie], _alone(counts, total, types)
-    last_word, known = np.arange(in_trie), None
-    for order in (2, 3):
-        grams, n = _count_ngrams(texts, file, order - 2, total * NGRAM_SHARE)
-        context, word = grams >> _BITS, grams & ((1 << _BITS) - 1)
-        seen = (n - _DISCOUNT) / above[context]
-        rest = np.clip(1 - np.bincount(context, seen, len(above)), 1e-9, 1)
-        # The same word after the context without its first word.
-        lower = word if known is None else np.searchsorted(known, last_word[context] << _BITS | word)
-        chance = seen + rest[context] * shorter[lower]
-        arrays |= {f"{order}.{k}": v for k, v in _level(context, word + 1, len(above)).items()}
-        arrays |= {f"{order}.log": _coded(chance), f"{order}.rest": _coded(rest)}
-        file = _store(texts, arrays)
-        above, shorter, last_word, known = n, chance, word, grams
-    return file, total, types
-
-
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts, taught = utf8(batch), batch.column("taught").to_pylist()
+            for at in pieces([len(text or b"") for text in texts], _BLOCK):
+                block = Block.of(texts[at], taught[at])
+                if scored:
+                    ids = batch.column("id").slice(at.start, at.stop - at.start)
+                    yield _batch(chunk % 2 ** 32 % parts, chunk, _TEXTS, _pack(block.ids, 4), _pack(block.hashes),
+                                 _pack(ids.fill_null(0).to_numpy()),
+                                 _pack(ids.is_null().to_numpy(zero_copy_only=False), 1), None)
+                for part, contexts, grams in block.parts(parts):
+                    words, place = np.unique(block.words[grams], return_inverse=True)
+                    yield _batch(part, chunk if scored else _NO_CHUNK, part,
+                                 _pack(np.diff(block.contexts[contexts], prepend=0)), _pack(block.sizes[contexts]),
+                                 _pack(np.diff(words, prepend=0)), _pack(place), _pack(block.counts[grams]))
+                chunk += 1
+
+    return rows.mapInArrow(run, _ROW)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build a part of the trie from all n-grams sent to it, then answer each block."""
+    sent = []
+    for row in _rows(batches):
+        if row["source"] == _TEXTS:
+            yield _batch(*row.values())
+        else:
+            sent.append(row)
+
+    def grams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.cumsum(_unpack(row["a"])), _unpack(row["b"]), np.cumsum(_unpack(row["c"]))[_unpack(row["d"])]
+
+    trie = TriePart([(*grams(row), _unpack(row["e"])) for row in sent])
+    for row in sent:
+        if row["chunk"] != _NO_CHUNK:
+            yield _batch(row["part"], row["chunk"], row["source"], *map(_pack, trie.find(*grams(row))), None, None)
+    yield _batch(None, _NO_CHUNK, 0, _pack(np.array([trie.tokens, trie.types])), None, None, None, None)
+
+
+def score(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Score every row of ``docs`` by a model of the texts of ``training``.
 
+    ``training`` is a table, or a condition for those rows of ``docs`` that
+    teach the model, which saves reading and sending them twice.
+
     Returns ``id``, ``n_tokens`` (words and the end token), ``n_known`` (those
     that occur in training), ``train_tokens``, ``base_score`` and ``score``:
     log10 probabilities of the text by words alone, with 0.1 added to each
     count, and by the model.  Null texts count as empty, in training too.
     Repeated rows are scored each on its own.
     """
-    texts = training.select(F.col(text_col).alias("text"))
-    words = cut_lineage(count_words(texts))
-    file, total, types = train(texts, words)
+    text = F.col(text_col).alias("text")
+    own = F.lit(False) if isinstance(training, DataFrame) else F.coalesce(training, F.lit(False))
+    sources = [(docs.select(F.col(id_col).cast("long").alias("id"), text, own.alias("taught")), True)]
+    if isinstance(training, DataFrame):
+        sources.append((training.select(text, F.lit(True).alias("taught")), False))
+    size = sum(rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0 for rows, _ in sources)
+    parts = size // _PART + 1
+    asked = reduce(DataFrame.union, [_ask(rows, parts, scored) for rows, scored in sources])
+    answers = write_version(asked.repartitionById(parts, "part").mapInArrow(_answer, _ROW),
+                            f"{new_run_dir(docs.sparkSession, 'ngrams')}/answers")
+    totals = [_unpack(bytes(r.a)) for r in answers.where(F.col("chunk") == _NO_CHUNK).select("a").toLocalIterator()]
+    total, types = (int(x) for x in np.sum(totals, axis=0)) if totals else (0, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = NgramModel(SparkFiles.get(file))
-        for part in _parts(batches):
-            split = [tokens(text) for text in part["text"]]
-            ids = model.number(split)
-            sizes = np.array([len(words) + 1 for words in split])
-            starts = np.cumsum(sizes) - sizes
-            log, ids = model.log_tokens(ids)[1:], ids[1:]
-            base = np.where(ids > 0, np.log10(model.counts[np.maximum(ids, 1) - 1] + 0.1), 0.0)
-            rare, times, ends = [], [], [0]
-            for words, start in zip(split, starts):
-                new = np.flatnonzero(ids[start:start + len(words) + 1] == 0)
-                found = Counter([words[i] if i < len(words) else b"" for i in new.tolist()])
-                rare += found.keys()
-                times += found.values()
-                ends.append(len(rare))
-            rare = pa.StructArray.from_arrays(
-                [pa.array(rare, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], ["word", "times"])
+        for _, (own, *found) in groupby(_rows(batches), lambda row: row["chunk"]):
+            ids = _unpack(own["a"], 4)
+            block = Block(ids, _unpack(own["b"]), np.zeros(len(ids), bool))
+            found = [[_unpack(row[name]) for name in "abc"] for row in found]
+            known, log = block.log_tokens(*map(np.concatenate, zip(*found)), total, types)
+            ends = np.flatnonzero(block.ids[1:] == 0)
+            starts = np.concatenate([[0], ends[:-1] + 1])
+            base = np.log10((known + 0.1) / (total + 0.1 * (types + 1)))
             yield pa.RecordBatch.from_arrays(
-                [part["id"], pa.array(sizes), pa.array(np.add.reduceat((ids > 0).astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(log, starts)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
-                ["id", "n_tokens", "n_known", "base", "log", "rare"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    scored = rows.mapInArrow(run, "id long, n_tokens long, n_known long, base double, log double, "
-                                  "rare array<struct<word:string,times:long>>")
-    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
-    n = F.coalesce("n", F.lit(0))
-    alone = (F.greatest(n - _DISCOUNT, F.lit(0.0)) + _DISCOUNT * types / (types + 1)) / max(1, total)
-    rare = (scored.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(n + 0.1)).alias("more_base"),
-        F.sum(F.col("times") * F.log10(alone)).alias("more_log")))
-    more = lambda name, part: F.col(name) + F.coalesce(part, F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        "id", "n_tokens", more("n_known", "more_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (more("base", "more_base") - F.col("n_tokens") * float(np.log10(total + 0.1 * (types + 1))))
-        .alias("base_score"),
-        more("log", "more_log").alias("score"))
+                [pa.array(_unpack(own["c"]), mask=_unpack(own["d"], 1) == 1), pa.array(ends - starts + 1),
+                 pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
+                 pa.array(np.full(len(ends), total)),
+                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(log, starts))],
+                ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (answers.where(F.col("chunk") != _NO_CHUNK).repartition("chunk")
+            .sortWithinPartitions("chunk", "source")
+            .mapInArrow(run, "id long, n_tokens long, n_known long, train_tokens long, "
+                             "base_score double, score double"))

@@ -87,7 +87,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, by a model of nine tenths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(10) == 0, F.lit(False))
-    found = ngram_model.score(docs, docs.where(~held_out))
+    found = ngram_model.score(docs, ~held_out)
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

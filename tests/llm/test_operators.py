@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 import sentencepiece
 import xxhash
-from pyspark import SparkFiles
+from pyspark.sql import functions as F
 
 from billspark.llm import (components, decontaminate, elias_fano, embeddings, language, licenses,
                            lines, ngram_model, quality, sentencepieces, sharding, simhash)
@@ -225,20 +226,56 @@ def test_elias_fano_finds_and_reads():
         assert coded.get(np.arange(len(values))).tolist() == values.tolist()
 
 
-def test_model_probabilities_add_up_to_one(spark):
-    docs = spark.createDataFrame([(i, _text(i, 20)) for i in range(50)], DOCS).select("text")
-    words = ngram_model.count_words(docs)
-    file, total, types = ngram_model.train(docs, words)
-    model = ngram_model.NgramModel(SparkFiles.get(file))
-    assert (total, types) == (50 * 21, len(set(" ".join(_text(i, 20) for i in range(50)).split())) + 1)
-    everything = [*model.numbers, b"unknown"]
+def test_model_probabilities_add_up_to_one():
+    texts = [_text(i, 20).encode() for i in range(50)]
+    counted = ngram_model.Block.of(texts, [True] * len(texts))
+    trie = ngram_model.TriePart([(counted.contexts, counted.sizes, counted.words, counted.counts)])
+    assert (trie.tokens, trie.types) == (50 * 21, len(set(b" ".join(texts).split())) + 1)
+    everything = [*set(b" ".join(texts).split()), b"", b"unknown"]
     for context in ([], [b"river"], [b"green", b"hills"], [b"unknown", b"night"]):
         chances = []
         for word in everything:
-            ids = model.number([[*context, word]])[:len(context) + 2]
-            log = model.log_tokens(ids)[-1]
-            chances.append(10 ** (log if ids[-1] else log + model.log_word(np.array([0]))[0]))
-        assert sum(chances) == pytest.approx(1, abs=0.002)
+            block = ngram_model.Block.of([b" ".join([*context, word])], [False])
+            found = trie.find(block.contexts, block.sizes, block.words)
+            chances.append(10 ** block.log_tokens(*found, trie.tokens, trie.types)[1][len(context)])
+        assert sum(chances) == pytest.approx(1, abs=1e-9)
+
+
+def _trigram_score(text, training):
+    """log10 probability of a text, from plain counts of all n-grams."""
+    counts, follows = Counter(), defaultdict(set)
+    for words in training:
+        words = ["", *words.split(), ""]
+        for n in (1, 2, 3):
+            for i in range(len(words) - n + 1):
+                gram = tuple(words[i:i + n])
+                if n > 1 or i:
+                    counts[gram] += 1
+                    follows[gram[:-1]].add(gram[-1])
+    total, types = sum(n for gram, n in counts.items() if len(gram) == 1), len(follows[()])
+    words, log = ["", *text.split(), ""], 0
+    for i in range(1, len(words)):
+        chance = (max(counts[words[i],] - 0.75, 0) + 0.75 * types / (types + 1)) / total
+        for context in (tuple(words[i - 1:i]), tuple(words[i - 2:i]) if i > 1 else ()):
+            if context and counts[context]:
+                chance = (max(counts[*context, words[i]] - 0.75, 0)
+                          + 0.75 * len(follows[context]) * chance) / counts[context]
+        log += math.log10(chance)
+    return log
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark, monkeypatch):
+    # 600,000 tokens, so what occurs once has a share far below 2^-18.
+    monkeypatch.setattr(ngram_model, "_PART", 1 << 18)
+    monkeypatch.setattr(ngram_model, "_BLOCK", 1 << 18)
+    training = [_text(i, 300) for i in range(2000)] + ["winter stone zebra crossing", "rain zebra crossing ahead"]
+    docs = ["winter stone zebra crossing", "stone zebra ahead", "river unseen river", _text(5, 300), ""]
+    wanted = pytest.approx({i: _trigram_score(text, training) for i, text in enumerate(docs)})
+    asked = spark.createDataFrame(list(enumerate(docs)), DOCS)
+    others = spark.createDataFrame(list(enumerate(training, 100)), DOCS)
+    assert {r.id: r.score for r in ngram_model.score(asked, others).collect()} == wanted
+    together = ngram_model.score(asked.union(others), F.col("doc_id") >= 100)
+    assert {r.id: r.score for r in together.where("id < 100").collect()} == wanted
 
 
 def test_scores_of_odd_texts(spark):
