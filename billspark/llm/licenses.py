@@ -74,7 +74,8 @@ def bands() -> Column:
 
     A band orders hashes by their difference from a number of its own.
     """
-    masks = [(0x9E3779B97F4A7C15 * (2 * band + 1)) % (1 << 63) for band in range(BANDS)]
+    # As signed numbers; half of them flip the sign, so hashes of either sign can be the least.
+    masks = [(0x9E3779B97F4A7C15 * (2 * band + 1) + (1 << 63)) % (1 << 64) - (1 << 63) for band in range(BANDS)]
     return F.array(*[
         F.least(*[F.col(f"s{k}").bitwiseXOR(F.lit(mask)) for k in range(WINDOW)])
         .bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.lit(band)) for band, mask in enumerate(masks)])

@@ -300,6 +300,19 @@ def test_licences_are_found_wherever_they_stand(spark):
     assert {doc for doc, _ in found} <= {doc for doc, _ in wanted}
 
 
+def test_notices_of_one_shingle_are_found_whatever_their_hash(spark):
+    # Made-up notices of five words.
+    notices = [(f"n{i}", f"terms {i} apply to this") for i in range(60)]
+    templates = spark.createDataFrame(notices, "license string, notice string")
+    hashes = templates.select(licenses.shingles(F.col("notice"))[0].alias("h")).collect()
+    assert 15 < sum(r.h < 0 for r in hashes) < 45
+    rows = [(100 * i + k, f"{_text(100 * i + k, 5 + k)} {notice} {_text(i, 9)}")
+            for i, (_, notice) in enumerate(notices) for k in range(10)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, DOCS), templates).collect()
+    assert {r.license for r in found if r.license == f"n{r.id // 100}"} == {name for name, _ in notices}
+    assert len(found) >= 0.97 * len(rows)
+
+
 def test_empty_tables_give_empty_results(spark, piece_model):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
