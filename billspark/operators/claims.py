@@ -85,7 +85,7 @@ def claims(invoices: DataFrame) -> DataFrame:
 
 
 def claim_selections(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per claim: its selection, the non-NULL key lists of its lines joined in idx order."""
+    """Per claim: its selection, the non-NULL key lists of its lines joined in idx order ('' if none)."""
     heads = claims(invoices).select(F.col("name").alias("parent"), "customer", "is_return",
                                     "docstatus")
     claim_lines = distinct_lines(lines.select("parent", "idx", "paid_sales_invoices")
@@ -94,7 +94,8 @@ def claim_selections(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("idx", "paid_sales_invoices"))),
                         lambda s: s["paid_sales_invoices"]), ",").alias("selection"))
-    return heads.join(per_claim, "parent", "left").withColumnRenamed("parent", "name")
+    return heads.join(per_claim, "parent", "left").withColumn(
+        "selection", F.coalesce("selection", F.lit(""))).withColumnRenamed("parent", "name")
 
 
 def selection_totals(selections: DataFrame, invoices: DataFrame, key: str) -> DataFrame:

@@ -228,6 +228,7 @@ def rental_amounts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     priced = lines_with_invoice(invoices, lines, ("parent", "idx", "rate"), ("inv_tipo",)).where(
         F.col("inv_tipo") == "Alquiler")
     return priced.select("parent", "idx", F.col("rate").alias("claimed_amount"),
+                         F.lit(0).cast("decimal(18,2)").alias("authorized_amount"),
                          F.col("rate").alias("difference_amount"))
 
 

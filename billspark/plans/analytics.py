@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billspark.operators import analytics as ops
+from billspark.operators import companions, episodes, rollup
+from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
 
 
@@ -93,6 +95,38 @@ FROM l WHERE EXISTS (SELECT 1 FROM o WHERE o.item = l.item_code AND o.day = l.we
 GROUP BY 1, 2
 """
 
+def companion_items(spark: SparkSession, data_dir: str, min_invoices: int = 20,
+                    min_share: float = 0.3) -> DataFrame:
+    """Invoices that lack an item often billed together with one they hold."""
+    t = Tables(spark, data_dir)
+    sets = write_version(companions.baskets(t.sales_invoice, t.sales_invoice_item),
+                         f"{new_run_dir(spark, 'companion_items')}/baskets")
+    return companions.missing_companions(sets, companions.companions(sets, min_invoices, min_share))
+
+
+def care_episodes(spark: SparkSession, data_dir: str, idle_days: int = 30) -> DataFrame:
+    """Each patient's visits in episodes separated by longer pauses, with doctors and cost."""
+    t = Tables(spark, data_dir)
+    return episodes.care_episodes(t.sales_invoice, t.sales_invoice_item, idle_days)
+
+
+def coverage_change_points(spark: SparkSession, data_dir: str, penalty: float = 50.0) -> DataFrame:
+    """When each insurer's usual coverage changed, and what it was before and after."""
+    t = Tables(spark, data_dir)
+    return episodes.coverage_periods(episodes.monthly_coverage(t.sales_invoice, t.sales_invoice_item), penalty)
+
+
+def revenue_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and typical amounts per insurer over the twelve months up to each month.
+
+    Writes one summary per insurer and month; the ranges are answered from these alone.
+    """
+    t = Tables(spark, data_dir)
+    summaries = write_version(rollup.monthly_summaries(t.sales_invoice, t.sales_invoice_item),
+                              f"{new_run_dir(spark, 'revenue_sketch_rollup')}/summaries")
+    return rollup.over_months(summaries, summaries)
+
+
 # First submit event of every claim.
 CLAIM_SUBMISSION_LAG_SQL = """
 WITH f AS (SELECT docname, min(event_time) AS first_submit FROM doc_event
@@ -172,3 +206,30 @@ SELECT price_list, item_code, count(*) AS lines, count(*) FILTER (rate > high) A
        coalesce(sum(qty * (low - rate)) FILTER (rate < low), 0) AS underbilled
 FROM k JOIN a USING (price_list, item_code) GROUP BY 1, 2
 """
+
+# Invoices that lack a usual companion of an item they hold.
+COMPANION_ITEMS_SQL = """
+WITH b AS (SELECT DISTINCT i.name, l.item_code AS item FROM sales_invoice i JOIN sales_invoice_item l
+           ON l.parent = i.name WHERE docstatus = 1 AND NOT is_return AND customer_group = 'Clientes'),
+n AS (SELECT item, count(*) AS n FROM b GROUP BY item HAVING n >= 20),
+p AS (SELECT x.item AS held_item, y.item AS missing_item, count(*)::DOUBLE / any_value(n.n) AS share
+      FROM b x JOIN b y ON x.name = y.name AND x.item <> y.item JOIN n ON n.item = x.item
+      GROUP BY 1, 2 HAVING share >= 0.3)
+SELECT b.name, missing_item, held_item, share FROM b JOIN p ON p.held_item = b.item
+WHERE (b.name, missing_item) NOT IN (SELECT (name, item) FROM b)
+QUALIFY row_number() OVER (PARTITION BY b.name, missing_item ORDER BY share DESC, held_item) = 1
+"""
+
+# A patient's visits, a new episode after each pause of more than 30 days.
+CARE_EPISODES_SQL = """
+WITH l AS (SELECT parent, sum(amount) AS amount
+           FROM (SELECT DISTINCT parent, idx, amount FROM sales_invoice_item) GROUP BY parent),
+v AS (SELECT customer, posting_date AS d, nullif(medico, '') AS medico, amount,
+             posting_date - lag(posting_date) OVER (PARTITION BY customer ORDER BY posting_date) > 30 AS fresh
+      FROM sales_invoice i LEFT JOIN l ON l.parent = i.name
+      WHERE docstatus = 1 AND NOT is_return AND customer_group = 'Clientes'),
+e AS (SELECT *, count(CASE WHEN fresh THEN 1 END) OVER (PARTITION BY customer ORDER BY d) AS nth FROM v)
+SELECT customer, min(d) AS started_on, max(d) AS ended_on, count(*) AS invoices,
+       count(DISTINCT medico) AS doctors, coalesce(sum(amount), 0) AS amount
+FROM e GROUP BY customer, nth
+"""

@@ -8,10 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billspark.operators import masterdata
 from billspark.sources import documents, legacy
+from billspark.sources.changes import changes_of_tables
 from billspark.sources.conform import conform_schema
 from billspark.sources.schemas import TABLES
-from billspark.sources.snapshot import snapshot_tables
+from billspark.sources.snapshot import read_snapshot, snapshot_stamp, snapshot_tables
 from billspark.sources.storage import new_run_dir, work_dir, write_version
 from billspark.sources.tables import Tables
 from billspark.sources.upsert import upsert_rows
@@ -135,6 +137,32 @@ def table_snapshot(spark: SparkSession, data_dir: str,
     return write_version(counts, f"{new_run_dir(spark, 'snapshot_counts')}/counts")
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record added, removed or changed between two backups, value by value.
+
+    The older backup holds the invoices that were no drafts and the customers
+    as stored.  Before the newer one, submitted invoices take their customers'
+    present data, requested group changes are applied and cancelled invoices
+    are cleared away.
+    """
+    t = Tables(spark, data_dir)
+    invoices, customers = t.sales_invoice, t.billing_customer
+    requests = spark.read.parquet(f"{data_dir.rstrip('/')}/group_change.parquet")
+    refreshed = masterdata.refresh_patient_info(invoices, customers).drop("changed")
+    moved = masterdata.apply_group_changes(customers, masterdata.last_group_requests(customers, requests))
+    versions = [
+        (DEFAULT_SNAPSHOT_AT - dt.timedelta(days=1),
+         {"sales_invoice": invoices.where("docstatus <> 0"), "billing_customer": customers}),
+        (DEFAULT_SNAPSHOT_AT,
+         {"sales_invoice": refreshed.where("docstatus <> 2"), "billing_customer": moved})]
+    root = new_run_dir(spark, "snapshot_changes")
+    backups = []
+    for at, tables in versions:
+        snapshot_tables(tables, root, at)
+        backups.append({name: read_snapshot(spark, root, name, snapshot_stamp(at)) for name in tables})
+    return changes_of_tables(*backups)
+
+
 # Unified old invoices with their flags.
 LEGACY_INVOICE_IMPORT_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM legacy_invoice),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billspark.operators import episodes
 from billspark.operators import numbering as ops
 from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
@@ -30,6 +31,12 @@ def ncf_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ncf_duplicate_audit(Tables(spark, data_dir).sales_invoice)
 
 
+def fiscal_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of fiscal numbers never issued, per series, over live and old invoices."""
+    t = Tables(spark, data_dir)
+    return episodes.fiscal_number_gaps(episodes.issued_numbers(t.sales_invoice, t.legacy_invoice))
+
+
 # FACT- names by (seq, name), starting after counter 0.
 INVOICE_NUMBERING_SQL = """
 SELECT seq, name,
@@ -66,3 +73,16 @@ SELECT ncf, count(*) AS invoices, string_agg(name, ',' ORDER BY name) AS names,
        count(*) FILTER (WHERE docstatus = 2) AS cancelled
 FROM t WHERE ncf IS NOT NULL AND ncf <> '' GROUP BY ncf HAVING count(*) >= 2
 """
+
+# Ranges of fiscal numbers between the lowest and highest of a series that nobody issued.
+FISCAL_NUMBER_GAPS_SQL = r"""
+WITH n AS (SELECT DISTINCT ncf[:3] AS series, CAST(ncf[4:] AS BIGINT) AS n FROM (
+             SELECT regexp_replace(x, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS ncf FROM (
+               SELECT ncf AS x FROM sales_invoice UNION ALL SELECT ncf FROM legacy_invoice
+               UNION ALL SELECT factura FROM legacy_invoice))
+           WHERE regexp_full_match(ncf, '[A-Z][0-9]{10}')),
+g AS (SELECT series, n, lead(n) OVER (PARTITION BY series ORDER BY n) AS after FROM n)
+SELECT series, series || printf('%08d', n + 1) AS first_missing, series || printf('%08d', after - 1) AS last_missing,
+       after - n - 1 AS missing
+FROM g WHERE after - n > 1
+"""

@@ -196,7 +196,8 @@ SELECT parent, idx, claimed AS claimed_amount, authorized AS authorized_amount,
 
 # Rent lines charge their rate.
 RENTAL_AMOUNTS_SQL = f"""
-SELECT parent, idx, rate AS claimed_amount, rate AS difference_amount FROM {_LINES}
+SELECT parent, idx, rate AS claimed_amount, 0 AS authorized_amount, rate AS difference_amount
+FROM {_LINES}
 WHERE tipo = 'Alquiler'
 """
 

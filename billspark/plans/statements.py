@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billspark.operators import allocation
 from billspark.operators import statements as ops
 from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
@@ -35,6 +36,13 @@ def fiscal_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def payment_allocation_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each insurer paid, spread over its oldest claims: what is covered and what stays open."""
+    t = Tables(spark, data_dir)
+    return allocation.spread_payments(*allocation.claims_and_payments(
+        t.sales_invoice, t.sales_invoice_item, t.claim_payment))
+
+
 # Submitted claims and their payments in date order, with the running balance.
 INSURER_STATEMENT_SQL = """
 WITH c AS (SELECT name, customer AS payer, is_return, posting_date FROM sales_invoice
@@ -83,3 +91,23 @@ SELECT f.name, month, CASE docstatus WHEN 1 THEN 'issued' ELSE 'voided' END AS s
             WHEN docstatus = 2 AND void_code IS NULL THEN 'missing reason' END AS problem
 FROM f LEFT JOIN l ON l.parent = f.name LEFT JOIN billing_customer c ON c.name = f.customer
 """
+
+# Payments over claims: both laid end to end per payer, matched where they overlap.
+PAYMENT_ALLOCATION_FIFO_SQL = """
+WITH c AS (SELECT name AS claim, customer AS payer, posting_date FROM sales_invoice
+           WHERE tipo_de_factura = 'Proveedores' AND docstatus = 1 AND NOT is_return),
+l AS (SELECT parent, sum(amount) AS amount
+      FROM (SELECT DISTINCT parent, idx, amount FROM sales_invoice_item) GROUP BY parent),
+a AS (SELECT payer, claim, amount, sum(amount) OVER (PARTITION BY payer ORDER BY posting_date, claim) AS z
+      FROM c JOIN l ON l.parent = c.claim WHERE amount > 0),
+b AS (SELECT payer, payment_id, amount,
+             sum(amount) OVER (PARTITION BY payer ORDER BY received_on NULLS LAST, payment_id) AS z
+      FROM (SELECT DISTINCT * FROM claim_payment) p JOIN c USING (claim) WHERE amount > 0),
+m AS (SELECT a.payer, claim, payment_id, least(a.z, b.z) - greatest(a.z - a.amount, b.z - b.amount) AS amount
+      FROM a JOIN b ON a.payer = b.payer AND a.z > b.z - b.amount AND b.z > a.z - a.amount)
+SELECT * FROM m
+UNION ALL SELECT payer, claim, NULL, any_value(a.amount) - coalesce(sum(m.amount), 0) AS rest
+          FROM a LEFT JOIN m USING (payer, claim) GROUP BY payer, claim HAVING rest > 0
+UNION ALL SELECT payer, NULL, payment_id, any_value(b.amount) - coalesce(sum(m.amount), 0) AS rest
+          FROM b LEFT JOIN m USING (payer, payment_id) GROUP BY payer, payment_id HAVING rest > 0
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billspark.sources.storage import new_run_dir
 from billspark.sources.tables import Tables
-from billspark.streaming import jobs
+from billspark.streaming import alerts, jobs
 from billspark.streaming.common import read_stream
 
 
@@ -48,6 +48,15 @@ def invoice_numbering_stream(spark: SparkSession, data_dir: str, root: str | Non
     return jobs.invoice_numbering_stream(spark, invoices, root)
 
 
+def double_claim_alerts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts on invoices that a second open claim bills, from claim events read as a stream."""
+    t = Tables(spark, data_dir)
+    root = root or new_run_dir(spark, "double_claim_alerts_stream")
+    events = read_stream(spark, data_dir, "doc_event", max_files_per_trigger)
+    return alerts.double_claim_alerts_stream(spark, events, t.sales_invoice, t.sales_invoice_item, root)
+
+
 # Price lists after all customer events: stored lists minus deleted names plus inserted insurers.
 PRICE_LIST_SYNC_STREAM_SQL = """
 WITH e AS (SELECT DISTINCT seq, event_time, docname, action, customer_group FROM doc_event

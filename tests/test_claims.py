@@ -206,6 +206,15 @@ def test_claim_lines_are_replaced_and_others_kept(spark):
         D("20"), 2, "a,a")
 
 
+def test_an_empty_selection_is_an_empty_text(spark):
+    inv = spark.createDataFrame([_inv("K1", tipo="Proveedores"), _inv("K2", tipo="Proveedores")], INV)
+    lines = spark.createDataFrame([("K2", 1, None, None)], LINES)  # K1 has no line, K2 no list
+    cust = spark.createDataFrame([("ARS A", "Proveedores", "Authorized Amount")], CUST)
+    rows = ops.consolidate_claims(inv, lines, cust).collect()
+    assert {(r.name, r.paid_sales_invoices, r.print_qty, r.amount, r.error) for r in rows} == {
+        ("K1", "", 0, None, "empty selection"), ("K2", "", 0, None, "empty selection")}
+
+
 def test_claims_that_cannot_be_consolidated_keep_their_lines(spark):
     from billspark.sources.schemas import schema
     inv = spark.createDataFrame([_inv("a", auth=D("10")), _inv("C", tipo="Proveedores"),

@@ -205,3 +205,17 @@ def test_accents_of_any_letter_are_ignored(spark):
     assert found == 2
     ids = spark.createDataFrame([("- 123",)], "id string").select(format_tax_id("id").alias("id"))
     assert ids.first()[0] == ids.select(format_tax_id("id")).first()[0] == "123"
+
+
+def test_rent_lines_have_no_authorized_amount(spark):
+    # Made-up lines: the stored coverage and amounts must not matter.
+    inv = spark.createDataFrame(
+        [("R", "Alquiler"), ("S", "Clientes Seguros")], "name string, tipo_de_factura string").select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("ars", "string"), ("posting_date", "date"), ("referido", "boolean"), ("centro_de_salud", "string"),
+            ("cobertura", "decimal(9,2)"), ("docstatus", "int"))])
+    lines = spark.createDataFrame([("R", 1, D(3), D("10.50")), ("S", 1, D(1), D(7))],
+                                  "parent string, idx int, qty decimal(9,2), rate decimal(18,2)")
+    got = pricing.rental_amounts(inv, lines)
+    assert got.columns == ["parent", "idx", "claimed_amount", "authorized_amount", "difference_amount"]
+    assert [tuple(r) for r in got.collect()] == [("R", 1, D("10.50"), D(0), D("10.50"))]

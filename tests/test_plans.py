@@ -27,7 +27,8 @@ JOBS = [reports.revenue_summary, reports.revenue_detail, reports.revenue_summary
         analytics.distinct_patients_approx, analytics.invoice_amount_quantiles,
         analytics.top_items_per_insurer, analytics.unpriced_billed_items,
         analytics.payment_mode_daily, analytics.copay_waivers,
-        analytics.doctor_referral_volume]
+        analytics.doctor_referral_volume, analytics.care_episodes,
+        analytics.coverage_change_points, numbering.fiscal_number_gaps]
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|CartesianProduct|"
                        r"BroadcastNestedLoopJoin|PythonUDF|Expand \[")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billspark.plans import claims, masterdata, reports, streams
 from billspark.sources.schemas import TABLES
-from sqlcheck import normalize_rows
+from sqlcheck import duckdb_rows, normalize_rows
 
 
 def _stage(spark, source, streamed, parts=6):
@@ -92,6 +92,49 @@ def test_price_list_stream_matches_sql(spark, odd):
                      streams.PRICE_LIST_SYNC_STREAM_SQL)
 
 
+def _alerts(events, listed):
+    """The alerts of all events, taken one after the other in order of time."""
+    found, open_ = set(), set()
+    for _, seq, claim, action in sorted(events):
+        if action == "cancel":
+            open_.discard(claim)
+        elif claim not in open_:
+            found |= {(invoice, claim, seq, ",".join(sorted(others))) for invoice in listed.get(claim, ())
+                      if (others := {c for c in open_ if invoice in listed.get(c, ())})}
+            open_.add(claim)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_double_claim_alerts_after_restart(spark, request, folder):
+    data, more = _stage(spark, request.getfixturevalue(folder), "doc_event")
+    root = tempfile.mkdtemp(prefix="stream-run-")
+    streams.double_claim_alerts_stream(spark, data, root=root, max_files_per_trigger=1)
+    more()
+    got = streams.double_claim_alerts_stream(spark, data, root=root, max_files_per_trigger=2).collect()
+    listed = {}
+    for name, text in duckdb_rows(request.getfixturevalue(folder), """
+            SELECT i.name, l.paid_sales_invoices FROM sales_invoice i JOIN sales_invoice_item l ON l.parent = i.name
+            WHERE tipo_de_factura = 'Proveedores' AND NOT is_return AND l.paid_sales_invoices IS NOT NULL"""):
+        listed.setdefault(name, set()).update(set(text.split(",")) - {""})
+    events = {(r.event_time, r.seq, r.docname, r.action) for r in spark.read.parquet(
+        f"{data}/doc_event.parquet").where("doctype = 'Sales Invoice' and action in ('submit', 'cancel')").collect()
+        if r.docname in listed}
+    assert {tuple(r) for r in got} == _alerts(events, listed) and len(got) == len({(r.invoice, r.seq) for r in got})
+
+
+def test_a_late_cancel_withdraws_an_alert(spark):
+    from billspark.streaming.alerts import alert_rows, invoice_alerts
+    # Made-up events: K2 is submitted while K1 is open, unless K1's cancel turns up late.
+    rows = [("Sales Invoice", "submit", "K1", 1, 1), ("Sales Invoice", "submit", "K2", 2, 5),
+            ("Sales Invoice", "submit", "K2", 3, 6), ("Sales Invoice", "cancel", "K1", 4, 3)]
+    events = spark.createDataFrame(rows, "doctype string, action string, docname string, seq long, t long").selectExpr(
+        "*", "timestamp_seconds(t) as event_time")
+    listed = spark.createDataFrame([("K1", "F"), ("K2", "F"), ("K2", "G")], "claim string, invoice string")
+    found = lambda df: [tuple(r) for r in alert_rows(invoice_alerts(df, listed)).collect()]
+    assert found(events.where("seq < 4")) == [("F", "K2", 2, "K1")] and found(events) == []
+
+
 def test_registered_streams_run_on_tables(spark, sf001):
     assert streams.revenue_summary_stream(spark, sf001).count() > 0
     assert masterdata.price_list_removal(spark, sf001).count() > 0
