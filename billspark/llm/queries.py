@@ -2,7 +2,8 @@
 
 Each function takes the session and the folder, which holds ``documents``,
 ``embeddings``, ``labels`` and ``benchmark`` as Parquet, and returns one row
-per document (or vector).
+per document (or vector).  Those that take a DataFrame work on such a table
+after changes of the caller's own.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billspark.llm import (decontaminate, embeddings, language, licenses, lines, ngram_model,
-                           quality, sentencepieces, sharding, simhash)
+from billspark.llm import (decontaminate, embeddings, hard_negatives, language, licenses, lines, ngram_model,
+                           periodic, quality, sentencepieces, sharding, simhash)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +111,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document: one row per document and licence found."""
     found = licenses.find_licenses(_table(spark, data_dir, "documents"), licenses.notices(spark))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def repeating_passages(docs: DataFrame) -> DataFrame:
+    """Repeating stretches of every document: how many, the longest, and digests of all."""
+    found = periodic.find_runs(docs.select("doc_id", "text"))
+    run = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("less"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", run).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.less")).alias("start"),
+        "longest.length", (-F.col("longest.shorter")).alias("period"),
+        F.floor(F.col("longest.length") * 1000 / -F.col("longest.shorter")).alias("exponent_milli"),
+        digest(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")))
+        .alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding: rows of other labels nearly as close as its positives."""
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
