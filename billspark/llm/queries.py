@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billspark.llm import (decontaminate, embeddings, hard_negatives, language, licenses, lines, ngram_model,
-                           periodic, quality, sentencepieces, sharding, simhash)
+from billspark.llm import (decontaminate, embeddings, hard_negatives, language, licenses, lines,
+                           neighbours, ngram_model, periodic, quality, sentencepieces, sharding, simhash)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +132,8 @@ def repeating_passages(docs: DataFrame) -> DataFrame:
 def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every hundredth embedding: rows of other labels nearly as close as its positives."""
     return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings found nearest to every twentieth one."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0, top=20)
