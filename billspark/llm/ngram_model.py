@@ -1,29 +1,32 @@
-"""Language-model scores of documents from a word trigram model.
+"""Log-probabilities of documents under a word trigram model.
 
 Words are lower-cased runs of anything but white space; every text ends with
 an end token, which is also the context of the next text's first word.
 
 Counting.  Every word, pair and triple of the training texts is in the model
 with its exact count, however rare it is, so a larger corpus always teaches
-more.  A context is one word or two; its count is that of the n-grams it
-begins.
-
-Model.  Probabilities are smoothed by absolute discounting: what is taken off
-the n-grams of a context goes to the words that follow it otherwise, by the
-probability after the shorter context.  Unknown words get the share of one
-word out of the discount of all words.
-
-Storage.  The n-grams form a trie, cut into parts by ranges of the contexts'
-hashes; the number of parts follows the size of the corpus.  A part holds,
-context by context, the words that follow, as one increasing sequence: each
-context's words are counted on from the last number of the context before.
-Sequences and pointers are Elias-Fano coded.  Each part is built by one task,
-which then answers what the documents ask of it, so no machine holds the model.
-Contexts are told apart by 54 bits of a hash, the words after one by 40.
+more.
+
+Model.  Probabilities are smoothed.  After a pair, a discount is taken off each
+count and goes to the words by their probability after the second word alone.
+After one word, the counts are joined by ``_PRIOR`` more tokens, spread by the
+probability of single words.  Unknown words get the share of one word out of the
+discount of all words.  A pair's count so serves both as a context and as a word
+after another, and nothing has to be known of a frequent word but its count.
+
+Storage.  Words and pairs are contexts, told apart by hashes; each leads to the
+words that follow it.  This trie is cut into parts by ranges of the hashes; the
+number of parts follows the size of the corpus.  A part holds, context by
+context, the words that follow, as one increasing sequence: each context's words
+are counted on from the last number of the context before.  Sequences and
+pointers are Elias-Fano coded.  Each part is built by one task, which then
+answers what the documents ask of it, so no machine holds the model.  Only words
+after a pair are kept this way, so a frequent word makes no part large.
 
 Scoring.  Texts are taken in blocks.  A block sends each of its n-grams once,
 with its count in the rows that teach the model; the same message asks for the
-count in all of them.  A block's texts are then put together with the answers.
+count in all of them.  The texts are then read a second time and put together
+with the answers.
 """
 
 from __future__ import annotations
@@ -36,21 +39,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billspark.llm import elias_fano
-from billspark.llm.rows import pieces, utf8
+from billspark.llm.rows import utf8
 from billspark.sources.storage import new_run_dir, write_version
 
 _DISCOUNT = 0.75
-_BLOCK = 1 << 23  # bytes of text counted or scored at once
+_PRIOR = 500.0
+_BLOCK = 5 << 20  # bytes of text counted or scored at once
 _PART = 1 << 23  # bytes of text per part of the trie; keeps its contexts below 2^23
-_CONTEXT_BITS = 54  # of a context's hash
-_WORD_BITS = 40  # of a word's hash within a context
+_SPARE_BITS = 20  # bits of a context's hash beyond those that number the corpus's bytes
+_WORD_BITS = 32  # of a word's hash after a pair
 _ROW = "part int, chunk long, source int, a binary, b binary, c binary, d binary, e binary"
-_NO_CHUNK = -1  # of n-grams that only teach, and of totals
+_NO_CHUNK = 0  # of n-grams that only teach, and of totals
 _TEXTS = -1  # as source: the block's own texts
 
 
@@ -78,122 +81,139 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, and for each code its place among them."""
+    bits = len(codes).bit_length()
+    if not len(codes) or int(codes.max()).bit_length() + bits > 63:
+        return np.unique(codes, return_inverse=True)
+    # Sorting numbers that carry their place is much faster than sorting places.
+    both = np.sort(codes << bits | np.arange(len(codes)))
+    codes, place = both >> bits, np.empty(len(both), np.int64)
+    fresh = np.append(True, codes[1:] != codes[:-1])
+    place[both & (1 << bits) - 1] = np.cumsum(fresh) - 1
+    return codes[fresh], place
+
+
+def _read(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the tokens, from the end token 0 with which they begin, and each number's hash."""
+    numbers: defaultdict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    ids = [numbers[b""]]
+    for text in texts:
+        ids.extend(map(numbers.__getitem__, tokens(text)))
+        ids.append(0)
+    hashes = b"".join([blake2b(word, digest_size=8).digest() for word in numbers])
+    return np.array(ids, np.int64), np.frombuffer(hashes, "<i8")
+
+
 class Block:
     """The n-grams of some texts, each once, grouped by contexts in order of their hashes.
 
-    ``ids`` numbers the tokens within the block, 0 being the end token, with
-    which it begins; ``hashes`` has the hash of each number's word.  ``counts``
-    only has n-grams that end in one of the tokens marked in ``taught``.
+    ``ids`` and ``hashes`` are as ``_read`` gives them, ``bits`` is the length
+    of a context's hash.  ``times`` and ``counts`` say how often a context and a
+    word after it end in one of the tokens marked in ``taught``.
     """
 
-    def __init__(self, ids: np.ndarray, hashes: np.ndarray, taught: np.ndarray):
-        self.ids, self.hashes, n = ids, hashes, len(hashes)
-        pairs, self.pair = np.unique(ids[:-1] * n + ids[1:], return_inverse=True)
+    def __init__(self, ids: np.ndarray, hashes: np.ndarray, bits: int, taught: np.ndarray | None = None):
+        self.ids, self.bits, n = ids, bits, len(hashes)
+        pairs, pair = _numbered(ids[:-1] * n + ids[1:])
+        self.pair = pair + n
         # No context reaches into another text.
         self.inner = np.flatnonzero(ids[1:-1] != 0) + 1
-        triples, triple = np.unique(self.pair[self.inner - 1] * n + ids[self.inner + 1], return_inverse=True)
-        self.triple = triple + len(pairs)
-        first, second = hashes[pairs // n], hashes[pairs % n]
-        both = (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)) >> np.uint64(64 - _CONTEXT_BITS)
-        first_bits = (hashes.view(np.uint64) >> np.uint64(64 - _CONTEXT_BITS)).view(np.int64)
+        triples, self.triple = _numbered(pair[self.inner - 1] * n + ids[self.inner + 1])
+        first, second = (hashes[x].view(np.uint64) for x in (pairs // n, pairs % n))
+        mixed = np.concatenate([hashes.view(np.uint64), first * np.uint64(0x9E3779B97F4A7C15) + second])
         # The last bit tells single words from pairs.
-        contexts = np.concatenate([first_bits | 1, both.view(np.int64) & ~1])
-        sizes = np.bincount(np.concatenate([pairs // n, triples // n + n]), minlength=len(contexts))
+        contexts = (mixed >> np.uint64(64 - bits)).view(np.int64) & ~1
+        contexts[:n] |= 1
+        sizes = np.bincount(triples // n + n, minlength=len(contexts))
         self.by_hash = np.argsort(contexts)
         self.contexts, self.sizes = contexts[self.by_hash], sizes[self.by_hash]
         self.order = _spans((np.cumsum(sizes) - sizes)[self.by_hash], self.sizes)
-        words = np.concatenate([pairs % n, triples % n])[self.order]
-        self.words = hashes[words] & (1 << _WORD_BITS) - 1
-        grams = np.concatenate([self.pair[taught[1:]], self.triple[taught[self.inner + 1]]])
-        self.counts = np.bincount(grams, minlength=len(words))[self.order]
+        self.words = (hashes & (1 << _WORD_BITS) - 1)[(triples % n)[self.order]]
+        if taught is not None:
+            seen = np.concatenate([ids[1:][taught[1:]], self.pair[taught[1:]]])
+            self.times = np.bincount(seen, minlength=len(contexts))[self.by_hash]
+            self.counts = np.bincount(self.triple[taught[self.inner + 1]], minlength=len(triples))[self.order]
 
     @classmethod
-    def of(cls, texts: list[bytes | None], taught: list[bool]) -> Block:
+    def of(cls, texts: list[bytes | None], taught: list[bool], bits: int = 60) -> Block:
         """The block of some texts, of which those marked in ``taught`` teach the model."""
-        numbers: defaultdict = defaultdict()
-        numbers.default_factory = numbers.__len__
-        ids, ends = [numbers[b""]], [0]
-        for text in texts:
-            ids.extend(map(numbers.__getitem__, tokens(text)))
-            ids.append(0)
-            ends.append(len(ids) - 1)
-        hashes = b"".join([blake2b(word, digest_size=8).digest() for word in numbers])
-        marks = np.concatenate([[False], np.repeat(np.array(taught, bool), np.diff(ends))])
-        return cls(np.array(ids, np.int64), np.frombuffer(hashes, "<i8"), marks)
+        ids, hashes = _read(texts)
+        sizes = np.diff(np.flatnonzero(ids == 0))
+        return cls(ids, hashes, bits, np.append(False, np.repeat(np.array(taught, bool), sizes)))
 
     def parts(self, n: int) -> Iterator[tuple[int, slice, slice]]:
-        """Each part of the trie with its contexts and n-grams."""
-        edges = np.searchsorted((self.contexts >> _CONTEXT_BITS - 31) * n >> 31, np.arange(n + 1))
+        """Each part of the trie with its contexts and the words after them."""
+        edges = np.searchsorted((self.contexts >> self.bits - 31) * n >> 31, np.arange(n + 1))
         grams = np.concatenate([[0], np.cumsum(self.sizes)])[edges]
         for part in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
             yield part, slice(edges[part], edges[part + 1]), slice(grams[part], grams[part + 1])
 
-    def log_tokens(self, counts: np.ndarray, types: np.ndarray, found: np.ndarray,
-                   all_tokens: int, all_types: int) -> tuple[np.ndarray, np.ndarray]:
+    def log_tokens(self, times: np.ndarray, kinds: np.ndarray, counts: np.ndarray, all_tokens: int,
+                   all_types: int) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in training, and its log10 probability after the tokens before it.
 
-        ``counts`` and ``types`` say how many tokens and different words follow
-        each context, ``found`` how often each n-gram occurs.
+        ``times`` and ``counts`` are those of all training texts, ``kinds`` says
+        how many different words follow a pair there.
         """
-        count, kinds, times = (np.empty(len(x), np.int64) for x in (counts, types, found))
-        count[self.by_hash], kinds[self.by_hash], times[self.order] = counts, types, found
-        known = count[self.ids[1:]]
+        count, types, triple = (np.empty(len(x), np.int64) for x in (times, kinds, counts))
+        count[self.by_hash], types[self.by_hash], triple[self.order] = times, kinds, counts
+        known, pair = count[self.ids[1:]], count[self.pair]
         if not all_tokens:
             return known, np.zeros(len(known))
         chance = (np.maximum(known - _DISCOUNT, 0) + _DISCOUNT * all_types / (all_types + 1)) / all_tokens
-
-        def after(context: np.ndarray, gram: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-            n = count[context]
-            longer = np.maximum(times[gram] - _DISCOUNT, 0) + _DISCOUNT * kinds[context] * shorter
-            return np.where(n > 0, longer / np.maximum(n, 1), shorter)
-
-        chance = after(self.ids[:-1], self.pair, chance)
-        chance[self.inner] = after(self.pair[self.inner - 1] + len(self.hashes), self.triple, chance[self.inner])
+        chance = (pair + _PRIOR * chance) / (count[self.ids[:-1]] + _PRIOR)
+        before, shorter = self.pair[self.inner - 1], chance[self.inner]
+        longer = np.maximum(triple[self.triple] - _DISCOUNT, 0) + _DISCOUNT * types[before] * shorter
+        chance[self.inner] = np.where(count[before] > 0, longer / np.maximum(count[before], 1), shorter)
         return known, np.log10(chance)
 
 
 class TriePart:
     """Counts of the n-grams whose contexts fall into one range of hashes."""
 
-    def __init__(self, blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        """``blocks`` has contexts, their numbers of n-grams, and the n-grams' words and counts."""
+    def __init__(self, blocks: list[tuple[np.ndarray, ...]]):
+        """``blocks`` has contexts, how many words follow each, these words, and the counts of both."""
         none = np.zeros(0, np.int64)
-        contexts, sizes, words, counts = (np.concatenate(x) for x in zip((none,) * 4, *blocks))
+        contexts, sizes, words, times, counts = (np.concatenate(x) for x in zip((none,) * 5, *blocks))
+        taught = times > 0
+        all_contexts, place = _numbered(contexts[taught])
+        self._times = np.bincount(place, times[taught], len(all_contexts)).astype(np.int64)
+        owner = np.zeros(len(contexts), np.int64)
+        owner[taught] = place
         taught = counts > 0
-        contexts, place = np.unique(np.repeat(contexts, sizes)[taught], return_inverse=True)
-        grams, counts = place << _WORD_BITS | words[taught], counts[taught]
-        order = np.argsort(grams)
-        grams = grams[order]
-        first = np.flatnonzero(np.diff(grams, prepend=-1))
-        self._times = np.add.reduceat(counts[order], first) if len(first) else none
-        context, word = grams[first] >> _WORD_BITS, (grams[first] & (1 << _WORD_BITS) - 1) + 1
-        begins = np.searchsorted(context, np.arange(len(contexts) + 1))
-        self._counts = np.diff(np.concatenate([[0], np.cumsum(self._times)])[begins])
-        last = word[begins[1:] - 1]
+        grams, place = _numbered((np.repeat(owner, sizes) << _WORD_BITS | words)[taught])
+        self._counts = np.bincount(place, counts[taught], len(grams)).astype(np.int64)
+        context, word = grams >> _WORD_BITS, (grams & (1 << _WORD_BITS) - 1) + 1
+        begins = np.searchsorted(context, np.arange(len(all_contexts) + 1))
+        # Each context's words go on from the last number of the one before.
+        last = np.where(begins[1:] > begins[:-1], np.append(word, 0)[begins[1:] - 1], 0)
         base = np.cumsum(last) - last
         coded = lambda values: elias_fano.EliasFano(elias_fano.encode(values))
-        self._contexts, self._words = coded(contexts), coded(word + base[context])
-        self._begins = coded(begins)
-        single = contexts & 1 == 1
-        self.tokens, self.types = int(self._counts[single].sum()), int(single.sum())
-
-    def find(self, contexts: np.ndarray, sizes: np.ndarray,
-             words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens and different words after each context, and the count of each n-gram."""
-        counts, types, times = (np.zeros(len(x), np.int64) for x in (contexts, contexts, words))
+        self._contexts, self._words = coded(all_contexts), coded(word + base[context])
+        self._begins = coded(begins + np.arange(len(begins)))  # strictly increasing, as the code wants it
+        single = all_contexts & 1 == 1
+        self.tokens, self.types = int(self._times[single].sum()), int(single.sum())
+
+    def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The counts of contexts, how many different words follow each, and the counts of the words after them."""
+        times, kinds, counts = (np.zeros(len(x), np.int64) for x in (contexts, contexts, words))
         place = self._contexts.find(contexts)
         known = np.flatnonzero(place >= 0)
+        times[known] = self._times[place[known]]
+        known = known[sizes[known] > 0]
         if len(known):
-            place = place[known]
-            begin, end = self._begins.get(place), self._begins.get(place + 1)
-            counts[known], types[known] = self._counts[place], end - begin
-            base = np.where(begin > 0, self._words.get(np.maximum(begin - 1, 0)), 0)
-            grams = _spans((np.cumsum(sizes) - sizes)[known], sizes[known])
-            begin, end, base = (np.repeat(x, sizes[known]) for x in (begin, end, base))
+            where, place, sizes, starts = known, place[known], sizes[known], (np.cumsum(sizes) - sizes)[known]
+            begin, end = self._begins.get(place) - place, self._begins.get(place + 1) - place - 1
+            kinds[where] = end - begin
+            base = np.where(begin > 0, self._words.get(np.maximum(begin - 1, 0)), 0) if self._words.size else begin
+            grams = _spans(starts, sizes)
+            begin, end, base = (np.repeat(x, sizes) for x in (begin, end, base))
             at = self._words.find(base + words[grams] + 1)
             hit = (at >= begin) & (at < end)
-            times[grams[hit]] = self._times[at[hit]]
-        return counts, types, times
+            counts[grams[hit]] = self._counts[at[hit]]
+        return times, kinds, counts
 
 
 def _batch(*row) -> pa.RecordBatch:
@@ -208,43 +228,66 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def _ask(rows: DataFrame, parts: int, scored: bool) -> DataFrame:
-    """The n-grams of ``rows`` for the parts of the trie, and the blocks' texts if they are scored."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes | None], pa.Table]]:
+    """Texts of about ``_BLOCK`` bytes together, with their rows, however the rows are batched."""
+    texts, rows, size = [], [], 0
+    for batch in batches:
+        start = 0
+        for i, text in enumerate(utf8(batch)):
+            if texts and size + len(text or b"") > _BLOCK:
+                yield texts, pa.Table.from_batches([*rows, batch.slice(start, i - start)])
+                texts, rows, size, start = [], [], 0, i
+            texts.append(text)
+            size += len(text or b"")
+        rows.append(batch.slice(start))
+    if texts:
+        yield texts, pa.Table.from_batches(rows)
+
+
+def _chunk(ids: np.ndarray, hashes: np.ndarray) -> int:
+    """A name for a block, by its tokens; blocks of the same name ask for the same."""
+    digest = blake2b(ids.tobytes() + hashes.tobytes(), digest_size=8)
+    return int.from_bytes(digest.digest(), "little", signed=True) | 1
+
+
+def _ask(rows: DataFrame, parts: int, bits: int, scored: bool) -> DataFrame:
+    """The n-grams of ``rows`` for the parts of the trie."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            texts, taught = utf8(batch), batch.column("taught").to_pylist()
-            for at in pieces([len(text or b"") for text in texts], _BLOCK):
-                block = Block.of(texts[at], taught[at])
-                if scored:
-                    ids = batch.column("id").slice(at.start, at.stop - at.start)
-                    yield _batch(chunk % 2 ** 32 % parts, chunk, _TEXTS, _pack(block.ids, 4), _pack(block.hashes),
-                                 _pack(ids.fill_null(0).to_numpy()),
-                                 _pack(ids.is_null().to_numpy(zero_copy_only=False), 1), None)
-                for part, contexts, grams in block.parts(parts):
-                    words, place = np.unique(block.words[grams], return_inverse=True)
-                    yield _batch(part, chunk if scored else _NO_CHUNK, part,
-                                 _pack(np.diff(block.contexts[contexts], prepend=0)), _pack(block.sizes[contexts]),
-                                 _pack(np.diff(words, prepend=0)), _pack(place), _pack(block.counts[grams]))
-                chunk += 1
+        for texts, batch in _blocks(batches):
+            ids, hashes = _read(texts)
+            taught = np.repeat(batch["taught"].to_numpy(), np.diff(np.flatnonzero(ids == 0)))
+            block = Block(ids, hashes, bits, np.append(False, taught))
+            chunk = _chunk(ids, hashes) if scored else _NO_CHUNK
+            for part, contexts, grams in block.parts(parts):
+                yield _batch(part, chunk, part, _pack(np.diff(block.contexts[contexts], prepend=0)),
+                             _pack(block.sizes[contexts]), _pack(block.words[grams], _WORD_BITS // 8),
+                             _pack(block.times[contexts]), _pack(block.counts[grams]))
+
+    return rows.mapInArrow(run, _ROW)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The tokens of each block of ``rows``, and the ids of its texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, batch in _blocks(batches):
+            ids, hashes = _read(texts)
+            names = batch.select(["id"]).combine_chunks().to_batches()[0]
+            yield _batch(None, _chunk(ids, hashes), _TEXTS, _pack(ids, 4), _pack(hashes),
+                         names.schema.serialize().to_pybytes(), names.serialize().to_pybytes(), None)
 
     return rows.mapInArrow(run, _ROW)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build a part of the trie from all n-grams sent to it, then answer each block."""
-    sent = []
-    for row in _rows(batches):
-        if row["source"] == _TEXTS:
-            yield _batch(*row.values())
-        else:
-            sent.append(row)
+    sent = list(_rows(batches))
 
     def grams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.cumsum(_unpack(row["a"])), _unpack(row["b"]), np.cumsum(_unpack(row["c"]))[_unpack(row["d"])]
+        return np.cumsum(_unpack(row["a"])), _unpack(row["b"]), _unpack(row["c"], _WORD_BITS // 8)
 
-    trie = TriePart([(*grams(row), _unpack(row["e"])) for row in sent])
+    trie = TriePart([(*grams(row), _unpack(row["d"]), _unpack(row["e"])) for row in sent])
     for row in sent:
         if row["chunk"] != _NO_CHUNK:
             yield _batch(row["part"], row["chunk"], row["source"], *map(_pack, trie.find(*grams(row))), None, None)
@@ -262,38 +305,50 @@ def score(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id",
     that occur in training), ``train_tokens``, ``base_score`` and ``score``:
     log10 probabilities of the text by words alone, with 0.1 added to each
     count, and by the model.  Null texts count as empty, in training too.
-    Repeated rows are scored each on its own.
+    Repeated rows are scored each on its own; ids can be of any type.
+
+    ``docs`` is read twice and must give its rows in the same order, as stored
+    tables do; if it does not, the job fails.
     """
     text = F.col(text_col).alias("text")
     own = F.lit(False) if isinstance(training, DataFrame) else F.coalesce(training, F.lit(False))
-    sources = [(docs.select(F.col(id_col).cast("long").alias("id"), text, own.alias("taught")), True)]
+    scored = docs.select(F.col(id_col).alias("id"), text, own.alias("taught"))
+    sources = [(scored.select("text", "taught"), True)]
     if isinstance(training, DataFrame):
         sources.append((training.select(text, F.lit(True).alias("taught")), False))
     size = sum(rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0 for rows, _ in sources)
-    parts = size // _PART + 1
-    asked = reduce(DataFrame.union, [_ask(rows, parts, scored) for rows, scored in sources])
+    parts, bits = size // _PART + 1, min(63, max(32, size.bit_length() + _SPARE_BITS))
+    asked = reduce(DataFrame.union, [_ask(rows, parts, bits, asks) for rows, asks in sources])
     answers = write_version(asked.repartitionById(parts, "part").mapInArrow(_answer, _ROW),
                             f"{new_run_dir(docs.sparkSession, 'ngrams')}/answers")
     totals = [_unpack(bytes(r.a)) for r in answers.where(F.col("chunk") == _NO_CHUNK).select("a").toLocalIterator()]
     total, types = (int(x) for x in np.sum(totals, axis=0)) if totals else (0, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (own, *found) in groupby(_rows(batches), lambda row: row["chunk"]):
-            ids = _unpack(own["a"], 4)
-            block = Block(ids, _unpack(own["b"]), np.zeros(len(ids), bool))
-            found = [[_unpack(row[name]) for name in "abc"] for row in found]
-            known, log = block.log_tokens(*map(np.concatenate, zip(*found)), total, types)
+        for _, rows in groupby(_rows(batches), lambda row: row["chunk"]):
+            texts, found = [], {}
+            for row in rows:  # the texts come first
+                if row["source"] == _TEXTS:
+                    texts.append(row)
+                elif row["source"] not in found:
+                    found[row["source"]] = [_unpack(row[name]) for name in "abc"]
+            if not texts or not found:
+                raise RuntimeError("the documents came in another order when read again; store them first")
+            block = Block(_unpack(texts[0]["a"], 4), _unpack(texts[0]["b"]), bits)
+            known, log = block.log_tokens(*map(np.concatenate, zip(*found.values())), total, types)
             ends = np.flatnonzero(block.ids[1:] == 0)
             starts = np.concatenate([[0], ends[:-1] + 1])
             base = np.log10((known + 0.1) / (total + 0.1 * (types + 1)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_unpack(own["c"]), mask=_unpack(own["d"], 1) == 1), pa.array(ends - starts + 1),
-                 pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
-                 pa.array(np.full(len(ends), total)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(log, starts))],
-                ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return (answers.where(F.col("chunk") != _NO_CHUNK).repartition("chunk")
-            .sortWithinPartitions("chunk", "source")
-            .mapInArrow(run, "id long, n_tokens long, n_known long, train_tokens long, "
-                             "base_score double, score double"))
+            for row in texts:
+                names = pa.ipc.read_record_batch(row["d"], pa.ipc.read_schema(pa.py_buffer(row["c"])))
+                yield pa.RecordBatch.from_arrays(
+                    [names.column(0), pa.array(ends - starts + 1),
+                     pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
+                     pa.array(np.full(len(ends), total)),
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(log, starts))],
+                    ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (answers.where(F.col("chunk") != _NO_CHUNK).union(_texts(scored.select("id", "text")))
+            .repartition("chunk").sortWithinPartitions("chunk", "source")
+            .mapInArrow(run, f"id {scored.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, "
+                             "train_tokens long, base_score double, score double"))

@@ -229,7 +229,7 @@ def test_elias_fano_finds_and_reads():
 def test_model_probabilities_add_up_to_one():
     texts = [_text(i, 20).encode() for i in range(50)]
     counted = ngram_model.Block.of(texts, [True] * len(texts))
-    trie = ngram_model.TriePart([(counted.contexts, counted.sizes, counted.words, counted.counts)])
+    trie = ngram_model.TriePart([(counted.contexts, counted.sizes, counted.words, counted.times, counted.counts)])
     assert (trie.tokens, trie.types) == (50 * 21, len(set(b" ".join(texts).split())) + 1)
     everything = [*set(b" ".join(texts).split()), b"", b"unknown"]
     for context in ([], [b"river"], [b"green", b"hills"], [b"unknown", b"night"]):
@@ -241,27 +241,28 @@ def test_model_probabilities_add_up_to_one():
         assert sum(chances) == pytest.approx(1, abs=1e-9)
 
 
-def _trigram_score(text, training):
-    """log10 probability of a text, from plain counts of all n-grams."""
+def _plain_scores(text, training):
+    """All columns of a text's score, from plain counts of all n-grams."""
     counts, follows = Counter(), defaultdict(set)
     for words in training:
         words = ["", *words.split(), ""]
         for n in (1, 2, 3):
-            for i in range(len(words) - n + 1):
+            for i in range(n == 1, len(words) - n + 1):
                 gram = tuple(words[i:i + n])
-                if n > 1 or i:
-                    counts[gram] += 1
-                    follows[gram[:-1]].add(gram[-1])
+                counts[gram] += 1
+                follows[gram[:-1]].add(gram[-1])
     total, types = sum(n for gram, n in counts.items() if len(gram) == 1), len(follows[()])
-    words, log = ["", *text.split(), ""], 0
+    words, log, base = ["", *text.split(), ""], 0, 0
     for i in range(1, len(words)):
+        base += math.log10((counts[words[i],] + 0.1) / (total + 0.1 * (types + 1)))
         chance = (max(counts[words[i],] - 0.75, 0) + 0.75 * types / (types + 1)) / total
-        for context in (tuple(words[i - 1:i]), tuple(words[i - 2:i]) if i > 1 else ()):
-            if context and counts[context]:
-                chance = (max(counts[*context, words[i]] - 0.75, 0)
-                          + 0.75 * len(follows[context]) * chance) / counts[context]
+        chance = (counts[words[i - 1], words[i]] + 500 * chance) / (counts[words[i - 1],] + 500)
+        pair = tuple(words[i - 2:i]) if i > 1 else ()
+        if pair and counts[pair]:
+            chance = (max(counts[*pair, words[i]] - 0.75, 0) + 0.75 * len(follows[pair]) * chance) / counts[pair]
         log += math.log10(chance)
-    return log
+    known = sum(counts[word,] > 0 for word in words[1:])
+    return [len(words) - 1, known, total, pytest.approx(base), pytest.approx(log)]
 
 
 def test_rare_ngrams_count_in_a_large_corpus(spark, monkeypatch):
@@ -270,12 +271,19 @@ def test_rare_ngrams_count_in_a_large_corpus(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "_BLOCK", 1 << 18)
     training = [_text(i, 300) for i in range(2000)] + ["winter stone zebra crossing", "rain zebra crossing ahead"]
     docs = ["winter stone zebra crossing", "stone zebra ahead", "river unseen river", _text(5, 300), ""]
-    wanted = pytest.approx({i: _trigram_score(text, training) for i, text in enumerate(docs)})
-    asked = spark.createDataFrame(list(enumerate(docs)), DOCS)
-    others = spark.createDataFrame(list(enumerate(training, 100)), DOCS)
-    assert {r.id: r.score for r in ngram_model.score(asked, others).collect()} == wanted
-    together = ngram_model.score(asked.union(others), F.col("doc_id") >= 100)
-    assert {r.id: r.score for r in together.where("id < 100").collect()} == wanted
+    wanted = {f"d{i}": _plain_scores(text, training) for i, text in enumerate(docs)}
+    frame = lambda texts, first: spark.createDataFrame(
+        [(f"d{i}", text) for i, text in enumerate(texts, first)], "doc_id string, text string")
+    asked, others = frame(docs, 0), frame(training, 100)
+    assert {r.id: list(r)[1:] for r in ngram_model.score(asked, others).collect()} == wanted
+    together = ngram_model.score(asked.union(others), F.length("doc_id") > 2)
+    assert {r.id: list(r)[1:] for r in together.where("length(id) = 2").collect()} == wanted
+
+
+def test_rows_in_another_order_are_noticed(spark):
+    docs = spark.createDataFrame([(i, _text(i)) for i in range(400)], DOCS).repartition(2)
+    with pytest.raises(Exception, match="another order"):
+        ngram_model.score(docs.orderBy(F.rand()), F.lit(True)).collect()
 
 
 def test_scores_of_odd_texts(spark):
