@@ -13,11 +13,11 @@ import argparse
 import inspect
 
 from billspark.plans import (analytics, claims, io, ledger, masterdata, numbering, pricing,
-                             quality, reports, streams)
+                             quality, reports, statements, streams)
 from billspark.session import build_session
 
 MODULES = (reports, claims, numbering, pricing, masterdata, quality, ledger, analytics, io,
-           streams)
+           statements, streams)
 
 
 def jobs() -> dict:

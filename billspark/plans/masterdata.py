@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billspark.operators import cleanup
+from billspark.operators import cleanup, merging
 from billspark.operators import masterdata as ops
+from billspark.plans.quality import PATIENT_DUPLICATES_SQL
 from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
 
@@ -73,6 +75,24 @@ def customer_group_change(spark: SparkSession, data_dir: str) -> DataFrame:
         "edad")
 
 
+def patient_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge patients recorded twice into one record and move their invoices to it.
+
+    Writes the customer and invoice tables after the merge, and a list of the
+    absorbed names with the ones that remain.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "patient_merge")
+    members = write_version(merging.merge_groups(t.billing_customer), f"{run}/members")
+    merged = write_version(merging.merged_patients(t.billing_customer, members), f"{run}/merged")
+    gone = write_version(merging.absorbed(members), f"{run}/absorbed")
+    write_version(merging.apply_merge(t.billing_customer, merged, gone), f"{run}/billing_customer")
+    invoices = write_version(merging.move_invoices(t.sales_invoice, gone), f"{run}/sales_invoice")
+    held = invoices.groupBy(F.col("customer").alias("name")).agg(F.count(F.lit(1)).alias("invoices"))
+    return merged.join(held, "name", "left").select(
+        "name", "records", "conflict", *merging.FIELDS, F.coalesce("invoices", F.lit(0)).alias("invoices"))
+
+
 def patient_info_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh nss, tax_id and ars on submitted invoices; write the new invoice version."""
     t = Tables(spark, data_dir)
@@ -306,3 +326,19 @@ SELECT "table", name, "column", v AS old_value, n AS new_value,
        "column" = 'name' AND (SELECT count(*) FROM c o WHERE o."column" = 'name' AND o.n = c.n) > 1 AS conflict
 FROM c WHERE v <> n
 """
+
+# Patients recorded twice: what one record would hold, unless their member numbers differ.
+PATIENT_MERGE_SQL = f"""
+WITH d AS ({PATIENT_DUPLICATES_SQL}),
+m AS (SELECT d.*, nullif(nss, '') AS nss, nullif(tax_id, '') AS tax_id, nullif(ars, '') AS ars,
+             nullif(gender, '') AS gender FROM d JOIN billing_customer c USING (name)),
+g AS (SELECT cluster, any_value(size) AS records, count(DISTINCT nss) > 1 AS conflict,
+             arg_min(nss, name) AS nss, arg_min(tax_id, name) AS tax_id, arg_min(ars, name) AS ars,
+             arg_min(gender, name) AS gender FROM m GROUP BY cluster)
+SELECT g.cluster AS name, records, conflict, if(conflict, c.nss, g.nss) AS nss,
+       if(conflict, c.tax_id, g.tax_id) AS tax_id, if(conflict, c.ars, g.ars) AS ars,
+       if(conflict, c.gender, g.gender) AS gender,
+       (SELECT count(*) FROM sales_invoice i WHERE i.customer = g.cluster OR
+          (NOT conflict AND i.customer IN (SELECT name FROM m WHERE m.cluster = g.cluster))) AS invoices
+FROM g JOIN billing_customer c ON c.name = g.cluster
+"""

@@ -5,7 +5,9 @@ payment rows and validation violations as new versions)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from billspark.operators import numbering, submission
 from billspark.operators import pricing as ops
 from billspark.operators.validation import invoice_validation
 from billspark.sources.storage import new_run_dir, write_version
@@ -33,6 +35,43 @@ def invoice_pricing(spark: SparkSession, data_dir: str,
     return ops.pricing_output(priced)
 
 
+def invoice_submission_run(spark: SparkSession, data_dir: str,
+                           default_coverage=ops.DEFAULT_COVERAGE) -> DataFrame:
+    """Price and check every draft patient invoice and submit those that pass, with a fiscal number.
+
+    Writes the invoice, line and payment tables with the submitted ones in
+    them, every reason that holds an invoice back, and the advanced counters.
+    A second run over the written tables submits nothing.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "invoice_submission_run")
+    heads = write_version(ops.apply_invoice_defaults(
+        ops.draft_patient_invoices(t.sales_invoice), t.billing_customer, default_coverage), f"{run}/defaults")
+    priced = write_version(ops.price_lines(heads, t.sales_invoice_item, t.pricing_rule)
+                           .drop(*ops.HEADER_COLUMNS.values()), f"{run}/priced_lines")
+    heads = write_version(ops.with_totals(heads, priced), f"{run}/totals")
+    reasons = write_version(submission.rejections(heads, priced, t.billing_customer), f"{run}/rejections")
+    passed = heads.join(reasons, "name", "left_anti")
+    numbers = write_version(numbering.fiscal_number_assignment(passed).select("name", "ncf"), f"{run}/numbers")
+    write_version(numbering.advanced_series_counters(passed), f"{run}/series")
+    submitted = write_version(passed.drop("ncf").join(numbers, "name").withColumn("docstatus", F.lit(1)),
+                              f"{run}/submitted")
+    own = submitted.select(F.col("name").alias("parent"))
+    for table, rows, key in (
+            ("sales_invoice", submitted, "name"),
+            ("sales_invoice_item", submission.with_prices(
+                t.sales_invoice_item, priced.join(own, "parent", "left_semi")), "parent"),
+            ("invoice_payment", ops.priced_payments(submitted, t.invoice_payment), "parent")):
+        write_version(submission.replace_rows(t.read(table), rows, key), f"{run}/{table}")
+    found = heads.drop("docstatus").join(submission.first_reasons(reasons), "name", "left").join(
+        numbers.withColumnRenamed("ncf", "drawn"), "name", "left")
+    return found.select(
+        "name", F.when(F.col("error").isNull(), 1).otherwise(0).alias("docstatus"),
+        F.when(F.col("error").isNull(), F.col("drawn")).otherwise(F.col("ncf")).alias("ncf"),
+        *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("monto_reclamado", "monto_autorizado", "diferencia", "copago")],
+        "error")
+
+
 def invoice_defaults(spark: SparkSession, data_dir: str,
                      default_coverage=ops.DEFAULT_COVERAGE) -> DataFrame:
     """Insurer, member number, coverage and price list set by invoice type."""
@@ -341,3 +380,31 @@ SELECT parent, idx, disc AS discount_percentage, cobertura, claimed AS claimed_a
          AS error
 FROM l6
 """
+
+# Draft invoices submitted with a fiscal number, or what holds them back.
+INVOICE_SUBMISSION_RUN_SQL = f"""
+WITH p AS ({INVOICE_PRICING_SQL}),
+t AS (SELECT parent, sum(claimed_amount) AS monto_reclamado, sum(authorized_amount) AS monto_autorizado,
+             sum(difference_amount) AS diferencia, sum(copago) AS copago, count(error) AS wrong
+      FROM p GROUP BY parent),
+h AS (SELECT i.name, i.seq, i.naming_series, i.ncf, i.is_return, tipo_de_factura AS tipo, d.nss, d.cobertura,
+             coalesce(i.medico, '') = '' OR coalesce(i.autorization, '') = '' AS unsigned,
+             coalesce(c.customer_group = CASE tipo_de_factura WHEN 'Alquiler' THEN 'Alquiler' ELSE 'Clientes' END,
+                      false) AS eligible
+      FROM sales_invoice i JOIN ({INVOICE_DEFAULTS_SQL}) d USING (name)
+      LEFT JOIN billing_customer c ON c.name = i.customer
+      WHERE i.docstatus = 0 AND tipo_de_factura <> 'Proveedores'),
+e AS (SELECT h.*, t.*, CASE
+        WHEN t.parent IS NULL THEN 'no lines' WHEN NOT eligible THEN 'ineligible customer'
+        WHEN wrong > 0 THEN 'copay exceeds difference'
+        WHEN tipo = 'Clientes Seguros' AND (unsigned OR cobertura IS NULL)
+          OR tipo = 'Servimerd' AND coalesce(nss, '') <> '' AND unsigned THEN 'missing data' END AS error
+      FROM h LEFT JOIN t ON t.parent = h.name),
+n AS (SELECT name, split_part(naming_series, '.', 1) || lpad(CAST(row_number() OVER (
+               PARTITION BY naming_series ORDER BY seq, name) AS VARCHAR), (length(naming_series)
+               - length(replace(naming_series, '#', '')))::INT, '0') AS drawn
+      FROM e WHERE error IS NULL AND (coalesce(ncf, '') = '' OR is_return))
+SELECT name, CASE WHEN error IS NULL THEN 1 ELSE 0 END AS docstatus, coalesce(drawn, ncf) AS ncf,
+       monto_reclamado, monto_autorizado, diferencia, copago, error
+FROM e LEFT JOIN n USING (name)
+"""

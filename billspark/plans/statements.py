@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billspark.operators import allocation
+from billspark.operators import allocation, submission
 from billspark.operators import statements as ops
 from billspark.sources.storage import new_run_dir, write_version
 from billspark.sources.tables import Tables
@@ -36,6 +37,22 @@ def fiscal_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def claim_detail_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list that goes to the insurer with each claim: every patient, service and amount it bills.
+
+    Writes a folder per claim, and the listed names that are no invoice.
+    """
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "claim_detail_listing")
+    listed = write_version(submission.listed_invoices(t.sales_invoice, t.sales_invoice_item), f"{run}/listed")
+    write_version(listed.join(t.sales_invoice.select(F.col("name").alias("invoice")), "invoice", "left_anti"),
+                  f"{run}/unknown")
+    rows = write_version(submission.claim_details(
+        listed, t.sales_invoice, t.sales_invoice_item, t.billing_customer), f"{run}/lines")
+    write_version(rows.repartition("claim"), f"{run}/claims", partition_by=["claim"])
+    return rows
+
+
 def payment_allocation_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each insurer paid, spread over its oldest claims: what is covered and what stays open."""
     t = Tables(spark, data_dir)
@@ -111,3 +128,20 @@ UNION ALL SELECT payer, claim, NULL, any_value(a.amount) - coalesce(sum(m.amount
 UNION ALL SELECT payer, NULL, payment_id, any_value(b.amount) - coalesce(sum(m.amount), 0) AS rest
           FROM b LEFT JOIN m USING (payer, payment_id) GROUP BY payer, payment_id HAVING rest > 0
 """
+
+# Every line of the invoices that submitted claims list.
+CLAIM_DETAIL_LISTING_SQL = r"""
+WITH k AS (SELECT DISTINCT c.name AS claim, c.customer AS ars, c.ncf AS factura,
+                  unnest(string_split(l.paid_sales_invoices, ',')) AS invoice
+           FROM sales_invoice c JOIN sales_invoice_item l ON l.parent = c.name
+           WHERE c.tipo_de_factura = 'Proveedores' AND c.docstatus = 1),
+l AS (SELECT DISTINCT parent, idx, item_name, claimed_amount, authorized_amount, difference_amount
+      FROM sales_invoice_item)
+SELECT claim, invoice, idx, k.ars, nullif(regexp_replace(factura, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS factura,
+       nullif(regexp_replace(i.ncf, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS ncf, posting_date, i.nss, autorization,
+       upper(regexp_replace(customer_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS customer,
+       item_name AS servicio, claimed_amount AS reclamado, authorized_amount AS autorizado,
+       difference_amount AS diferencia
+FROM k JOIN sales_invoice i ON i.name = k.invoice JOIN l ON l.parent = i.name
+LEFT JOIN billing_customer c ON c.name = i.customer
+"""
