@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from billspark.llm.rows import add_columns, carry, pieces, restore
 
 _WORD = re.compile(" *[^ ]+| +$")
 _PART = 1 << 22  # characters of text cut into words at once
-_KEPT_WORDS = 250_000  # words whose ids a task remembers from batch to batch
+_KEPT_BYTES = 48 << 20  # memory that a task gives to words already encoded
+_SLOT = 100  # bytes of a dictionary entry, about
 _UNIGRAM, _NORMAL, _BYTE = 1, 1, 6  # values of the model file's format
 _NO_PIECE = -1  # stands for a character that is spelled out in bytes
 
@@ -161,16 +163,18 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
 
     def tokens(batch: pa.RecordBatch) -> list[pa.Array]:
         if not state:
-            state.extend([Vocabulary(*sent.value), {}])
-        vocabulary, known = state
+            state.extend([Vocabulary(*sent.value), {}, 0])
+        vocabulary, known, _ = state
         texts, data = batch.column("text").to_pylist(), []
         for part in pieces([len(text or "") for text in texts], _PART):
-            if len(known) > _KEPT_WORDS:
+            if state[2] > _KEPT_BYTES:
                 known.clear()
+                state[2] = 0
             split = [_WORD.findall(" " + text) if text else [] for text in texts[part]]
             new = {word for words in split for word in words if word not in known}
             for word, ids in vocabulary.encode_words(sorted(new)):
                 known[word] = np.array(ids, np.int32).tobytes()
+                state[2] += getsizeof(word) + getsizeof(known[word]) + _SLOT
             data += [b"".join(map(known.__getitem__, words)) for words in split]
         offsets = np.concatenate(([0], np.cumsum([len(d) // 4 for d in data]))).astype(np.int32)
         missing = pa.array([text is None for text in texts], pa.bool_())

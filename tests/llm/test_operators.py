@@ -226,6 +226,17 @@ def test_elias_fano_finds_and_reads():
         assert coded.get(np.arange(len(values))).tolist() == values.tolist()
 
 
+def test_words_forgotten_on_the_way_change_no_token(spark, piece_model, monkeypatch):
+    # Made-up texts without spaces, each a single long word, among common ones.
+    texts = [_text(i) if i % 2 else _text(i).replace(" ", "") * 20 for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1)
+    found = lambda: {r.doc_id: r.token_ids for r in sentencepieces.encode(docs, piece_model).collect()}
+    whole = found()
+    monkeypatch.setattr(sentencepieces, "_PART", 500)
+    monkeypatch.setattr(sentencepieces, "_KEPT_BYTES", 5000)
+    assert found() == whole and len(whole) == 40
+
+
 def test_model_probabilities_add_up_to_one():
     texts = [_text(i, 20).encode() for i in range(50)]
     counted = ngram_model.Block.of(texts, [True] * len(texts))
