@@ -245,9 +245,11 @@ def claim_events(events: DataFrame, invoices: DataFrame) -> DataFrame:
     return claim_events_of(events.distinct(), invoices)
 
 
-def reached_entries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+def reached_entries(invoices: DataFrame, lines: DataFrame, stop_at_blank: bool = True) -> DataFrame:
     """Invoice names a claim event reaches: its lines in idx order, each line's
-    list in order, stopping at the first empty entry (a NULL list reads as empty)."""
+    list in order, stopping at the first empty entry (a NULL list reads as empty).
+
+    Without ``stop_at_blank`` empty entries are passed over."""
     heads = claims(invoices).select(F.col("name").alias("parent"))
     claim_lines = distinct_lines(lines.select("parent", "idx", "paid_sales_invoices")
                                  .join(heads, "parent", "left_semi"))
@@ -255,18 +257,21 @@ def reached_entries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("parent").alias("claim"), "idx",
         F.posexplode(F.split(F.coalesce("paid_sales_invoices", F.lit("")), ","))
         .alias("pos", "entry"))
-    stops = entries.where(F.col("entry") == "").groupBy("claim").agg(
-        F.min(F.struct("idx", "pos")).alias("stop"))
-    walked = entries.join(stops, "claim", "left").where(
-        F.col("stop").isNull() | (F.struct("idx", "pos") < F.col("stop")))
+    walked = entries
+    if stop_at_blank:
+        stops = entries.where(F.col("entry") == "").groupBy("claim").agg(
+            F.min(F.struct("idx", "pos")).alias("stop"))
+        walked = entries.join(stops, "claim", "left").where(
+            F.col("stop").isNull() | (F.struct("idx", "pos") < F.col("stop")))
     known = invoices.select(F.col("name").alias("entry"))
     return walked.join(known, "entry", "left_semi").select("claim", "entry")
 
 
-def settle_claims(invoices: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+def settle_claims(invoices: DataFrame, lines: DataFrame, events: DataFrame,
+                  stop_at_blank: bool = True) -> DataFrame:
     """Winning settlement per invoice: latest event by (event_time, seq)."""
     ev = claim_events(events, invoices)
-    touched = reached_entries(invoices, lines).join(ev, "claim")
+    touched = reached_entries(invoices, lines, stop_at_blank).join(ev, "claim")
     return touched.groupBy(F.col("entry").alias("name")).agg(
         F.max_by(F.struct("status", "seq"), F.struct("event_time", "seq")).alias("w")
     ).select("name", F.col("w.status").alias("status"), F.col("w.seq").alias("last_seq"))

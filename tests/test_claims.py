@@ -84,6 +84,8 @@ def test_settlement_stops_at_first_blank_entry(spark):
         "seq bigint, event_time timestamp, doctype string, docname string, action string")
     got = {r.name: r.status for r in ops.settle_claims(inv, lines, ev).collect()}
     assert got == {"a": "PAID"}
+    got = {r.name for r in ops.settle_claims(inv, lines, ev, stop_at_blank=False).collect()}
+    assert got == {"a", "b", "c"}
 
 
 def test_cancel_of_return_claim_pays_and_late_event_loses(spark):
