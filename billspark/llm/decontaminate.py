@@ -3,16 +3,18 @@
 Benchmark texts are cut into windows of consecutive words.  All windows go
 into one Aho-Corasick automaton whose alphabet are the benchmark's words: a
 document becomes a string of one symbol per word, the automaton finds every
-window in one pass over it, and an offset found is a position in the
-document's words.
+window in one pass over it, and the words found are mapped to their places in
+the original text.
 
 The automaton is sent to every task, so the benchmark is taken in blocks of
 bounded size.  A benchmark of usual size is one block; each further block
-adds a pass over the documents.
+adds a pass over the documents, which are written in between, so that no task
+ever holds two automata.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billspark.llm.rows import carry, restore, utf8
+from billspark.sources.storage import new_run_dir, write_version
 
 BLOCK_BYTES = 1 << 20  # benchmark text per automaton, which takes about 70 times as much memory
 
 # Digits, letters and all non-ASCII characters make up words; the rest parts them.
 _WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-_FOUND = "n_words long, runs array<struct<first:long,end:long>>, items array<string>"
+_WORD = re.compile("[0-9A-Za-z\x80-\U0010FFFF]+")  # the same words in a string
+_RUNS = "array<struct<first:long,end:long>>"
+_FOUND = f"n_words long, runs {_RUNS}, chars {_RUNS}, items array<string>"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -81,6 +86,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def places(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where runs of words begin and end in the characters of a text."""
+    spans = [word.span() for word in _WORD.finditer(text)]
+    return [(spans[first][0], spans[end - 1][1]) for first, end in runs]
+
+
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
     """The benchmark's items in blocks of about ``BLOCK_BYTES``, one block at least."""
     items = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
@@ -105,7 +116,8 @@ def _scan(rows: DataFrame, items: list[tuple[str, bytes]], size: int) -> DataFra
         for batch in batches:
             earlier = (batch.select(["runs", "items"]).to_pylist()
                        if "runs" in batch.schema.names else [])
-            counts, runs, found = [], [], []
+            counts, runs, chars, found = [], [], [], []
+            as_runs = lambda spans: [{"first": a, "end": b} for a, b in spans]
             for i, text in enumerate(utf8(batch)):
                 parts = words(text)
                 spans, ids = search.find(parts)
@@ -113,12 +125,14 @@ def _scan(rows: DataFrame, items: list[tuple[str, bytes]], size: int) -> DataFra
                     spans += [(run["first"], run["end"]) for run in earlier[i]["runs"]]
                     ids = ids.union(earlier[i]["items"])
                 counts.append(len(parts))
-                runs.append([{"first": a, "end": b} for a, b in merged(spans)])
+                spans = merged(spans)
+                runs.append(as_runs(spans))
+                chars.append(as_runs(places(batch.column("text")[i].as_py(), spans) if spans else []))
                 found.append(sorted(ids))
             run_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name) for name in ("id", "text", "rest")]
-                + [pa.array(counts, pa.int64()), pa.array(runs, run_type),
+                + [pa.array(counts, pa.int64()), pa.array(runs, run_type), pa.array(chars, run_type),
                    pa.array(found, pa.list_(pa.string()))], names=out.names)
 
     return rows.mapInArrow(run, out)
@@ -132,14 +146,17 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     A document word is hit if it lies in an occurrence of ``window``
     consecutive words of a benchmark item; an item with fewer words counts
     whole.  Appended are ``n_words``; ``hit_words``, the runs of hit words as
-    (first, one past the last), counted from 0; ``n_hit``, the words in them;
-    and ``items``, the ids of the items found, sorted as strings.  Texts that
+    (first, one past the last), counted from 0; ``hit_chars``, the same runs in
+    characters of the text; ``n_hit``, the words in them; and ``items``, the ids of the items found, sorted as strings.  Texts that
     are null or have no words have no hits; items without an id or without
     words hit nothing.  Repeated rows are treated alike.
     """
     rows = carry(docs, id_col, text_col)
-    for block in _blocks(benchmark, item_col, item_text_col):
+    folder = new_run_dir(docs.sparkSession, "decontaminate")
+    for number, block in enumerate(_blocks(benchmark, item_col, item_text_col)):
+        if number:
+            rows = write_version(rows, f"{folder}/block-{number}")
         rows = _scan(rows, block, window)
     hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
     return restore(rows, docs, id_col, text_col, {
-        "n_words": "n_words", "hit_words": "runs", "n_hit": hit, "items": "items"})
+        "n_words": "n_words", "hit_words": "runs", "hit_chars": "chars", "n_hit": hit, "items": "items"})

@@ -6,9 +6,8 @@ of a key found in enough documents, only the document with the largest id
 keeps its lines.  The texts themselves are shuffled once, to meet the
 positions of the lines they lose.
 
-A line may stand in a large part of all documents.  The most frequent keys
-are few by their very frequency, so they are broadcast, and the rows of such
-a line are spread over many tasks.
+A row is known by its id and a hash of its text, so rows that share an id lose
+their own lines only.
 """
 
 from __future__ import annotations
@@ -17,13 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billspark.llm.rows import add_columns, carry, restore
+from billspark.llm.rows import add_columns, carry, look_up, restore
 from billspark.sources.storage import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SPACE = " \t\n\x0b\x0c\r"
-FREQUENT = 10_000  # a key with more than this part of all shared lines is frequent
-_SPREAD = 1_000  # tasks that the rows of a frequent key may go to
 
 
 def line_key(line: Column) -> Column:
@@ -44,19 +41,6 @@ def _keep_others(batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())]
 
 
-def _with_keeper(keys: DataFrame, shared: DataFrame) -> DataFrame:
-    """``id`` and ``at`` of each line with the ``keeper`` of its key, null if it is not shared."""
-    total = shared.agg(F.sum("docs")).first()[0] or 0
-    frequent = F.col("docs") * FREQUENT > total  # so fewer than FREQUENT keys are
-    known = F.broadcast(shared.where(frequent).select("h1", "h2", F.col("keeper").alias("known")))
-    others = shared.where(~frequent).select("h1", "h2", F.lit(0).cast("long").alias("part"), "keeper")
-    part = F.when(F.col("known").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("id"), F.lit(_SPREAD)) + 1)
-    spread = keys.join(known, ["h1", "h2"], "left").withColumn("part", part)
-    return spread.join(others, ["h1", "h2", "part"], "left").select(
-        "id", "at", F.coalesce("known", "keeper").alias("keeper"))
-
-
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """``docs`` without the lines that ``min_docs`` or more documents share.
@@ -69,10 +53,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines, though they count.
     """
     rows = carry(docs, id_col, text_col)
-    lines = rows.select("id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    keys = (lines.select("id", "at", line_key(F.col("line")).alias("key"))
+    rows = rows.withColumn("own", F.xxhash64("text"))
+    lines = rows.select("id", "own", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    keys = (lines.select("id", "own", "at", line_key(F.col("line")).alias("key"))
             .where(F.char_length("key") >= min_chars)
-            .select("id", "at", F.xxhash64("key").alias("h1"),
+            .select("id", "own", "at", F.xxhash64("key").alias("h1"),
                     F.xxhash64(F.lit(1), "key").alias("h2")))
     once = (rows.select("id", F.array_distinct(F.transform(
                 F.filter(F.transform(F.split("text", "\n", -1), line_key),
@@ -80,12 +65,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 lambda key: F.struct(F.xxhash64(key).alias("h1"),
                                      F.xxhash64(F.lit(1), key).alias("h2")))).alias("keys"))
             .select("id", F.inline("keys")))
-    shared = cut_lineage(once.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"),
-                                                      F.max("id").alias("keeper"))
-                         .where(F.col("docs") >= min_docs))
-    gone = (_with_keeper(keys, shared).where("id <> keeper")
-            .groupBy("id").agg(F.collect_set("at").alias("gone")))
-    cut = add_columns(rows.join(gone, "id", "left"),
+    shared = cut_lineage(once.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("value"))
+                         .where(F.col("n") >= min_docs))
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    gone = (look_up(keys, shared, ["h1", "h2"], total).where("id <> value")
+            .groupBy("id", "own").agg(F.collect_set("at").alias("gone")))
+    cut = add_columns(rows.join(gone, ["id", "own"], "left"),
                       "kept string, n_lines long, n_dropped long", _keep_others)
     return restore(cut.drop("text").withColumnRenamed("kept", "text"), docs, id_col, text_col,
                    {"n_lines": "n_lines", "n_dropped": "n_dropped"})

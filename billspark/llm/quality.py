@@ -99,6 +99,28 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, from features of both.
+
+    A model that tells good from unlabelled documents is fitted on one half of
+    each.  Of the other half, unlabelled documents score above a threshold at
+    least as often as the good ones among them do, so the ratio of both
+    frequencies bounds the share; the threshold is that where the ratio, with
+    a margin for chance, is the least.
+    """
+    rng = np.random.default_rng(3)
+    good, unlabelled = good[rng.permutation(len(good))], unlabelled[rng.permutation(len(unlabelled))]
+    model = fit(good[::2], unlabelled[::2], 0.5, steps=500)
+    known, web = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    if not len(known) or not len(web):
+        return 0.5
+    above_known = 1 - np.arange(len(known)) / len(known)
+    above_web = 1 - np.searchsorted(web, known) / len(web)
+    chance = np.sqrt(np.log(40) / 2) * (len(known) ** -0.5 + len(web) ** -0.5)
+    best = np.argmin((above_web + chance) / above_known)
+    return float(above_web[best] / above_known[best])
+
+
 def _about(column: str, limit: int, total: int) -> Column:
     """Whether a row is in a sample of about ``limit`` of ``total`` rows, by a hash of a column."""
     return F.pmod(F.xxhash64(column), F.lit(1 << 20)) < min(1.0, limit / max(1, total)) * (1 << 20)
@@ -110,17 +132,14 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     """Learn from about ``max_rows`` trusted good documents and as many of any kind.
 
     ``labels`` marks good documents with 1.  ``prior`` is the share of good
-    documents in the web text; by default it is estimated as their share among
-    the labelled ones.  Rows without an id or text teach nothing.  Without any
-    good document the model scores every text with the prior.
+    documents in the web text; by default it is estimated from the documents
+    themselves.  Labels other than 1 are not used.  Rows without an id or text teach nothing.  Without any
+    good document the model scores every text with the prior, or 0.5.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
-        "id is not null and label is not null")
-    labelled, n_good = labels.agg(F.count(F.lit(1)), F.count(F.when(F.col("label") == 1, 1))).first()
-    if prior is None:
-        prior = n_good / max(1, labelled)
-    prior = min(0.95, max(0.05, prior))
-    good = labels.where("label = 1").select("id").distinct()
+        "id is not null and label = 1")
+    good = labels.select("id").distinct()
+    n_good = good.count()
     good = F.broadcast(good.where(_about("id", max_rows, n_good)).withColumn("good", F.lit(True)))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     web = _about("id", max_rows, docs.select("id").count())
@@ -131,7 +150,11 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     seen = seen.toArrow()
     rows = np.array(seen["features"].combine_chunks().flatten()).reshape(-1, N_FEATURES)
     web, good = (np.array(seen[name]).astype(bool) for name in ("web", "good"))
-    if not good.any() or not web.any():
+    found = good.any() and web.any()
+    if prior is None:
+        prior = estimate_prior(rows[good].astype(float), rows[web].astype(float)) if found else 0.5
+    prior = min(0.95, max(0.05, prior))
+    if not found:
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES),
                             float(np.log(prior / (1 - prior))))
     return fit(rows[good].astype(float), rows[web].astype(float), prior)

@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FREQUENT = 10_000  # a key with more than this part of all rows is frequent
+_SPREAD = 1_000  # tasks that the rows of a frequent key may go to
+
 
 def carry(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows as ``id``, ``text`` and ``rest`` (all other columns)."""
@@ -38,6 +41,25 @@ def restore(rows: DataFrame, like: DataFrame, id_col: str, text_col: str,
     return rows.select(*kept, *new)
 
 
+def look_up(rows: DataFrame, values: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` with the ``value`` of their keys, null for keys without one.
+
+    ``values`` has one row per key: the keys, a ``value`` that is not null, and
+    ``n``, the rows that have the key, which add up to about ``total``.  A key
+    may hold a large part of all rows.  The most frequent keys are few by their
+    very frequency, so they are broadcast, and their rows are spread over many
+    tasks.
+    """
+    frequent = F.col("n") * FREQUENT > total
+    known = F.broadcast(values.where(frequent).select(*keys, F.col("value").alias("known")))
+    others = values.where(~frequent).select(*keys, F.lit(0).cast("long").alias("part"), "value")
+    part = F.when(F.col("known").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*rows.columns), F.lit(_SPREAD)) + 1)
+    spread = rows.join(known, keys, "left").withColumn("part", part)
+    return spread.join(others, [*keys, "part"], "left").select(
+        *rows.columns, F.coalesce("known", "value").alias("value"))
+
+
 def add_columns(rows: DataFrame, schema: str,
                 compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """Append the columns of ``schema``, computed batch by batch inside the tasks."""

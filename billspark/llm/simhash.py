@@ -21,9 +21,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from billspark.llm.components import connected_components
-from billspark.llm.rows import key_runs, utf8
+from billspark.llm.rows import carry, key_runs, look_up, restore, utf8
 from billspark.sources.storage import cut_lineage
 
 _BITS = 64
@@ -51,7 +52,7 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (the 64 bits as a signed long) of every row.
+    """``id``, ``own`` (a hash of the text) and ``fingerprint`` (the 64 bits as a signed long) of every row.
 
     A null text counts as empty; a text of fewer than ``shingle`` words has one
     shingle, the whole sequence.
@@ -61,10 +62,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in utf8(batch)], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+                [batch.column("id"), batch.column("own"), pa.array(found.view(np.int64))], ["id", "own", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("own"), F.col(text_col).alias("text"))
+    kept = rows.select("id", "own").schema.fields
+    return rows.mapInArrow(run, StructType([*kept, StructField("fingerprint", LongType())]))
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
@@ -136,6 +138,19 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _grouped(rows: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint``, the ``first`` row (``id`` and ``own``) that has it, and that of its near-duplicate group."""
+    prints = cut_lineage(rows.where("id is not null").groupBy("fingerprint")
+                         .agg(F.min(F.struct("id", "own")).alias("first")))
+    links = close_links(prints.select(F.col("fingerprint").alias("node"), "fingerprint"), distance)
+    found = connected_components(links).withColumnRenamed("id", "fingerprint")
+    linked = cut_lineage(found.join(prints, "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("first").alias("value"), F.count(F.lit(1)).alias("n"))
+    least = look_up(linked.select("fingerprint", "component"), least, ["component"], linked.count())
+    return prints.join(least, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("value", "first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, distance: int = 2) -> DataFrame:
     """``id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
@@ -143,25 +158,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Fingerprints that differ in at most ``distance`` bits link;
     ``component_id`` is the smallest id reachable over links, a row's own
     included.  Rows without an id take part in nothing: their component is
-    null.  Texts without words share the fingerprint 0.
+    null.  Texts without words share the fingerprint 0.  Rows that share an id
+    but not the text link by their own texts only.
     """
     rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
-    prints = cut_lineage(rows.where("id is not null").groupBy("fingerprint")
-                         .agg(F.min("id").alias("node")))
-    found = connected_components(close_links(prints, distance))
-    groups = (prints.join(found.withColumnRenamed("id", "node"), "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("least")))
-    return rows.join(groups, "fingerprint", "left").select(
-        "id", "fingerprint",
-        F.when(F.col("id").isNotNull(), F.col("least")).alias("component_id"))
+    return rows.join(_grouped(rows, distance), "fingerprint", "left").select(
+        "id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("first.id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+    """One row of each near-duplicate group of ``docs``, with the smallest id.
 
+    Of rows that share this id, one text stays, and of repeated rows any one.
     Rows without an id are kept.
     """
-    dropped = (near_duplicates(docs, id_col, text_col, shingle, distance)
-               .where("id <> component_id").select(F.col("id").alias(id_col)))
-    return docs.join(dropped, id_col, "left_anti")
+    rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
+    # Rows are known by id and text; ``n`` are equal in both.
+    known = rows.where("id is not null").groupBy("id", "own", "fingerprint").agg(F.count(F.lit(1)).alias("n"))
+    known = cut_lineage(known.join(_grouped(rows, distance), "fingerprint").select(
+        "id", "own", "n", (F.struct("id", "own") == F.col("first")).alias("stays")))
+    tagged = carry(docs, id_col, text_col).withColumn("own", F.xxhash64("text"))
+    single = tagged.join(known.where("n > 1 or not stays"), ["id", "own"], "left_anti")
+    repeated = tagged.join(known.where("n > 1 and stays"), ["id", "own"], "left_semi").dropDuplicates(["id", "own"])
+    return restore(single.unionByName(repeated), docs, id_col, text_col, {})

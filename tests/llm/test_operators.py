@@ -47,6 +47,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_of_nodes_with_many_are_spread(spark, monkeypatch):
+    monkeypatch.setattr("billspark.llm.rows.FREQUENT", 3)  # only nodes with over a third of all links
+    links = [(0, i) for i in range(1, 60)] + [(100, i) for i in range(101, 110)] + [(i, i + 1) for i in range(200, 215)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.id: r.component for r in found.collect()} == (
+        dict.fromkeys(range(60), 0) | dict.fromkeys(range(100, 110), 100) | dict.fromkeys(range(200, 216), 200))
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     text = "Ä river  walks\tBy night and Sings"
     words = [w.encode() for w in "Ä river walks by night and sings".split()]
@@ -83,6 +91,24 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_copies_are_told_apart_by_id_and_text(spark):
+    # A repeated row, and an id that stands on a copy and on a text of its own.
+    rows = [("b", _text(1)), ("b", _text(1)), ("c", _text(1)), ("c", _text(2)), (None, _text(1)), (None, _text(1))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([("b", _text(1)), ("c", _text(2))] + 2 * [(None, _text(1))], key=str)
+    found = [(r.id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([("b", "b")] * 2 + [("c", "b"), ("c", "c")] + [(None, None)] * 2, key=str)
+
+
+def test_rows_of_one_id_lose_their_own_lines_only(spark):
+    shared = "This line is in many documents."
+    docs = [(1, f"{shared}\nfirst"), (1, f"second\n{shared}"), (1, f"second\n{shared}"), (2, shared), (3, shared)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in got) == [
+        (1, "first", 1), (1, "second", 1), (1, "second", 1), (2, "", 1), (3, shared, 0)]
+
+
 def test_shared_lines_stay_in_the_last_document_only(spark):
     shared = "This line is in many documents."
     docs = _clashing(spark, ODD + [(i, f"own {i}\n {shared.upper()}\t\nshort") for i in range(10, 14)])
@@ -93,7 +119,7 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
 
 
 def test_frequent_and_rare_lines_are_dropped_alike(spark, monkeypatch):
-    monkeypatch.setattr(lines, "FREQUENT", 2)  # only lines with over half of all copies
+    monkeypatch.setattr("billspark.llm.rows.FREQUENT", 2)  # only lines with over half of all copies
     common, rare = "A line in every document here.", "A line in three documents here."
     docs = [(i, "\n".join([common, f"own {i}"] + [rare, rare] * (i < 3))) for i in range(9)]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
@@ -112,6 +138,8 @@ def test_benchmark_passages_are_found_in_any_block(spark, monkeypatch):
     got = {r.doc_id: r for r in decontaminate.mark_benchmark_passages(docs, items).collect()}
     assert (got[10].n_words, got[10].n_hit, got[10]["items"]) == (17, 14, ["1", "2"])
     assert [tuple(run) for run in got[10].hit_words] == [(2, 14), (15, 17)]
+    text = f"x y {', '.join(part[3:15])} z short-item"
+    assert [text[a:b] for a, b in got[10].hit_chars] == [", ".join(part[3:15]), "short-item"]
     assert [got[i].n_hit for i in (1, 2, 3, 4, None, 11)] == [0] * 6
 
 
@@ -141,6 +169,14 @@ def test_quality_learns_from_good_and_unlabelled_text(spark):
     assert quality.classify(docs, blank).select("score").distinct().count() == 1
 
 
+def test_share_of_good_text_needs_no_bad_labels():
+    rng = np.random.default_rng(1)
+    for share in (0.2, 0.5, 0.8):
+        good, web = rng.standard_normal((2000, 6)), rng.standard_normal((4000, 6))
+        web[rng.random(4000) > share] += 3
+        assert quality.estimate_prior(good, web) == pytest.approx(share, abs=0.05)
+
+
 def test_vectors_link_by_cosine(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 16)  # so that a bucket is compared in blocks
     rng = np.random.default_rng(3)
