@@ -43,10 +43,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, by the SentencePiece model in TOKENIZER_DIR."""
+    """Token ids of each document, by the SentencePiece model in TOKENIZER_DIR.
+
+    ``lossless`` says whether decoding the ids gives back the text.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepieces.encode(docs, model).select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    coded = sentencepieces.encode(docs, model).select(
+        "doc_id", "lang", "source", "token_ids", F.md5("text").alias("sum"))
+    return sentencepieces.decode(coded, model).select(
+        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+        F.md5("decoded").eqNullSafe(F.col("sum")).alias("lossless"))
 
 
 STAGES = [
