@@ -52,7 +52,8 @@ def look_up(rows: DataFrame, values: DataFrame, keys: list[str], total: int) ->
     """
     frequent = F.col("n") * FREQUENT > total
     known = F.broadcast(values.where(frequent).select(*keys, F.col("value").alias("known")))
-    others = values.where(~frequent).select(*keys, F.lit(0).cast("long").alias("part"), "value")
+    # Always 0, but not a constant, which Spark would take out of the join's keys.
+    others = values.where(~frequent).select(*keys, frequent.cast("long").alias("part"), "value")
     part = F.when(F.col("known").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*rows.columns), F.lit(_SPREAD)) + 1)
     spread = rows.join(known, keys, "left").withColumn("part", part)
