@@ -37,6 +37,18 @@ def test_recall_over_many_blocks(spark, monkeypatch):
     assert hits / 600 >= 0.9
 
 
+def test_vectors_that_nearly_agree(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 150)
+    rng = np.random.default_rng(5)
+    vectors = (3 + 0.05 * rng.standard_normal((600, 16))).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows, SCHEMA), F.col("id") % 20 == 0).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    assert {q: [near[k] for k in sorted(near)] for q, near in found.items()} == {
+        q: [i for _, i in _ranked(rows, q)[:20]] for q in range(0, 600, 20)}
+
+
 def test_copies_and_unusable_vectors(spark):
     # Made-up vectors: thirty copies of one, which tie; a pair of another length; and some that cannot be used.
     rows = [(i, [1.0, 2.0, 0.0], 1) for i in range(30)] + [(i, [1.0, i / 50, 1.0], 1) for i in range(30, 45)]
