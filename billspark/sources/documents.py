@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from billspark.operators.common import distinct_lines
 from billspark.sources.schemas import schema
 
 CORRUPT = "_corrupt_record"
 
 
-def _children(rows: DataFrame, table: str) -> DataFrame:
+# Documents of a file.  Compressed files are read whole by one task, so they must not grow with the table.
+FILE_DOCUMENTS = 100_000
+
+
+def _children(rows: DataFrame, table: str, collect=F.collect_list) -> DataFrame:
     cols = schema(table).fieldNames()
     return rows.groupBy("parent").agg(
-        F.array_sort(F.collect_list(F.struct(*cols))).alias("children"))
+        F.array_sort(collect(F.struct(*cols))).alias("children"))
 
 
 def invoice_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per invoice: name and its JSON document (nulls written as null)."""
-    items = _children(distinct_lines(lines), "sales_invoice_item").withColumnRenamed(
+    # Repeated lines are dropped while they are gathered, so that lines are shuffled only once.
+    items = _children(lines, "sales_invoice_item", F.collect_set).withColumnRenamed(
         "children", "items")
     pays = _children(payments, "invoice_payment").withColumnRenamed("children", "payments")
     # Child structs start with (parent, idx), so sorting them orders by idx.
@@ -48,9 +52,10 @@ def document_schema() -> StructType:
     return StructType(fields)
 
 
-def write_documents(docs: DataFrame, path: str, compression: str = "none") -> None:
-    """Write documents as JSON lines text files."""
-    docs.select("doc").write.mode("errorifexists").option("compression", compression).text(path)
+def write_documents(docs: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write documents as JSON lines text files, compressed because every document repeats all column names."""
+    docs.select("doc").write.mode("errorifexists").option("compression", compression).option(
+        "maxRecordsPerFile", FILE_DOCUMENTS).text(path)
 
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
@@ -34,6 +35,17 @@ def test_document_round_trip_and_rejects(spark, odd):
     assert parsed["rejects"].count() == 1
 
 
+def test_exported_files_are_compressed_and_bounded(spark, odd, monkeypatch):
+    monkeypatch.setattr(documents, "FILE_DOCUMENTS", 5)
+    folder = tempfile.mkdtemp(prefix="docs-")
+    docs = io.export_invoice_documents(spark, odd, folder)
+    files = [f for f in os.listdir(f"{folder}/documents") if f.startswith("part-")]
+    assert all(f.endswith(".gz") for f in files) and len(files) * 5 >= docs.count() > 5
+    for name in files:
+        with gzip.open(f"{folder}/documents/{name}", "rt", encoding="utf-8") as lines:
+            assert all(json.loads(line)["name"] for line in lines)
+
+
 def test_documents_keep_nulls_scale_and_order(spark, odd):
     t = Tables(spark, odd)
     docs = documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
