@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from billspark.operators.common import by_invoice
 from billspark.sources.schemas import schema
 
 CORRUPT = "_corrupt_record"
@@ -30,7 +31,8 @@ def _children(rows: DataFrame, table: str, collect=F.collect_list) -> DataFrame:
 def invoice_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per invoice: name and its JSON document (nulls written as null)."""
     # Repeated lines are dropped while they are gathered, so that lines are shuffled only once.
-    items = _children(lines, "sales_invoice_item", F.collect_set).withColumnRenamed(
+    # They are shuffled as rows, which take less room than arrays gathered before.
+    items = _children(by_invoice(lines), "sales_invoice_item", F.collect_set).withColumnRenamed(
         "children", "items")
     pays = _children(payments, "invoice_payment").withColumnRenamed("children", "payments")
     # Child structs start with (parent, idx), so sorting them orders by idx.

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from billspark.operators import common
 from billspark.plans import io
 from billspark.sources import documents
 from billspark.sources.conform import conform_schema
@@ -46,6 +47,17 @@ def test_exported_files_are_compressed_and_bounded(spark, odd, monkeypatch):
             assert all(json.loads(line)["name"] for line in lines)
 
 
+def test_documents_gather_lines_in_as_many_tasks_as_they_need(odd, spark, monkeypatch):
+    t = Tables(spark, odd)
+    export = lambda: documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
+    before = sorted(map(tuple, export().collect()))
+    tasks = t.sales_invoice_item.count() // 1000
+    monkeypatch.setattr(common, "TASK_LINES", 1000)
+    docs = export()
+    assert f", {tasks}), REPARTITION_BY_NUM" in docs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, docs.collect())) == before
+
+
 def test_documents_keep_nulls_scale_and_order(spark, odd):
     t = Tables(spark, odd)
     docs = documents.invoice_documents(t.sales_invoice, t.sales_invoice_item, t.invoice_payment)
