@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billspark.operators.common import by_invoice, month_start, not_empty
+from billspark.operators.common import month_start, not_empty, with_invoices
 from billspark.operators.pricing import apply_weekday_offers, choose_price_list, lines_with_invoice
 
 PRIVATE_PATIENT = "PACIENTE PRIVADO"
@@ -86,7 +86,7 @@ def agreed_price_audit(invoices: DataFrame, lines: DataFrame, prices: DataFrame)
                          & (F.col("tipo_de_factura") == "Clientes Seguros")).select(
         F.col("name").alias("parent"), choose_price_list(F.col("ars")).alias("price_list"))
     item = ["price_list", "item_code"]
-    billed = by_invoice(lines.select("parent", "idx", "item_code", "qty", "rate")).join(inv, "parent").distinct() \
+    billed = with_invoices(lines.select("parent", "idx", "item_code", "qty", "rate"), inv).distinct() \
         .groupBy(*item, "rate").agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty"))
     agreed = prices.where("price_list_rate is not null").groupBy(*item).agg(
         F.max("price_list_rate").alias("high"), F.min("price_list_rate").alias("low"))

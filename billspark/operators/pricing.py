@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billspark.operators.common import by_invoice, distinct_lines, not_empty, small
+from billspark.operators.common import distinct_lines, not_empty, small, with_invoices
 
 STANDARD_PRICE_LIST = "Venta estándar"
 DEFAULT_COVERAGE = 85
@@ -105,7 +105,7 @@ def lines_with_invoice(invoices: DataFrame, lines: DataFrame,
     heads = invoices.select(F.col("name").alias("parent"),
                             *[F.col(c).alias(a) for c, a in HEADER_COLUMNS.items()
                               if a in head_columns])
-    return by_invoice(lines.select(*columns)).join(heads, "parent").distinct()
+    return with_invoices(lines.select(*columns), heads).distinct()
 
 
 def propagate_coverage(priced: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from decimal import Decimal
 
-from billspark.operators import common, reports
+import pytest
+
+from billspark.operators import common, pricing, reports
 
 
 def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
@@ -16,3 +18,36 @@ def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
     assert detail().rdd.getNumPartitions() == 40
     assert detail().count() == lines.join(invoices, lines.parent == invoices.name).select("parent", "idx").distinct().count()
     assert reports.revenue_summary(invoices, lines).first().claimed_amount == 2 * Decimal(detail().count())
+
+
+@pytest.fixture
+def billing(spark, monkeypatch):
+    """Made-up invoices and lines, enough lines for 40 tasks."""
+    monkeypatch.setattr(common, "TASK_LINES", 100)
+    money = [f"cast({n} as decimal(18,2)) as {c}" for n, c in enumerate(
+        ("rate", "amount", "claimed_amount", "authorized_amount", "difference_amount"), 2)]
+    lines = spark.range(4000).selectExpr(
+        "cast(id % 500 as string) as parent", "cast(id % 8 as int) as idx", "'S1' as item_code", "'Sonar' as item_name",
+        "'Sonar' as item_group", "cast(1 as decimal(9,2)) as qty", "cast(0 as decimal(9,2)) as discount_percentage",
+        "cast(85 as decimal(9,2)) as cobertura", *money)
+    invoices = spark.range(250).selectExpr(
+        "cast(id as string) as name", "1 as docstatus", "'Ana' as customer", "date'2024-05-06' as posting_date",
+        "'D1' as medico", "true as referido", "'Centro' as centro_de_salud", "'Clientes Seguros' as tipo_de_factura",
+        "'ARS X' as ars", "cast(85 as decimal(9,2)) as cobertura")
+    return invoices, lines
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _sorted_join(rows):
+    """Whether lines and invoices are both dealt and sorted, with neither sent to every task."""
+    return "SortMergeJoin [parent" in _plan(rows) and "BroadcastHashJoin [parent" not in _plan(rows)
+
+
+def test_referral_discount_joins_in_bounded_tasks(spark, billing):
+    rules = spark.createDataFrame([("S1", "descuento", 1, 15)], "item string, rule_type string, idx int, discount int")
+    priced = pricing.referral_discount(*billing, rules)
+    assert _sorted_join(priced)
+    assert [tuple(r) for r in priced.groupBy("discount_percentage").count().collect()] == [(15, 500)]
