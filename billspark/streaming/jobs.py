@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billspark.operators import claims, masterdata, numbering
+from billspark.operators.common import tasks_for, with_invoices
 from billspark.operators.reports import LINE_AMOUNTS
 from billspark.sources.storage import write_version
 from billspark.streaming.common import BatchVersions, KeyedDeltas, run_to_end
@@ -45,8 +46,9 @@ def revenue_summary_stream(spark: SparkSession, lines_stream: DataFrame, invoice
     submitted = write_version(
         invoices.where(F.col("docstatus") == 1).select(F.col("name").alias("parent")),
         f"{root}/static/submitted-{uuid.uuid4().hex}")
-    kept = (lines_stream.select("parent", "idx", "item_group", *LINE_AMOUNTS)
-            .join(submitted, "parent").dropDuplicates(["parent", "idx"]))
+    lines = lines_stream.select("parent", "idx", "item_group", *LINE_AMOUNTS)
+    # Lines to come cannot be counted, so the tasks follow the invoices.
+    kept = with_invoices(lines, submitted, tasks_for(submitted)).dropDuplicates(["parent", "idx"])
     summary = kept.groupBy("item_group").agg(
         F.count(F.lit(1)).alias("qty"),
         *[F.sum(c).cast("decimal(38,2)").alias(c) for c in LINE_AMOUNTS])

@@ -7,8 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from billspark.operators import common
 from billspark.plans import claims, masterdata, reports, streams
 from billspark.sources.schemas import TABLES
+from billspark.streaming import jobs
 from sqlcheck import duckdb_rows, normalize_rows
 
 
@@ -61,6 +63,15 @@ def test_stream_equals_batch_after_restart(spark, odd, stream, batch, table):
     _same(got, want)
 
 
+def test_stream_joins_many_invoices_in_bounded_tasks(spark, odd, monkeypatch):
+    joined = []
+    monkeypatch.setattr(common, "TASK_LINES", 1000)
+    monkeypatch.setattr(jobs, "with_invoices", lambda *args: joined.append(common.with_invoices(*args)) or joined[-1])
+    got = streams.revenue_summary_stream(spark, odd)
+    assert "strategy=merge" in joined[0]._jdf.queryExecution().analyzed().toString()
+    _same(got, reports.revenue_summary(spark, odd))
+
+
 def test_numbering_stream_is_gapless_across_batches(spark, sf01):
     folder, more = _stage(spark, sf01, "sales_invoice")
     root = tempfile.mkdtemp(prefix="stream-run-")
