@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billspark.operators.common import by_invoice, month_start, small
+from billspark.operators.common import month_start, small, with_invoices
 from billspark.operators.ordering import number_rows
 from billspark.sources.layout import MONTH
 
@@ -65,7 +65,7 @@ def _kept_lines(invoices: DataFrame, lines: DataFrame, invoice_cols, line_cols,
     if item_group is not None:
         ln = ln.where(F.col("item_group") == F.lit(item_group))
     ln = ln.select("parent", "idx", *line_cols)
-    return by_invoice(ln).join(inv, "parent").distinct()
+    return with_invoices(ln, inv).distinct()
 
 
 def revenue_detail(invoices: DataFrame, lines: DataFrame, from_date=None, to_date=None,

@@ -51,3 +51,9 @@ def test_referral_discount_joins_in_bounded_tasks(spark, billing):
     priced = pricing.referral_discount(*billing, rules)
     assert _sorted_join(priced)
     assert [tuple(r) for r in priced.groupBy("discount_percentage").count().collect()] == [(15, 500)]
+
+
+def test_revenue_summary_joins_in_bounded_tasks(billing):
+    summary = reports.revenue_summary(*billing)
+    assert _sorted_join(summary)
+    assert summary.first().qty == 500
