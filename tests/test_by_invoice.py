@@ -57,3 +57,9 @@ def test_revenue_summary_joins_in_bounded_tasks(billing):
     summary = reports.revenue_summary(*billing)
     assert _sorted_join(summary)
     assert summary.first().qty == 500
+
+
+def test_revenue_total_joins_in_bounded_tasks(billing):
+    report = reports.revenue_summary_with_total(reports.revenue_summary(*billing))
+    assert _sorted_join(report)
+    assert [(r.is_total, r.qty) for r in report.orderBy("is_total").collect()] == [(False, 500), (True, 500)]
