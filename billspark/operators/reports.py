@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billspark.operators.common import month_start, small, with_invoices
+from billspark.operators.common import month_start, small, tasks_for, with_invoices
 from billspark.operators.ordering import number_rows
 from billspark.sources.layout import MONTH
 
@@ -152,7 +152,8 @@ def doctor_commissions(invoices: DataFrame, lines: DataFrame, doctors: DataFrame
                        from_date=None, to_date=None, medico=None, item_group=None) -> DataFrame:
     """Commission report rows, numbered by posting date, invoice and line."""
     rows = commission_lines(invoices, lines, doctors, from_date, to_date, medico, item_group)
-    numbered = number_rows(rows, ["posting_date", "invoice", "idx"], out="ord")
+    slices = max(tasks_for(lines), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = number_rows(rows, ["posting_date", "invoice", "idx"], out="ord", slices=slices)
     return numbered.select(
         F.col("ord").cast("bigint").alias("ord"), "invoice", "posting_date", "customer",
         "medico", "item_name", "item_group", "amount", "referido", "comision")

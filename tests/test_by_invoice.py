@@ -63,3 +63,13 @@ def test_revenue_total_joins_in_bounded_tasks(billing):
     report = reports.revenue_summary_with_total(reports.revenue_summary(*billing))
     assert _sorted_join(report)
     assert [(r.is_total, r.qty) for r in report.orderBy("is_total").collect()] == [(False, 500), (True, 500)]
+
+
+def _commissions(spark, billing):
+    return reports.doctor_commissions(*billing, spark.createDataFrame([("D1", 10)], "name string, referido int"))
+
+
+def test_commissions_are_numbered_in_as_many_tasks_as_the_lines_need(spark, billing):
+    report = _commissions(spark, billing)
+    assert report.rdd.getNumPartitions() == 40
+    assert [r.ord for r in report.orderBy("ord").collect()] == list(range(1, 501))
