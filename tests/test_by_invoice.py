@@ -73,3 +73,9 @@ def test_commissions_are_numbered_in_as_many_tasks_as_the_lines_need(spark, bill
     report = _commissions(spark, billing)
     assert report.rdd.getNumPartitions() == 40
     assert [r.ord for r in report.orderBy("ord").collect()] == list(range(1, 501))
+
+
+def test_commission_total_reads_as_many_tasks_as_the_lines_need(spark, billing):
+    report = reports.commission_report_with_total(_commissions(spark, billing))
+    assert report.rdd.getNumPartitions() >= 40
+    assert report.where("is_total").first().amount == 3 * 500
