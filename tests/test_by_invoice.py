@@ -79,3 +79,9 @@ def test_commission_total_reads_as_many_tasks_as_the_lines_need(spark, billing):
     report = reports.commission_report_with_total(_commissions(spark, billing))
     assert report.rdd.getNumPartitions() >= 40
     assert report.where("is_total").first().amount == 3 * 500
+
+
+def test_coverage_split_joins_in_bounded_tasks(billing):
+    split = pricing.coverage_split(*billing)
+    assert _sorted_join(split)
+    assert split.count() == split.where("claimed_amount = 2 and authorized_amount = 1.7").count() == 500
